@@ -256,7 +256,7 @@ def append_new_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # The mapping table of this workspace starts as the given mapping; the new rows are appended
     # to the run window's partition of a copy, never to the input table itself.
-    table = job.workspace.path("mapping_table")
+    table = f"{job.steps.root}/mapping_table"
     if not job.steps.done("appended"):
         job.inputs.mapping.write.mode("append").partitionBy("startdate", "enddate").parquet(table)
         rows.write.mode("append").partitionBy("startdate", "enddate").parquet(table)

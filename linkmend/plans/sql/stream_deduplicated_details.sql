@@ -1,0 +1,2 @@
+-- stream_deduplicated_details: expected result over the input tables registered as views.
+SELECT DISTINCT * FROM product_details

@@ -161,8 +161,7 @@ def publish_table(
     """
     if not _NAME.match(name):
         raise ValueError(f"not a table name: {name!r}")
-    version = path.rstrip("/").rsplit("version-", 1)[-1].replace("-", "_")
-    physical = f"{name}__v{version}"
+    physical = f"{name}__{hashlib.sha1(path.encode()).hexdigest()[:16]}"
     parts = f"PARTITIONED BY ({', '.join(partition_cols)})" if partition_cols else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {physical} ({schema_ddl}) USING parquet {parts} LOCATION '{path}'")
     if partition_cols:
