@@ -71,6 +71,33 @@ def _documents(docs: DataFrame | None, wanted: DataFrame, fetchers: Fetchers) ->
     return _recorded_documents(docs, wanted)
 
 
+@dataclass
+class SitemapDocuments:
+    """Persisted root and child sitemap documents of some shops, and the children selected."""
+
+    roots: DataFrame
+    children: DataFrame
+    child_docs: DataFrame
+
+    def unique_children(self) -> DataFrame:
+        return self.child_docs.select("request_url", "status", "body").dropDuplicates(["request_url"])
+
+
+def fetch_sitemaps(steps: RunSteps, shops: DataFrame, docs: DataFrame | None, fetchers: Fetchers) -> SitemapDocuments:
+    """Root sitemap of each shop, then its product and collection children, each persisted once."""
+    root_docs = steps.step(
+        "sitemap_roots",
+        lambda: _documents(docs, shops.select("domain", root_url().alias("request_url")), fetchers),
+    )
+    roots = parse_documents(root_docs, keep=("domain",)).where((F.col("status") == 200) & F.col("kind").isNotNull())
+    children = select_children(_explode(roots, ["domain"], "child_pos", "child_url"))
+    child_docs = steps.step(
+        "sitemap_children",
+        lambda: _documents(docs, children.select("domain", F.col("child_url").alias("request_url")).distinct(), fetchers),
+    )
+    return SitemapDocuments(root_docs, children, child_docs)
+
+
 def discover(
     spark: SparkSession,
     steps: RunSteps,
@@ -102,18 +129,8 @@ def discover(
     vote = domain_vote(verdicts)
     flagged = vote.where("needs_fix").select("domain")
 
-    root_docs = steps.step(
-        "sitemap_roots",
-        lambda: _documents(docs, flagged.select("domain", root_url().alias("request_url")), fetchers),
-    )
-    roots = parse_documents(root_docs, keep=("domain",)).where((F.col("status") == 200) & F.col("kind").isNotNull())
-    children = select_children(_explode(roots, ["domain"], "child_pos", "child_url"))
-    child_docs = steps.step(
-        "sitemap_children",
-        lambda: _documents(docs, children.select("domain", F.col("child_url").alias("request_url")).distinct(), fetchers),
-    )
-    unique_docs = child_docs.select("request_url", "status", "body").dropDuplicates(["request_url"])
-    links = crawl_links(children, child_documents(children, unique_docs))
+    docs_read = fetch_sitemaps(steps, flagged, docs, fetchers)
+    links = crawl_links(docs_read.children, child_documents(docs_read.children, docs_read.unique_children()))
 
     candidates = steps.step(
         "candidates_csv",
@@ -129,7 +146,7 @@ def discover(
         verdicts=verdicts,
         vote=vote,
         flagged=flagged,
-        children=children,
+        children=docs_read.children,
         links=links,
         candidates=candidates,
         sample_empty=verdicts.isEmpty(),

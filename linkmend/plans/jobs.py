@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from linkmend.operators import catalog as cat
 from linkmend.operators import graph, health, matching, monitoring, quality, sitemap
-from linkmend.plans.discovery import Discovery, discover, rebuild_catalog
+from linkmend.functions.columns import is_broken
+from linkmend.plans.discovery import Discovery, Fetchers, discover, fetch_sitemaps, rebuild_catalog
+from linkmend.sources import http
 from linkmend.plans.refresh import catalog_before, refresh_and_publish
 from linkmend.schemas import URL_MAPPING
 from linkmend.sources.exchange import append_matches, read_candidates, read_matches, write_candidates
@@ -465,3 +467,30 @@ def weekly_mapping_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
         published = refresh_and_publish(steps, store, catalog, d.candidates, previous, as_of)
         previous = store.read_current()
     return published
+
+
+# Live network stages
+
+def live_url_probe(spark: SparkSession, data_dir: str, fetcher: http.Fetcher | None = None) -> DataFrame:
+    """Probe each sampled URL over the network (HTTPS with www, then HTTP) and persist the answers.
+
+    A request that fails to connect records a NULL status; the verdict follows the usual rule.
+    """
+    job = Job(spark, data_dir, "live_url_probe")
+    sample = _sample(job.inputs)
+    return job.steps.step(
+        "live_probes",
+        lambda: http.probe_live(sample, fetcher).withColumn("is_broken", is_broken("https_status", "http_status")),
+    )
+
+
+def live_sitemap_fetch(spark: SparkSession, data_dir: str, fetcher: http.Fetcher | None = None) -> DataFrame:
+    """Download the root and selected child sitemaps of the flagged shops, with status, body and error."""
+    job = Job(spark, data_dir, "live_sitemap_fetch")
+    flagged = health.domain_vote(_persisted_verdicts(job)).where("needs_fix").select("domain")
+    fetched = fetch_sitemaps(job.steps, flagged, None, Fetchers(documents=fetcher or http.url_fetcher()))
+    cols = ["domain", "request_url", "kind", "status", "body", "error"]
+    return (
+        fetched.roots.withColumn("kind", F.lit("root")).select(*cols)
+        .unionByName(fetched.child_docs.withColumn("kind", F.lit("child")).select(*cols))
+    )

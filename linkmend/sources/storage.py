@@ -1,9 +1,10 @@
 """Shared-storage layout: versioned datasets, step results of a run, and published tables.
 
-Nothing is ever overwritten or deleted. Every write goes to a fresh version folder; a small commit
-log (JSON rows appended next to the data) names the versions that finished. Readers only follow
-committed versions, so a half-written folder is never visible, and a restarted run finds the
-results of the steps it already finished.
+Nothing is ever overwritten or deleted. Every write goes to a fresh version folder; a commit log
+next to the data (one small marker file per finished version, created through the Hadoop
+FileSystem API so it works on any shared store) names the versions that finished. Readers only
+follow committed versions, so a half-written folder is never visible, and a restarted run finds
+the results of the steps it already finished.
 """
 
 from __future__ import annotations
@@ -15,11 +16,7 @@ import time
 import uuid
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-_COMMIT_SCHEMA = "version string, path string, committed_at_ns long"
 
 
 def storage_root(spark: SparkSession) -> str:
@@ -62,17 +59,51 @@ class Versioned:
         return f"{self.root}/version-{new_version()}"
 
     def commit(self, path: str) -> None:
+        """Mark ``path`` (a version folder of this dataset or of another store) as finished."""
         version = path.rstrip("/").rsplit("version-", 1)[-1]
-        row = [(version, path, time.time_ns())]
-        self.spark.createDataFrame(row, _COMMIT_SCHEMA).coalesce(1).write.mode("append").json(self._log)
+        FileStore(self.spark).write_text(f"{self._log}/{version}", path)
 
     def current(self) -> str | None:
-        try:
-            log = self.spark.read.schema(_COMMIT_SCHEMA).json(self._log)
-            latest = log.orderBy(F.col("version").desc()).select("path").limit(1).collect()
-        except AnalysisException:
+        store = FileStore(self.spark)
+        names = store.list_names(self._log)
+        if not names:
             return None
-        return latest[0]["path"] if latest else None
+        return store.read_text(f"{self._log}/{max(names)}")
+
+
+class FileStore:
+    """Small-file operations on the shared store through the session's Hadoop FileSystem."""
+
+    def __init__(self, spark: SparkSession):
+        sc = spark.sparkContext
+        self._jvm = sc._jvm
+        self._conf = sc._jsc.hadoopConfiguration()
+
+    def _fs(self, path: str):
+        p = self._jvm.org.apache.hadoop.fs.Path(path)
+        return p, p.getFileSystem(self._conf)
+
+    def write_text(self, path: str, text: str) -> None:
+        p, fs = self._fs(path)
+        out = fs.create(p, True)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+
+    def read_text(self, path: str) -> str:
+        p, fs = self._fs(path)
+        stream = fs.open(p)
+        try:
+            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def list_names(self, folder: str) -> list[str]:
+        p, fs = self._fs(folder)
+        if not fs.exists(p):
+            return []
+        return [st.getPath().getName() for st in fs.listStatus(p) if not st.getPath().getName().startswith(".")]
 
 
 class Workspace:
