@@ -99,6 +99,10 @@ class FileStore:
         finally:
             stream.close()
 
+    def is_dir(self, path: str) -> bool:
+        p, fs = self._fs(path)
+        return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
     def list_names(self, folder: str) -> list[str]:
         p, fs = self._fs(folder)
         if not fs.exists(p):

@@ -7,14 +7,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linkmend.schemas import TABLES
+from linkmend.sources.storage import FileStore
+from linkmend.sources.tables import table_path
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files of one table from its folder (new files are picked up as they land)."""
-    reader = spark.readStream.schema(TABLES[name]).option("pathGlobFilter", f"{name}*.parquet")
+    """Stream the files of one table; new files are picked up as they land.
+
+    A table stored as a folder of part files is streamed from that folder; a table stored as a
+    single file is streamed from the data folder, filtered to that file's name.
+    """
+    reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    path = table_path(data_dir, name)
+    if FileStore(spark).is_dir(path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
 def folder_stream(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet", **options: str) -> DataFrame:
