@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkmend.functions.columns import last_segment, locale_rank, sorted_join, window_end, window_start
+from linkmend.operators.joins import checked_broadcast
 
 MAPPING_COLUMNS = ["id", "url", "startdate", "enddate"]
 
@@ -167,58 +168,88 @@ def fuzzy_inputs(catalog: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def fuzzy_first_match(
-    inputs: DataFrame,
-    links: DataFrame,
-    pairs_per_task: int = 20_000_000,
-) -> DataFrame:
-    """First link in ``(child_pos, loc_pos)`` order that contains any non-null token of the row.
+def qgrams(text: F.Column, q: int) -> F.Column:
+    """Distinct substrings of ``q`` characters; empty for shorter text."""
+    grams = F.transform(F.sequence(F.lit(1), F.length(text) - q + 1), lambda i: F.substring(text, i, q))
+    return F.when(F.length(text) >= q, F.array_distinct(grams)).otherwise(F.array().cast("array<string>"))
 
-    One output row per input row of a shop that has links; NULL match when no link contains a
-    token. The substring test needs every (row, link) pair of a shop, so a shop's rows are spread
-    over ``ceil(rows * links / pairs_per_task)`` salt buckets and its links are copied to each
-    bucket: the work of a very large shop is split over many tasks instead of landing on one.
-    Equal input rows are matched once and fanned back out by their multiplicity.
+
+def first_links_for_tokens(tokens: DataFrame, links: DataFrame, q: int = 3) -> DataFrame:
+    """For each ``(domain, token)``: the first link, by ``(child_pos, loc_pos)``, containing the token.
+
+    Exact, without comparing every token with every link of its shop. A link contains a token only
+    if it contains each of the token's ``q``-grams, in particular the rarest one in that shop, so a
+    token is compared only with the links holding its rarest gram. Tokens shorter than ``q`` are few
+    distinct values per shop and are compared with all of the shop's links.
     """
-    keyed = (
-        inputs.groupBy("domain", "id", "token_handle", "token_id", "token_old")
-        .agg(F.count(F.lit(1)).alias("_mult"))
-        .withColumn("_row", F.xxhash64("domain", "id", "token_handle", "token_id", "token_old"))
+    link_grams = links.select("domain", "child_pos", "loc_pos", "url", F.explode(qgrams(F.col("url"), q)).alias("gram"))
+    freq = link_grams.groupBy("domain", "gram").agg(F.count(F.lit(1)).alias("_freq"))
+    long_tokens = tokens.where(F.length("token") >= q)
+    token_grams = long_tokens.select("domain", "token", F.explode(qgrams(F.col("token"), q)).alias("gram")).join(
+        freq, ["domain", "gram"], "left"
     )
-    link_counts = links.groupBy("domain").agg(F.count(F.lit(1)).alias("_n_links"))
-    row_counts = keyed.groupBy("domain").agg(F.count(F.lit(1)).alias("_n_rows"))
-    buckets = row_counts.join(link_counts, "domain").select(
-        "domain",
-        F.greatest(
-            F.lit(1), F.ceil(F.col("_n_rows") * F.col("_n_links") / F.lit(pairs_per_task))
-        ).cast("int").alias("_buckets"),
+    rarest = (
+        token_grams.groupBy("domain", "token")
+        .agg(
+            F.min(F.coalesce("_freq", F.lit(0))).alias("_freq"),
+            F.min_by("gram", F.struct(F.coalesce("_freq", F.lit(0)), F.col("gram"))).alias("gram"),
+        )
+        .where(F.col("_freq") > 0)  # a gram no link holds: the token matches nothing
+        .select("domain", "token", "gram")
     )
-    rows = keyed.join(buckets, "domain").withColumn("_salt", F.pmod(F.col("_row"), F.col("_buckets")).cast("int"))
-    salted_links = links.join(buckets, "domain").select(
-        "domain",
-        F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1)).alias("_salt"),
-        "child_pos",
-        "loc_pos",
-        F.col("url").alias("link"),
+    wanted_grams = rarest.select("domain", "gram").distinct()
+    candidates = (
+        link_grams.join(wanted_grams, ["domain", "gram"], "left_semi")
+        .join(rarest, ["domain", "gram"])
+        .where(F.col("url").contains(F.col("token")))
+    )
+    short = (
+        tokens.where(F.length("token") < q)
+        .join(links.select("domain", "child_pos", "loc_pos", "url"), "domain")
+        .where(F.col("url").contains(F.col("token")))
+    )
+    cols = ["domain", "token", "child_pos", "loc_pos", "url"]
+    return (
+        candidates.select(*cols)
+        .unionByName(short.select(*cols))
+        .groupBy("domain", "token")
+        .agg(F.min(F.struct("child_pos", "loc_pos", "url")).alias("_first"))
     )
 
-    def hit(token: str) -> F.Column:
-        return F.coalesce(F.col("link").contains(F.col(token)), F.lit(False))
 
-    first = (
-        rows.join(salted_links, ["domain", "_salt"])
-        .where(hit("token_handle") | hit("token_id") | hit("token_old"))
-        .groupBy("_row", "domain", "id", "token_handle", "token_id", "token_old")
-        .agg(F.min(F.struct("child_pos", "loc_pos", "link")).alias("_first"))
-    )
+def fuzzy_first_match(inputs: DataFrame, links: DataFrame, q: int = 3) -> DataFrame:
+    """First link in ``(child_pos, loc_pos)`` order that contains any non-null token of the row.
+
+    One output row per input row of a shop that has links; NULL match when no link contains a
+    token. Link order outranks which token matched, so a row's match is the earliest of its tokens'
+    first links. Equal input rows are matched once and fanned back out by their multiplicity.
+    """
     keys = ["domain", "id", "token_handle", "token_id", "token_old"]
-    r, f = rows.alias("r"), first.alias("f")
+    keyed = (
+        inputs.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("_mult"))
+        .withColumn("_row", F.xxhash64(*keys))
+        .checkpoint()
+    )
+    links = links.select("domain", "child_pos", "loc_pos", "url").checkpoint()
+    row_tokens = keyed.select(
+        "_row", *keys, F.explode(F.array("token_handle", "token_id", "token_old")).alias("token")
+    ).where(F.col("token").isNotNull())
+    firsts = first_links_for_tokens(row_tokens.select("domain", "token").distinct(), links, q)
+    per_row = (
+        row_tokens.join(firsts, ["domain", "token"])
+        .groupBy("_row", *keys)
+        .agg(F.min("_first").alias("_first"))
+    )
+    shops = checked_broadcast(links.select("domain").distinct())
+    rows = keyed.join(shops, "domain", "left_semi")
+    r, f = rows.alias("r"), per_row.alias("f")
     cond = [F.col("r._row") == F.col("f._row")] + [F.col(f"r.{k}").eqNullSafe(F.col(f"f.{k}")) for k in keys]
     return (
         r.join(f, cond, "left")
         .select(
             F.col("r.id").alias("id"),
-            F.col("_first.link").alias("matched_url"),
+            F.col("_first.url").alias("matched_url"),
             F.col("_first.child_pos").alias("match_child_pos"),
             F.col("_first.loc_pos").alias("match_loc_pos"),
             F.explode(F.array_repeat(F.lit(1), F.col("_mult").cast("int"))).alias("_copy"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from linkmend.functions.columns import CHILD_MARKERS, contains_any, last_segment
 from linkmend.functions.sitemap_xml import locations, parse_body, root_kind
+from linkmend.operators.joins import checked_broadcast
 
 
 def root_url(domain: str = "domain") -> F.Column:
@@ -18,18 +19,39 @@ def root_url(domain: str = "domain") -> F.Column:
     return F.concat(F.lit("https://"), F.col(domain), F.lit("/sitemap.xml"))
 
 
-def parse_documents(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Parse each document once: ``request_url, status, kind, locs`` (the body is dropped)."""
-    return (
-        docs.select(*keep, "request_url", "status", parse_body("body").alias("_parsed"), "body")
-        .select(*keep, "request_url", "status", root_kind("body", "_parsed").alias("kind"), "_parsed")
-        .select(*keep, "request_url", "status", "kind", locations("kind", "_parsed").alias("locs"))
+def parse_documents(docs: DataFrame, keep: tuple[str, ...] = (), only: str | None = None) -> DataFrame:
+    """Parse each document once: ``request_url, status, kind, locs`` (the body is dropped).
+
+    ``locs`` is empty for a document that is not well-formed, has another root than ``only`` (when
+    given) or is not status 200, so exploding it drops such documents. Callers never filter on
+    ``kind`` or ``locs``: the optimizer would push that filter below this projection and parse every
+    body a second time.
+    """
+    parsed = docs.select(*keep, "request_url", "status", parse_body("body").alias("_parsed"), "body")
+    kinded = parsed.select(*keep, "request_url", "status", root_kind("body", "_parsed").alias("kind"), "_parsed")
+    usable = F.col("status") == 200
+    if only is not None:
+        usable = usable & (F.col("kind") == only)
+    empty = F.array().cast("array<string>")
+    return kinded.select(
+        *keep,
+        "request_url",
+        "status",
+        "kind",
+        F.when(usable, locations("kind", "_parsed")).otherwise(empty).alias("locs"),
     )
 
 
 def _explode(parsed: DataFrame, keys: list[str], pos: str, value: str) -> DataFrame:
-    return parsed.select(*keys, F.posexplode("locs").alias("_p", value)).select(
-        *keys, (F.col("_p") + 1).cast("int").alias(pos), value
+    """One row per location with its 1-based position.
+
+    The outer form, then dropping the empty-array rows, keeps the optimizer from inferring a
+    ``size(locs) > 0`` filter that it would push below the parse (parsing every body twice).
+    """
+    return (
+        parsed.select(*keys, F.posexplode_outer("locs").alias("_p", value))
+        .where(F.col("_p").isNotNull())
+        .select(*keys, (F.col("_p") + 1).cast("int").alias(pos), value)
     )
 
 
@@ -44,7 +66,7 @@ def index_locs(docs: DataFrame) -> DataFrame:
 
 def url_locs(docs: DataFrame) -> DataFrame:
     """Ordered page locations of every readable ``<urlset>`` document; image locations are left out."""
-    parsed = parse_documents(docs.where(F.col("status") == 200)).where(F.col("kind") == "urlset")
+    parsed = parse_documents(docs.where(F.col("status") == 200), only="urlset")
     return _explode(parsed, ["request_url"], "loc_pos", "url")
 
 
@@ -53,34 +75,44 @@ def select_children(index: DataFrame, markers: tuple[str, ...] = CHILD_MARKERS)
     return index.where(contains_any("child_url", markers))
 
 
+def needed_documents(docs: DataFrame, urls: DataFrame) -> DataFrame:
+    """The documents whose ``request_url`` is in ``urls``, found without shuffling any body.
+
+    The wanted URL set (one or a few per shop) is broadcast when its counted size allows;
+    documents are filtered where they are read and only the needed ones are parsed.
+    """
+    wanted = checked_broadcast(urls.select("request_url").distinct())
+    return docs.select("request_url", "status", "body").join(wanted, "request_url", "left_semi")
+
+
 def domain_roots(domains: DataFrame, docs: DataFrame) -> DataFrame:
     """Root document of each shop: ``domain, request_url, status, kind, locs`` (NULLs when missing)."""
     wanted = domains.select("domain", root_url().alias("request_url"))
-    return wanted.join(parse_documents(docs.join(wanted.select("request_url"), "request_url", "left_semi")),
-                       "request_url", "left")
+    return wanted.join(parse_documents(needed_documents(docs, wanted)), "request_url", "left")
 
 
 def crawl_children(domains: DataFrame, docs: DataFrame, markers: tuple[str, ...] = CHILD_MARKERS) -> DataFrame:
-    """Selected child sitemaps of each shop's readable root: ``domain, child_pos, child_url``."""
-    roots = domain_roots(domains, docs).where((F.col("status") == 200) & F.col("kind").isNotNull())
-    return select_children(_explode(roots, ["domain"], "child_pos", "child_url"), markers)
+    """Selected child sitemaps of each shop's readable root: ``domain, child_pos, child_url``.
+
+    The result is small (a few rows per shop) and feeds two joins, so it is checkpointed once.
+    """
+    roots = domain_roots(domains, docs)
+    return select_children(_explode(roots, ["domain"], "child_pos", "child_url"), markers).checkpoint()
 
 
 def child_documents(children: DataFrame, docs: DataFrame) -> DataFrame:
-    """Parsed documents of the selected children only; other documents are never parsed."""
-    needed = children.select(F.col("child_url").alias("request_url")).distinct()
-    return parse_documents(docs.join(needed, "request_url", "left_semi"))
+    """Parsed ``<urlset>`` documents of the selected children only; other documents are never parsed."""
+    needed = children.select(F.col("child_url").alias("request_url"))
+    return parse_documents(needed_documents(docs, needed), only="urlset")
 
 
 def crawl_links(children: DataFrame, parsed_children: DataFrame) -> DataFrame:
     """Links of the selected children: ``domain, child_pos, loc_pos, url``, repeats kept.
 
-    A child that is missing, not status 200 or not a well-formed ``<urlset>`` contributes nothing;
-    the other children of the shop still count.
+    A child that is missing, not status 200 or not a well-formed ``<urlset>`` has no locations and
+    contributes nothing; the other children of the shop still count.
     """
-    readable = parsed_children.where((F.col("status") == 200) & (F.col("kind") == "urlset")).select(
-        F.col("request_url").alias("child_url"), "locs"
-    )
+    readable = parsed_children.select(F.col("request_url").alias("child_url"), "locs")
     return _explode(children.join(readable, "child_url"), ["domain", "child_pos"], "loc_pos", "url")
 
 
@@ -119,41 +151,34 @@ def fetch_outcomes(domains: DataFrame, docs: DataFrame, markers: tuple[str, ...]
         "status",
         F.when(_outcome(F.col("status"), F.col("kind")) == "ok", F.size("locs")).otherwise(0).cast("long").alias("n_locs"),
     )
-    readable = roots.where((F.col("status") == 200) & F.col("kind").isNotNull())
-    children = select_children(_explode(readable, ["domain"], "child_pos", "child_url"), markers)
+    children = select_children(_explode(roots, ["domain"], "child_pos", "child_url"), markers).checkpoint()
     wanted = children.select("domain", F.col("child_url").alias("request_url")).distinct()
-    parsed = child_documents(children, docs)
+    parsed = parse_documents(needed_documents(docs, wanted))
     child_rows = wanted.join(parsed, "request_url", "left").select(
         "domain",
         "request_url",
         F.lit("child").alias("kind"),
         _outcome(F.col("status"), F.col("kind")).alias("outcome"),
         "status",
-        F.when(
-            (F.col("status") == 200) & (F.col("kind") == "urlset"), F.size("locs")
-        ).otherwise(0).cast("long").alias("n_locs"),
+        F.when(F.col("kind") == "urlset", F.size("locs")).otherwise(0).cast("long").alias("n_locs"),
     )
     return root_rows.unionByName(child_rows)
 
 
 def link_inventory(domains: DataFrame, children: DataFrame, outcomes: DataFrame, links: DataFrame) -> DataFrame:
     """Per shop: selected children, children read, links and distinct links; zeros when none."""
-    n_children = children.groupBy("domain").agg(F.count(F.lit(1)).alias("n_children"))
-    ok_children = outcomes.where((F.col("kind") == "child") & (F.col("outcome") == "ok")).select(
-        "domain", F.col("request_url").alias("child_url")
+    child_outcomes = outcomes.where(F.col("kind") == "child").select(
+        "domain", F.col("request_url").alias("child_url"), "outcome"
     )
-    n_read = (
-        children.join(ok_children, ["domain", "child_url"], "left_semi")
-        .groupBy("domain")
-        .agg(F.count(F.lit(1)).alias("n_children_read"))
+    per_child = children.join(child_outcomes, ["domain", "child_url"], "left").groupBy("domain").agg(
+        F.count(F.lit(1)).alias("n_children"), F.count_if(F.col("outcome") == "ok").alias("n_children_read")
     )
     n_links = links.groupBy("domain").agg(
         F.count(F.lit(1)).alias("n_links"), F.count_distinct("url").alias("n_distinct_links")
     )
     zero = F.lit(0).cast("long")
     return (
-        domains.join(n_children, "domain", "left")
-        .join(n_read, "domain", "left")
+        domains.join(per_child, "domain", "left")
         .join(n_links, "domain", "left")
         .select(
             "domain",

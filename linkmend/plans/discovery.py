@@ -89,8 +89,8 @@ def fetch_sitemaps(steps: RunSteps, shops: DataFrame, docs: DataFrame | None, fe
         "sitemap_roots",
         lambda: _documents(docs, shops.select("domain", root_url().alias("request_url")), fetchers),
     )
-    roots = parse_documents(root_docs, keep=("domain",)).where((F.col("status") == 200) & F.col("kind").isNotNull())
-    children = select_children(_explode(roots, ["domain"], "child_pos", "child_url"))
+    roots = parse_documents(root_docs, keep=("domain",))
+    children = select_children(_explode(roots, ["domain"], "child_pos", "child_url")).checkpoint()
     child_docs = steps.step(
         "sitemap_children",
         lambda: _documents(docs, children.select("domain", F.col("child_url").alias("request_url")).distinct(), fetchers),

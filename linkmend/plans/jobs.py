@@ -18,9 +18,10 @@ from linkmend.sources import http
 from linkmend.plans.refresh import catalog_before, refresh_and_publish
 from linkmend.schemas import URL_MAPPING
 from linkmend.sources.exchange import append_matches, read_candidates, read_matches, write_candidates
-from linkmend.sources.mapping_store import MappingStore, register_partitioned_folder
+from linkmend.functions.columns import HTTP_PREFIX, HTTPS_PREFIX, locale_rank as locale_rank_of
+from linkmend.sources.mapping_store import MappingStore, publish_text_table, register_partitioned_folder
 from linkmend.sources.storage import RunSteps, Workspace, publish_table
-from linkmend.sources.tables import Inputs
+from linkmend.sources.tables import Inputs, read_table
 
 # Run date of the recorded fetches, and the seed of the URL sample.
 RUN_DATE = "2026-12-01"
@@ -494,3 +495,67 @@ def live_sitemap_fetch(spark: SparkSession, data_dir: str, fetcher: http.Fetcher
         fetched.roots.withColumn("kind", F.lit("root")).select(*cols)
         .unionByName(fetched.child_docs.withColumn("kind", F.lit("child")).select(*cols))
     )
+
+
+# Building blocks, each over the whole input tables
+
+def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored products, read with their declared schema and only the named columns."""
+    return read_table(spark, data_dir, "shop_products", ["id", "domain", "url"])
+
+
+def request_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request the run would make: both probe forms of each sampled URL, and each shop's root sitemap."""
+    i = Inputs(spark, data_dir)
+    sample = _sample(i)
+    probes = sample.select(
+        "domain", "url", F.explode(F.array(
+            F.struct(F.lit("https").alias("kind"), F.concat(F.lit(HTTPS_PREFIX), "url").alias("request_url")),
+            F.struct(F.lit("http").alias("kind"), F.concat(F.lit(HTTP_PREFIX), "url").alias("request_url")),
+        )).alias("r"),
+    ).select("domain", "url", "r.kind", "r.request_url")
+    roots = _catalog_domains(i).select(
+        "domain", F.lit(None).cast("string").alias("url"), F.lit("sitemap").alias("kind"),
+        sitemap.root_url().alias("request_url"),
+    )
+    return probes.unionByName(roots)
+
+
+def match_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three fuzzy-match tokens of every catalog row paired with each stored row of its id."""
+    i = Inputs(spark, data_dir)
+    return matching.fuzzy_inputs(cat.product_catalog(i.products, i.details), i.products)
+
+
+def locale_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Locale rank of every mapped URL, the second key of the best-link order."""
+    return Inputs(spark, data_dir).mapping.select("id", "url", locale_rank_of("url").alias("locale_rank"))
+
+
+def affected_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-time handle lists of the stored products of the shops that have candidate links."""
+    job = Job(spark, data_dir, "affected_products")
+    d = job.discovery()
+    return cat.affected_products(job.inputs.products, cat.handle_lists(job.inputs.details), d.candidates)
+
+
+def fetch_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recorded roots and selected children of every catalog shop, persisted as the fetch result."""
+    job = Job(spark, data_dir, "fetch_documents")
+    shops = _catalog_domains(job.inputs).checkpoint()
+    fetched = fetch_sitemaps(job.steps, shops, job.inputs.docs, Fetchers())
+    cols = ["domain", "request_url", "kind", "status", "body"]
+    return (
+        fetched.roots.withColumn("kind", F.lit("root")).select(*cols)
+        .unionByName(fetched.child_docs.withColumn("kind", F.lit("child")).select(*cols))
+    )
+
+
+def partitioned_text_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The given mapping stored as a quoted CSV table partitioned by its window, declared and read back."""
+    job = Job(spark, data_dir, "partitioned_text_table")
+    store = job.workspace.versioned("text_mapping")
+    path = store.new_path()
+    table = publish_text_table(spark, f"text_mapping_{path.rsplit('-', 1)[-1]}", path, job.inputs.mapping)
+    store.commit(path)
+    return table.select(*URL_MAPPING.fieldNames())

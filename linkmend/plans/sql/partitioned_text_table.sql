@@ -1,0 +1,2 @@
+-- partitioned_text_table: expected result over the input tables registered as views.
+SELECT id, url, startdate, enddate FROM url_mapping

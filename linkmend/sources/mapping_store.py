@@ -60,3 +60,20 @@ class MappingStore:
 def register_partitioned_folder(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Declare a mapping table over partition folders written outside the catalog and register them."""
     return publish_table(spark, name, path, MAPPING_DDL, PARTITIONS)
+
+
+def publish_text_table(spark: SparkSession, name: str, path: str, mapping: DataFrame) -> DataFrame:
+    """Write the mapping as quoted, comma-delimited text partitioned by the window and declare it.
+
+    Quoting (a doubled quote inside a quoted field) keeps URLs with commas or quotes intact, which an
+    unquoted delimited layout would split.
+    """
+    options = {"quote": '"', "escape": '"', "header": "false"}
+    mapping.select("id", "url", "startdate", "enddate").write.partitionBy(*PARTITIONS).options(**options).csv(path)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({MAPPING_DDL}) USING csv "
+        f"OPTIONS (quote '\"', escape '\"', header 'false') PARTITIONED BY (startdate, enddate) LOCATION '{path}'"
+    )
+    spark.catalog.recoverPartitions(name)
+    spark.catalog.refreshTable(name)
+    return spark.table(name)

@@ -92,7 +92,7 @@ def test_recent_details_window(spark):
 def fuzzy(spark, inputs, links):
     i = spark.createDataFrame(inputs, "id string, domain string, token_handle string, token_id string, token_old string")
     link_df = spark.createDataFrame(links, "domain string, child_pos int, loc_pos int, url string")
-    return [tuple(r) for r in matching.fuzzy_first_match(i, link_df, pairs_per_task=2).orderBy("id").collect()]
+    return [tuple(r) for r in matching.fuzzy_first_match(i, link_df).orderBy("id").collect()]
 
 
 def test_fuzzy_first_match_cases(spark):
@@ -117,3 +117,24 @@ def test_fuzzy_first_match_keeps_repeated_rows(spark):
     links = [("s", 1, 1, "https://s/products/mug")]
     got = fuzzy(spark, [("s_1", "s", "mug", "1", "mug")] * 2, links)
     assert got == [("s_1", "https://s/products/mug", 1, 1)] * 2
+
+
+def test_first_links_for_tokens_matches_brute_force(spark):
+    import random
+
+    rnd = random.Random(7)
+    alphabet = "abc-/"
+    links = [("s", c, l, "".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 12))))
+             for c in (1, 2) for l in range(1, 30)]
+    links += [("t", 1, 1, "aaaa")]
+    tokens = sorted({("s", "".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 6)))) for _ in range(80)})
+    tokens += [("t", "zzzz"), ("u", "a")]
+    link_df = spark.createDataFrame(links, "domain string, child_pos int, loc_pos int, url string")
+    tok_df = spark.createDataFrame(tokens, "domain string, token string")
+    got = {(r.domain, r.token): tuple(r._first) for r in matching.first_links_for_tokens(tok_df, link_df).collect()}
+    expected = {}
+    for d, t in tokens:
+        hits = sorted((c, l, u) for dd, c, l, u in links if dd == d and t in u)
+        if hits:
+            expected[(d, t)] = hits[0]
+    assert got == expected
