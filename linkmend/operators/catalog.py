@@ -55,16 +55,34 @@ def recent_details(details: DataFrame, as_of: str, days: int = 7) -> DataFrame:
     )
 
 
-def handle_lists(details: DataFrame) -> DataFrame:
-    """Per ``(id, domain)``: non-null handles, repeats kept, sorted by code point, joined by ', '."""
+def handle_counts(details: DataFrame) -> DataFrame:
+    """Rows per ``(id, domain, producthandle)``; NULL handles are counted too, so every group shows."""
     return (
         details.select(product_key().alias("id"), "domain", "producthandle")
-        .groupBy("id", "domain")
-        .agg(sorted_join(F.collect_list("producthandle")).alias("producthandles"))
+        .groupBy("id", "domain", "producthandle")
+        .agg(F.count(F.lit(1)).alias("n_rows"))
+    )
+
+
+def lists_from_counts(counts: DataFrame) -> DataFrame:
+    """Handle lists (repeats kept, sorted by code point, joined by ', ') from per-handle counts."""
+    repeated = F.array_repeat(F.col("producthandle"), F.col("n_rows").cast("int"))
+    return (
+        counts.groupBy("id", "domain")
+        .agg(sorted_join(F.flatten(F.collect_list(repeated))).alias("producthandles"))
         .select("id", "producthandles", "domain")
     )
 
 
+def handle_lists(details: DataFrame) -> DataFrame:
+    """Per ``(id, domain)``: non-null handles, repeats kept, sorted by code point, joined by ', '.
+
+    Observations are first counted per handle (combined on the map side), so the shuffle carries one
+    row per distinct handle of a product, however often the crawl saw it.
+    """
+    return lists_from_counts(handle_counts(details))
+
+
 def affected_products(products: DataFrame, lists: DataFrame, candidates: DataFrame) -> DataFrame:
     """Handle lists of stored products whose shop has candidate links."""
     keys = products.select("id", "domain").where(F.col("domain").isNotNull()).distinct()

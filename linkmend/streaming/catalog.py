@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkmend.functions.columns import product_key, sorted_join
+from linkmend.functions.columns import product_key
+from linkmend.operators.catalog import handle_counts, lists_from_counts
 from linkmend.streaming.sources import utc_instant
 
 DETAIL_COLUMNS = ["domain", "productid", "producthandle", "createdat", "ingested_at"]
@@ -30,21 +31,7 @@ def handle_count_stream(details: DataFrame) -> DataFrame:
     Counts instead of lists keep the state one row per distinct handle, however many observations
     repeat it.
     """
-    return (
-        details.select(product_key().alias("id"), "domain", "producthandle")
-        .groupBy("id", "domain", "producthandle")
-        .agg(F.count(F.lit(1)).alias("n_rows"))
-    )
-
-
-def lists_from_counts(counts: DataFrame) -> DataFrame:
-    """Handle lists (repeats kept, sorted by code point, joined by ', ') from per-handle counts."""
-    repeated = F.array_repeat(F.col("producthandle"), F.col("n_rows").cast("int"))
-    return (
-        counts.groupBy("id", "domain")
-        .agg(sorted_join(F.flatten(F.collect_list(repeated))).alias("producthandles"))
-        .select("id", "producthandles", "domain")
-    )
+    return handle_counts(details)
 
 
 def dedup_stream(details: DataFrame, lateness: str = "1 hour") -> DataFrame:
@@ -59,3 +46,6 @@ def dedup_stream(details: DataFrame, lateness: str = "1 hour") -> DataFrame:
         .dropDuplicates(DETAIL_COLUMNS + ["_event_time"])
         .select(*DETAIL_COLUMNS)
     )
+
+
+__all__ = ["catalog_stream", "dedup_stream", "handle_count_stream", "lists_from_counts"]
