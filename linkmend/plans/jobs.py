@@ -15,7 +15,7 @@ from linkmend.operators import graph, health, matching, monitoring, quality, sit
 from linkmend.functions.columns import is_broken
 from linkmend.plans.discovery import Discovery, Fetchers, discover, fetch_sitemaps, rebuild_catalog
 from linkmend.sources import http
-from linkmend.plans.refresh import catalog_before, refresh_and_publish
+from linkmend.plans.refresh import refresh_and_publish, weekly_backfill
 from linkmend.schemas import URL_MAPPING
 from linkmend.sources.exchange import append_matches, read_candidates, read_matches, write_candidates
 from linkmend.functions.columns import HTTP_PREFIX, HTTPS_PREFIX, locale_rank as locale_rank_of
@@ -381,9 +381,18 @@ def shop_products_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ingest(job: Job) -> tuple[DataFrame, DataFrame]:
+    """Validate the crawl rows of this run; append valid rows and rejected rows to their tables.
+
+    The run's split is persisted first; the appends then copy it into the observations table
+    (partitioned by creation date) and the quarantine table, once per run.
+    """
     valid, quarantined = quality.split_details(job.inputs.details)
     q = job.steps.step("quarantine", lambda: quarantined)
     v = job.steps.step("observations", lambda: valid)
+    if not job.steps.done("appended"):
+        v.write.mode("append").partitionBy("created_date").parquet(job.workspace.path("observations_table"))
+        q.write.mode("append").parquet(job.workspace.path("quarantine_table"))
+        job.steps.step("appended", lambda: q.limit(0))
     return v, q
 
 
@@ -457,18 +466,15 @@ def resume_link_repair_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_mapping_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the weekly refreshes in order; the flagged shops and links come from the recorded fetches."""
     job = Job(spark, data_dir, "weekly_mapping_backfill")
     d = job.discovery()
-    store = job.mapping_store()
-    previous = job.inputs.mapping
-    published = None
-    for as_of in BACKFILL_DATES:
-        steps = job.workspace.run(f"{job.steps.root.rsplit('/', 1)[-1]}-{as_of}")
-        catalog = steps.step("catalog", lambda a=as_of: catalog_before(job.inputs.products, job.inputs.details, a))
-        published = refresh_and_publish(steps, store, catalog, d.candidates, previous, as_of)
-        previous = store.read_current()
-    return published
-
+    run = job.steps.root.rsplit("/", 1)[-1]
+    weeks = [job.workspace.run(f"{run}-{as_of}") for as_of in BACKFILL_DATES]
+    return weekly_backfill(
+        spark, weeks, job.mapping_store(), job.inputs.products, job.inputs.details, d.candidates,
+        job.inputs.mapping, list(BACKFILL_DATES),
+    )
 
 # Live network stages
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linkmend.operators.catalog import product_catalog
 from linkmend.operators.matching import append_new_mappings, best_link, handle_match, refresh_mapping, stage_upsert
-from linkmend.functions.columns import created_date
+from linkmend.functions.columns import created_date, product_key
 from linkmend.sources.mapping_store import MappingStore
 from linkmend.sources.storage import RunSteps
 
@@ -49,6 +49,26 @@ def catalog_before(products: DataFrame, details: DataFrame, as_of: str) -> DataF
     return product_catalog(products, dated)
 
 
+def first_seen_pairs(details: DataFrame) -> DataFrame:
+    """Each ``(id, producthandle)`` with the first valid creation date it was crawled on.
+
+    One pass over the crawl serves every replayed week: the catalog as of any date is the pairs
+    first seen before it, joined to the stored products.
+    """
+    return (
+        details.select(product_key().alias("id"), "producthandle", created_date("createdat").alias("_d"))
+        .where(F.col("_d").isNotNull())
+        .groupBy("id", "producthandle")
+        .agg(F.min("_d").alias("first_seen"))
+    )
+
+
+def catalog_as_of(products: DataFrame, pairs: DataFrame, as_of: str) -> DataFrame:
+    """Catalog from ``first_seen_pairs``: pairs first seen before ``as_of``, joined on ``id``."""
+    seen = pairs.where(F.col("first_seen") < F.to_date(F.lit(as_of))).select("id", "producthandle")
+    return products.select("id", "domain").join(seen, "id").select("id", "producthandle", "domain").distinct()
+
+
 def weekly_backfill(
     spark: SparkSession,
     workspace_steps: list[RunSteps],
@@ -62,11 +82,13 @@ def weekly_backfill(
     """Replay refreshes in date order; each run reads the snapshot the previous run published."""
     previous = first_previous
     published = None
+    pairs = workspace_steps[0].step("first_seen_pairs", lambda: first_seen_pairs(details))
     for steps, as_of in zip(workspace_steps, run_dates, strict=True):
-        catalog = steps.step("catalog", lambda d=as_of: catalog_before(products, details, d))
+        catalog = steps.step("catalog", lambda d=as_of: catalog_as_of(products, pairs, d))
         published = refresh_and_publish(steps, store, catalog, candidates, previous, as_of)
         previous = store.read_current()
     return published
 
 
-__all__ = ["append_new_mappings", "catalog_before", "refresh_and_publish", "refresh_mapping", "weekly_backfill"]
+__all__ = ["append_new_mappings", "catalog_as_of", "catalog_before", "first_seen_pairs", "refresh_and_publish",
+           "refresh_mapping", "weekly_backfill"]
