@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkmend.functions.columns import created_date, product_key, sorted_join
+from linkmend.operators.joins import checked_broadcast
 
 
 def distinct_handles(details: DataFrame) -> DataFrame:
@@ -33,10 +34,14 @@ def distinct_domains(catalog: DataFrame) -> DataFrame:
 
 
 def eligible_urls(products: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Every stored URL of a catalog shop, repeats kept (a semi join, not an IN list)."""
+    """Every stored URL of a catalog shop, repeats kept (a semi join, not an IN list).
+
+    The shop list is broadcast when its counted size allows, so a shop holding a large share of
+    the stored rows is never gathered into one shuffle partition.
+    """
     return (
         products.where(F.col("url").isNotNull())
-        .join(distinct_domains(catalog), "domain", "left_semi")
+        .join(checked_broadcast(distinct_domains(catalog)), "domain", "left_semi")
         .select("url", "domain")
     )
 
@@ -86,7 +91,7 @@ def handle_lists(details: DataFrame) -> DataFrame:
 def affected_products(products: DataFrame, lists: DataFrame, candidates: DataFrame) -> DataFrame:
     """Handle lists of stored products whose shop has candidate links."""
     keys = products.select("id", "domain").where(F.col("domain").isNotNull()).distinct()
-    shops = candidates.select("domain").distinct()
+    shops = checked_broadcast(candidates.select("domain").distinct())
     return (
         lists.join(keys, ["id", "domain"], "left_semi")
         .join(shops, "domain", "left_semi")

@@ -89,7 +89,7 @@ def ambiguous_matches(matches: DataFrame) -> DataFrame:
 def unmatched_products(catalog: DataFrame, flagged: DataFrame, matches: DataFrame) -> DataFrame:
     """Catalog products of flagged shops that got no link, with their sorted distinct handles."""
     return (
-        catalog.join(flagged.select("domain"), "domain", "left_semi")
+        catalog.join(checked_broadcast(flagged.select("domain").distinct()), "domain", "left_semi")
         .join(matches.select("id"), "id", "left_anti")
         .groupBy("id", "domain")
         .agg(sorted_join(F.collect_set("producthandle")).alias("handles"))

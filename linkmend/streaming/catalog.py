@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from linkmend.functions.columns import product_key
 from linkmend.operators.catalog import handle_counts, lists_from_counts
