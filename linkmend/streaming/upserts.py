@@ -40,7 +40,7 @@ class VoteMerger:
 
     def start(self) -> None:
         """Epoch 0: every sampled shop voted with no answers at all."""
-        if not self.votes._paths(None):
+        if not self.votes.has_commits():
             empty = self.sample.sparkSession.createDataFrame([], self.answers.schema)
             self.votes.write(domain_vote(judge(self.sample, empty)), 0)
 
@@ -75,7 +75,7 @@ class MappingMerger:
 
     def start(self, previous: DataFrame) -> None:
         """Epoch 0: the best previous row of each id."""
-        if not self.table._paths(None):
+        if not self.table.has_commits():
             self.table.write(best_link(previous).withColumn("origin", F.lit("previous")), 0)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:

@@ -60,3 +60,23 @@ def test_daily_counts_never_exceed_the_batch_counts(spark, split_dir):
             for r in monitoring.daily_crawl_volume(Inputs(spark, split_dir).details).collect()}
     assert got and all(n <= full[k] for k, n in got.items())
     assert len(got) == len(set(got))
+
+
+def test_keyed_table_compaction_keeps_the_latest_rows(spark):
+    import tempfile as tf
+
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    from linkmend.streaming.keyed_table import KeyedTable
+
+    schema = StructType([StructField("k", StringType()), StructField("v", LongType())])
+    table = KeyedTable(spark, tf.mkdtemp(prefix="keyed-"), ["k"], schema, compact_every=3)
+    expected = {}
+    for epoch in range(8):
+        rows = [(f"k{(epoch * 2 + j) % 5}", epoch * 10 + j) for j in range(2)] + [(None, epoch)]
+        table.write(spark.createDataFrame(rows, schema), epoch)
+        if epoch == 7:
+            table.write(spark.createDataFrame(rows, schema), epoch)  # a replayed batch is read once
+        expected.update({k: v for k, v in rows})
+    assert sorted((r.k or "", r.v) for r in table.current().collect()) == sorted((k or "", v) for k, v in expected.items())
+    assert len(table._paths(None)) == 2  # the base written at epoch 6, then epoch 7
