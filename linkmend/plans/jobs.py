@@ -565,3 +565,51 @@ def partitioned_text_table(spark: SparkSession, data_dir: str) -> DataFrame:
     table = publish_text_table(spark, f"text_mapping_{path.rsplit('-', 1)[-1]}", path, job.inputs.mapping)
     store.commit(path)
     return table.select(*URL_MAPPING.fieldNames())
+
+
+# Repair overviews
+
+def shop_health_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per catalog shop: URL health (sample and full), the vote, sitemap size and coverage."""
+    job = Job(spark, data_dir, "shop_health_summary")
+    i = job.inputs
+    d = job.discovery()
+    mapping = refresh_and_publish(job.steps, job.mapping_store(), d.catalog, d.candidates, i.mapping, RUN_DATE)
+    domains = cat.distinct_domains(d.catalog)
+    rate = health.full_domain_broken_rate(health.url_verdicts(i.products, i.responses))
+    links = sitemap.sitemap_crawl(domains, i.docs).groupBy("domain").agg(F.count(F.lit(1)).alias("n_links"))
+    coverage = matching.coverage_by_domain(d.catalog, mapping, RUN_DATE)
+    zero = F.lit(0).cast("long")
+    return (
+        domains.join(d.vote, "domain", "left")
+        .join(rate.select("domain", "n_urls", F.col("broken_share").alias("full_broken_share")), "domain", "left")
+        .join(links, "domain", "left")
+        .join(coverage.select("domain", "n_products", "n_mapped", "coverage"), "domain", "left")
+        .select(
+            "domain",
+            F.coalesce("n_urls", zero).alias("n_urls"),
+            "full_broken_share",
+            F.coalesce("n_sampled", zero).alias("n_sampled"),
+            F.coalesce("n_broken", zero).alias("n_broken"),
+            F.coalesce("needs_fix", F.lit(False)).alias("needs_fix"),
+            F.coalesce("n_links", zero).alias("n_links"),
+            "n_products",
+            "n_mapped",
+            "coverage",
+        )
+    )
+
+
+def stale_handle_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Handle matches made through a handle other than the product's latest one: likely wrong links."""
+    job = Job(spark, data_dir, "stale_handle_matches")
+    d = job.discovery()
+    latest = monitoring.latest_handle_per_product(job.inputs.details).select(
+        "id", F.col("producthandle").alias("latest_handle")
+    )
+    matched = d.catalog.join(d.candidates.select("domain", "producthandle", "url"), ["domain", "producthandle"])
+    return (
+        matched.join(latest, "id")
+        .where(F.col("producthandle") != F.col("latest_handle"))
+        .select("id", "url", "producthandle", "latest_handle")
+    )
