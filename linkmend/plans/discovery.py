@@ -130,7 +130,9 @@ def discover(
     flagged = vote.where("needs_fix").select("domain")
 
     docs_read = fetch_sitemaps(steps, flagged, docs, fetchers)
-    links = crawl_links(docs_read.children, child_documents(docs_read.children, docs_read.unique_children()))
+    links = steps.step(
+        "links", lambda: crawl_links(docs_read.children, child_documents(docs_read.children, docs_read.unique_children()))
+    )
 
     candidates = steps.step(
         "candidates_csv",

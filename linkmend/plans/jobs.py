@@ -340,7 +340,7 @@ def candidates_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     d = job.discovery()
     store = job.workspace.versioned("candidates_export")
     path = store.new_path()
-    write_candidates(d.candidates, path)
+    write_candidates(sitemap.link_candidates(d.links), path)
     store.commit(path)
     return read_candidates(spark, store.current())
 
