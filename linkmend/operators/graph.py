@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkmend.operators.joins import cut_lineage
+
 
 def id_url_edges(*tables: DataFrame) -> DataFrame:
     """Distinct ``(id, url)`` edges with a non-null URL from any number of ``id, url`` tables."""
@@ -22,16 +24,11 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     its result is checkpointed, so lineage stays one round deep and a lost executor recomputes only
     the current round. Stops when no label changes.
     """
-    edges = edges.checkpoint()
-    labels = edges.select("id").distinct().select("id", F.col("id").alias("label")).checkpoint()
+    edges = cut_lineage(edges)
+    labels = cut_lineage(edges.select("id").distinct().select("id", F.col("id").alias("label")))
     for _ in range(max_rounds):
         url_label = edges.join(labels, "id").groupBy("url").agg(F.min("label").alias("label"))
-        new = (
-            edges.join(url_label, "url")
-            .groupBy("id")
-            .agg(F.min("label").alias("label"))
-            .checkpoint()
-        )
+        new = cut_lineage(edges.join(url_label, "url").groupBy("id").agg(F.min("label").alias("label")))
         changed = new.join(labels.withColumnRenamed("label", "_old"), "id").where(
             F.col("label") != F.col("_old")
         )

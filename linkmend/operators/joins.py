@@ -1,19 +1,31 @@
-"""Join helpers: broadcast a side only after its size has been checked."""
+"""Lineage cuts and join helpers: checkpoint reused results, broadcast only checked-size sides."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkmend.sources.storage import storage_root
+
 # Rows up to which a key set is broadcast; beyond it the join shuffles both sides.
 BROADCAST_ROWS = 2_000_000
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` once in the session's shared checkpoint folder and read it from there.
+
+    Used for results that feed several later joins: they are computed once, and a lost executor
+    recomputes from the checkpoint instead of from the start of the plan.
+    """
+    storage_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Materialise a small key set once and broadcast it if it has at most ``max_rows`` rows.
 
-    The set is checkpointed (reliable, in the session's checkpoint folder) so counting it does not
-    run its plan twice; a larger set is returned as is and joined with a shuffle.
+    The set is checkpointed so counting it does not run its plan twice; a larger set is returned
+    as is and joined with a shuffle.
     """
-    small = df.checkpoint()
+    small = cut_lineage(df)
     return F.broadcast(small) if small.count() <= max_rows else small

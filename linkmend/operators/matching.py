@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkmend.functions.columns import last_segment, locale_rank, sorted_join, window_end, window_start
-from linkmend.operators.joins import checked_broadcast
+from linkmend.operators.joins import checked_broadcast, cut_lineage
 
 MAPPING_COLUMNS = ["id", "url", "startdate", "enddate"]
 
@@ -225,13 +225,10 @@ def fuzzy_first_match(inputs: DataFrame, links: DataFrame, q: int = 3) -> DataFr
     first links. Equal input rows are matched once and fanned back out by their multiplicity.
     """
     keys = ["domain", "id", "token_handle", "token_id", "token_old"]
-    keyed = (
-        inputs.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_mult"))
-        .withColumn("_row", F.xxhash64(*keys))
-        .checkpoint()
+    keyed = cut_lineage(
+        inputs.groupBy(*keys).agg(F.count(F.lit(1)).alias("_mult")).withColumn("_row", F.xxhash64(*keys))
     )
-    links = links.select("domain", "child_pos", "loc_pos", "url").checkpoint()
+    links = cut_lineage(links.select("domain", "child_pos", "loc_pos", "url"))
     row_tokens = keyed.select(
         "_row", *keys, F.explode(F.array("token_handle", "token_id", "token_old")).alias("token")
     ).where(F.col("token").isNotNull())

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from linkmend.functions.columns import CHILD_MARKERS, contains_any, last_segment
 from linkmend.functions.sitemap_xml import locations, parse_body, root_kind
-from linkmend.operators.joins import checked_broadcast
+from linkmend.operators.joins import checked_broadcast, cut_lineage
 
 
 def root_url(domain: str = "domain") -> F.Column:
@@ -97,7 +97,7 @@ def crawl_children(domains: DataFrame, docs: DataFrame, markers: tuple[str, ...]
     The result is small (a few rows per shop) and feeds two joins, so it is checkpointed once.
     """
     roots = domain_roots(domains, docs)
-    return select_children(_explode(roots, ["domain"], "child_pos", "child_url"), markers).checkpoint()
+    return cut_lineage(select_children(_explode(roots, ["domain"], "child_pos", "child_url"), markers))
 
 
 def child_documents(children: DataFrame, docs: DataFrame) -> DataFrame:
@@ -151,7 +151,7 @@ def fetch_outcomes(domains: DataFrame, docs: DataFrame, markers: tuple[str, ...]
         "status",
         F.when(_outcome(F.col("status"), F.col("kind")) == "ok", F.size("locs")).otherwise(0).cast("long").alias("n_locs"),
     )
-    children = select_children(_explode(roots, ["domain"], "child_pos", "child_url"), markers).checkpoint()
+    children = cut_lineage(select_children(_explode(roots, ["domain"], "child_pos", "child_url"), markers))
     wanted = children.select("domain", F.col("child_url").alias("request_url")).distinct()
     parsed = parse_documents(needed_documents(docs, wanted))
     child_rows = wanted.join(parsed, "request_url", "left").select(

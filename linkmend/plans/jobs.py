@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkmend.operators.joins import cut_lineage
+
 from linkmend.operators import catalog as cat
 from linkmend.operators import graph, health, matching, monitoring, quality, sitemap
 from linkmend.functions.columns import is_broken
@@ -548,7 +550,7 @@ def affected_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recorded roots and selected children of every catalog shop, persisted as the fetch result."""
     job = Job(spark, data_dir, "fetch_documents")
-    shops = _catalog_domains(job.inputs).checkpoint()
+    shops = cut_lineage(_catalog_domains(job.inputs))
     fetched = fetch_sitemaps(job.steps, shops, job.inputs.docs, Fetchers())
     cols = ["domain", "request_url", "kind", "status", "body"]
     return (
