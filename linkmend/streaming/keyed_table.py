@@ -32,15 +32,16 @@ class KeyedTable:
     def _log(self) -> str:
         return f"{self.root}/_commits"
 
+    def _path(self, epoch: int, attempt: str) -> str:
+        return f"{self.root}/epoch={epoch:020d}/attempt-{attempt}"
+
     def _commits(self) -> dict[int, tuple[str, str]]:
-        """Epoch -> (kind, path) of one committed attempt per epoch."""
-        chosen: dict[int, tuple[str, str, str]] = {}
+        """Epoch -> (kind, path) of one committed attempt per epoch, from the marker names alone."""
+        chosen: dict[int, tuple[str, str]] = {}
         for name in sorted(self.files.list_names(self._log)):
-            epoch = int(name.split("-", 1)[0])
-            if epoch not in chosen:
-                kind, path = self.files.read_text(f"{self._log}/{name}").split(" ", 1)
-                chosen[epoch] = (kind, path, name)
-        return {e: (k, p) for e, (k, p, _) in chosen.items()}
+            epoch, kind, attempt = name.split("-", 2)
+            chosen.setdefault(int(epoch), (kind, self._path(int(epoch), attempt)))
+        return chosen
 
     def has_commits(self) -> bool:
         return bool(self.files.list_names(self._log))
@@ -55,9 +56,9 @@ class KeyedTable:
             rows = kept.unionByName(rows.select(*self.schema.fieldNames()))
             kind = "base"
         attempt = uuid.uuid4().hex
-        path = f"{self.root}/epoch={epoch:020d}/attempt-{attempt}"
+        path = self._path(epoch, attempt)
         rows.select(*self.schema.fieldNames()).withColumn("_epoch", F.lit(epoch).cast("long")).write.parquet(path)
-        self.files.write_text(f"{self._log}/{epoch:020d}-{attempt}", f"{kind} {path}")
+        self.files.write_text(f"{self._log}/{epoch:020d}-{kind}-{attempt}", path)
 
     def _paths(self, before: int | None) -> list[str]:
         commits = {e: c for e, c in self._commits().items() if before is None or e < before}
