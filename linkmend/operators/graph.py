@@ -17,28 +17,31 @@ def id_url_edges(*tables: DataFrame) -> DataFrame:
     return edges.distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Label every id with the smallest id (by code point) of its component.
 
-    Minimum labels flow id -> url -> id each round; every round is two shuffles over the edges and
-    its result is checkpointed, so lineage stays one round deep and a lost executor recomputes only
-    the current round. Stops when no label changes.
+    Each round lets minimum labels flow id -> url -> id and then jumps every label to its own
+    label's label, so distances along a chain halve each round and a chain of n ids needs about
+    log2(n) rounds rather than n. Every round's labels are checkpointed, so lineage stays one
+    round deep and a lost executor recomputes only the current round. Stops when no label changes.
     """
     edges = cut_lineage(edges)
     labels = cut_lineage(edges.select("id").distinct().select("id", F.col("id").alias("label")))
     for _ in range(max_rounds):
         url_label = edges.join(labels, "id").groupBy("url").agg(F.min("label").alias("label"))
-        new = cut_lineage(edges.join(url_label, "url").groupBy("id").agg(F.min("label").alias("label")))
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "id").where(
-            F.col("label") != F.col("_old")
+        spread = edges.join(url_label, "url").groupBy("id").agg(F.min("label").alias("label"))
+        target = spread.select(F.col("id").alias("label"), F.col("label").alias("_next"))
+        new = cut_lineage(
+            spread.join(target, "label").select("id", F.least("label", "_next").alias("label"))
         )
+        changed = new.join(labels.withColumnRenamed("label", "_old"), "id").where(F.col("label") != F.col("_old"))
         labels = new
         if changed.isEmpty():
             return labels
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
-def identity_clusters(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def identity_clusters(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Per id: its component's smallest id, and the numbers of ids and URLs in the component."""
     labels = connected_components(edges, max_rounds)
     sizes_ids = labels.groupBy(F.col("label").alias("cluster")).agg(F.count(F.lit(1)).alias("n_ids"))
