@@ -107,8 +107,14 @@ def stored_urls(products: DataFrame) -> DataFrame:
 
 
 def url_verdicts(products: DataFrame, responses: DataFrame, keep_rows: bool = False) -> DataFrame:
-    """Verdict of every distinct stored URL of every shop, not only the sample."""
-    return judge(stored_urls(products), probe_answers(responses), keep_rows=keep_rows)
+    """Verdict of every distinct stored URL of every shop, not only the sample.
+
+    The stored rows are joined first and deduplicated after: every output column depends only on
+    ``(url, domain)``, and the join's partitioning by ``url`` already groups equal rows, so each
+    side is shuffled once instead of the stored URLs twice.
+    """
+    urls = products.select("url", "domain").where(F.col("url").isNotNull() & F.col("domain").isNotNull())
+    return judge(urls, probe_answers(responses), keep_rows=keep_rows).distinct()
 
 
 def full_domain_broken_rate(verdicts: DataFrame) -> DataFrame:
