@@ -14,16 +14,31 @@ def distinct_handles(details: DataFrame) -> DataFrame:
     return details.select(product_key().alias("id"), "producthandle").distinct()
 
 
+def handles_by_id(details: DataFrame) -> DataFrame:
+    """Each product key with the set of handles it was crawled under (NULL kept, wrapped in a struct).
+
+    Deduplicated on the map side and shuffled once, by ``id``: the partitioning the catalog join
+    needs, so the crawl is not shuffled a second time.
+    """
+    return (
+        details.select(product_key().alias("id"), "producthandle")
+        .where(F.col("id").isNotNull())
+        .groupBy("id")
+        .agg(F.collect_set(F.struct("producthandle")).alias("handles"))
+    )
+
+
 def product_catalog(products: DataFrame, details: DataFrame) -> DataFrame:
-    """Distinct ``(id, producthandle, domain)``: stored products joined to crawl pairs on ``id``.
+    """Distinct ``(id, producthandle, domain)``: stored products joined to crawl handles on ``id``.
 
-    Deduplicating the crawl first keeps the join small; the domain comes from the stored product.
+    The domain comes from the stored product. Both sides are partitioned by ``id`` for the join,
+    which also serves the final distinct.
     """
-    pairs = distinct_handles(details)
     return (
         products.select("id", "domain")
-        .join(pairs, "id")
-        .select("id", "producthandle", "domain")
+        .join(handles_by_id(details), "id")
+        .select("id", F.explode("handles").alias("_h"), "domain")
+        .select("id", F.col("_h.producthandle").alias("producthandle"), "domain")
         .distinct()
     )
 

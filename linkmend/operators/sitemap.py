@@ -42,7 +42,7 @@ def parse_documents(docs: DataFrame, keep: tuple[str, ...] = (), only: str | Non
     )
 
 
-def _explode(parsed: DataFrame, keys: list[str], pos: str, value: str) -> DataFrame:
+def explode_locations(parsed: DataFrame, keys: list[str], pos: str, value: str) -> DataFrame:
     """One row per location with its 1-based position.
 
     The outer form, then dropping the empty-array rows, keeps the optimizer from inferring a
@@ -61,13 +61,13 @@ def index_locs(docs: DataFrame) -> DataFrame:
     parsed = parse_documents(roots).withColumn(
         "domain", F.regexp_extract("request_url", r"^https://([^/]+)/", 1)
     )
-    return _explode(parsed, ["domain"], "child_pos", "child_url")
+    return explode_locations(parsed, ["domain"], "child_pos", "child_url")
 
 
 def url_locs(docs: DataFrame) -> DataFrame:
     """Ordered page locations of every readable ``<urlset>`` document; image locations are left out."""
     parsed = parse_documents(docs.where(F.col("status") == 200), only="urlset")
-    return _explode(parsed, ["request_url"], "loc_pos", "url")
+    return explode_locations(parsed, ["request_url"], "loc_pos", "url")
 
 
 def select_children(index: DataFrame, markers: tuple[str, ...] = CHILD_MARKERS) -> DataFrame:
@@ -97,7 +97,7 @@ def crawl_children(domains: DataFrame, docs: DataFrame, markers: tuple[str, ...]
     The result is small (a few rows per shop) and feeds two joins, so it is checkpointed once.
     """
     roots = domain_roots(domains, docs)
-    return cut_lineage(select_children(_explode(roots, ["domain"], "child_pos", "child_url"), markers))
+    return cut_lineage(select_children(explode_locations(roots, ["domain"], "child_pos", "child_url"), markers))
 
 
 def child_documents(children: DataFrame, docs: DataFrame) -> DataFrame:
@@ -113,7 +113,7 @@ def crawl_links(children: DataFrame, parsed_children: DataFrame) -> DataFrame:
     contributes nothing; the other children of the shop still count.
     """
     readable = parsed_children.select(F.col("request_url").alias("child_url"), "locs")
-    return _explode(children.join(readable, "child_url"), ["domain", "child_pos"], "loc_pos", "url")
+    return explode_locations(children.join(readable, "child_url"), ["domain", "child_pos"], "loc_pos", "url")
 
 
 def sitemap_crawl(domains: DataFrame, docs: DataFrame, markers: tuple[str, ...] = CHILD_MARKERS) -> DataFrame:
@@ -151,7 +151,7 @@ def fetch_outcomes(domains: DataFrame, docs: DataFrame, markers: tuple[str, ...]
         "status",
         F.when(_outcome(F.col("status"), F.col("kind")) == "ok", F.size("locs")).otherwise(0).cast("long").alias("n_locs"),
     )
-    children = cut_lineage(select_children(_explode(roots, ["domain"], "child_pos", "child_url"), markers))
+    children = cut_lineage(select_children(explode_locations(roots, ["domain"], "child_pos", "child_url"), markers))
     wanted = children.select("domain", F.col("child_url").alias("request_url")).distinct()
     parsed = parse_documents(needed_documents(docs, wanted))
     child_rows = wanted.join(parsed, "request_url", "left").select(

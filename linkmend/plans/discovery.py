@@ -7,19 +7,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkmend.operators.joins import cut_lineage
-
 from linkmend.functions.columns import is_broken
 from linkmend.operators.catalog import eligible_urls, product_catalog
 from linkmend.operators.health import domain_vote, probe_urls, sample_per_domain
+from linkmend.operators.joins import cut_lineage
 from linkmend.operators.sitemap import (
     child_documents,
     crawl_links,
+    explode_locations,
     link_candidates,
     parse_documents,
     root_url,
     select_children,
-    _explode,
 )
 from linkmend.schemas import CATALOG
 from linkmend.sources import http
@@ -92,7 +91,7 @@ def fetch_sitemaps(steps: RunSteps, shops: DataFrame, docs: DataFrame | None, fe
         lambda: _documents(docs, shops.select("domain", root_url().alias("request_url")), fetchers),
     )
     roots = parse_documents(root_docs, keep=("domain",))
-    children = cut_lineage(select_children(_explode(roots, ["domain"], "child_pos", "child_url")))
+    children = cut_lineage(select_children(explode_locations(roots, ["domain"], "child_pos", "child_url")))
     child_docs = steps.step(
         "sitemap_children",
         lambda: _documents(docs, children.select("domain", F.col("child_url").alias("request_url")).distinct(), fetchers),

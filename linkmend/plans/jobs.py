@@ -10,17 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkmend.operators.joins import cut_lineage
-
+from linkmend.functions.columns import HTTP_PREFIX, HTTPS_PREFIX, is_broken
+from linkmend.functions.columns import locale_rank as locale_rank_of
 from linkmend.operators import catalog as cat
 from linkmend.operators import graph, health, matching, monitoring, quality, sitemap
-from linkmend.functions.columns import is_broken
+from linkmend.operators.joins import cut_lineage
 from linkmend.plans.discovery import Discovery, Fetchers, discover, fetch_sitemaps, rebuild_catalog
-from linkmend.sources import http
 from linkmend.plans.refresh import refresh_and_publish, weekly_backfill
 from linkmend.schemas import URL_MAPPING
+from linkmend.sources import http
 from linkmend.sources.exchange import append_matches, read_candidates, read_matches, write_candidates
-from linkmend.functions.columns import HTTP_PREFIX, HTTPS_PREFIX, locale_rank as locale_rank_of
 from linkmend.sources.mapping_store import MappingStore, publish_text_table, register_partitioned_folder
 from linkmend.sources.storage import RunSteps, Workspace, publish_table
 from linkmend.sources.tables import Inputs, read_table
