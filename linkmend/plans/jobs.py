@@ -16,7 +16,7 @@ from linkmend.operators import catalog as cat
 from linkmend.operators import graph, health, matching, monitoring, quality, sitemap
 from linkmend.operators.joins import cut_lineage
 from linkmend.plans.discovery import Discovery, Fetchers, discover, fetch_sitemaps, rebuild_catalog
-from linkmend.plans.refresh import refresh_and_publish, weekly_backfill
+from linkmend.plans.refresh import refresh_and_publish, snapshot_changes, weekly_backfill, weekly_snapshots
 from linkmend.schemas import URL_MAPPING
 from linkmend.sources import http
 from linkmend.sources.exchange import append_matches, read_candidates, read_matches, write_candidates
@@ -473,7 +473,7 @@ def weekly_mapping_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     run = job.steps.root.rsplit("/", 1)[-1]
     weeks = [job.workspace.run(f"{run}-{as_of}") for as_of in BACKFILL_DATES]
     return weekly_backfill(
-        spark, weeks, job.mapping_store(), job.inputs.products, job.inputs.details, d.candidates,
+        weeks, job.mapping_store(), job.inputs.products, job.inputs.details, d.candidates,
         job.inputs.mapping, list(BACKFILL_DATES),
     )
 
@@ -614,3 +614,26 @@ def stale_handle_matches(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("producthandle") != F.col("latest_handle"))
         .select("id", "url", "producthandle", "latest_handle")
     )
+
+
+def mapping_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit of the replayed weekly runs: per published snapshot, ids held, added, removed and changed.
+
+    Each snapshot is compared with the one before it; the first with the best row per id of the
+    given mapping.
+    """
+    job = Job(spark, data_dir, "mapping_snapshot_history")
+    d = job.discovery()
+    run = job.steps.root.rsplit("/", 1)[-1]
+    weeks = [job.workspace.run(f"{run}-{as_of}") for as_of in BACKFILL_DATES]
+    snapshots = weekly_snapshots(
+        weeks, job.mapping_store(), job.inputs.products, job.inputs.details, d.candidates,
+        job.inputs.mapping, list(BACKFILL_DATES),
+    )
+    before = matching.best_link(job.inputs.mapping)
+    rows = None
+    for as_of, after in snapshots:
+        row = snapshot_changes(before, after, as_of)
+        rows = row if rows is None else rows.unionByName(row)
+        before = after
+    return rows

@@ -1,13 +1,12 @@
-"""Refresh and publish the mapping, the insert-only variant, and a replay of weekly runs."""
+"""Refresh and publish the mapping, and a replay of weekly runs."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkmend.operators.catalog import product_catalog
-from linkmend.operators.matching import append_new_mappings, best_link, handle_match, refresh_mapping, stage_upsert
 from linkmend.functions.columns import created_date, product_key
+from linkmend.operators.matching import best_link, handle_match, stage_upsert
 from linkmend.sources.mapping_store import MappingStore
 from linkmend.sources.storage import RunSteps
 
@@ -43,12 +42,6 @@ def refresh_and_publish(
     return store.attach()
 
 
-def catalog_before(products: DataFrame, details: DataFrame, as_of: str) -> DataFrame:
-    """Catalog built only from crawl rows with a valid creation date before ``as_of``."""
-    dated = details.where(created_date("createdat") < F.to_date(F.lit(as_of)))
-    return product_catalog(products, dated)
-
-
 def first_seen_pairs(details: DataFrame) -> DataFrame:
     """Each ``(id, producthandle)`` with the first valid creation date it was crawled on.
 
@@ -69,8 +62,7 @@ def catalog_as_of(products: DataFrame, pairs: DataFrame, as_of: str) -> DataFram
     return products.select("id", "domain").join(seen, "id").select("id", "producthandle", "domain").distinct()
 
 
-def weekly_backfill(
-    spark: SparkSession,
+def weekly_snapshots(
     workspace_steps: list[RunSteps],
     store: MappingStore,
     products: DataFrame,
@@ -78,17 +70,39 @@ def weekly_backfill(
     candidates: DataFrame,
     first_previous: DataFrame,
     run_dates: list[str],
-) -> DataFrame:
-    """Replay refreshes in date order; each run reads the snapshot the previous run published."""
+) -> list[tuple[str, DataFrame]]:
+    """Replay refreshes in date order; each run reads the snapshot the previous run published.
+
+    Returns ``(run date, published snapshot)`` for every run, oldest first.
+    """
     previous = first_previous
-    published = None
+    published = []
     pairs = workspace_steps[0].step("first_seen_pairs", lambda: first_seen_pairs(details))
     for steps, as_of in zip(workspace_steps, run_dates, strict=True):
         catalog = steps.step("catalog", lambda d=as_of: catalog_as_of(products, pairs, d))
-        published = refresh_and_publish(steps, store, catalog, candidates, previous, as_of)
+        refresh_and_publish(steps, store, catalog, candidates, previous, as_of)
         previous = store.read_current()
+        published.append((as_of, previous))
     return published
 
 
-__all__ = ["append_new_mappings", "catalog_as_of", "catalog_before", "first_seen_pairs", "refresh_and_publish",
-           "refresh_mapping", "weekly_backfill"]
+def weekly_backfill(*args, **kwargs) -> DataFrame:
+    """The snapshot left by the last replayed run (arguments as for ``weekly_snapshots``)."""
+    return weekly_snapshots(*args, **kwargs)[-1][1]
+
+
+def snapshot_changes(before: DataFrame, after: DataFrame, run_date: str) -> DataFrame:
+    """One row: ids in ``after``, and ids added, removed and given another URL since ``before``."""
+    b = before.select("id", F.col("url").alias("_before"), F.lit(True).alias("_in_before"))
+    a = after.select("id", F.col("url").alias("_after"), F.lit(True).alias("_in_after"))
+    both = F.col("_in_before") & F.col("_in_after")
+    return (
+        b.join(a, "id", "full")
+        .agg(
+            F.count_if(F.col("_in_after")).alias("n_ids"),
+            F.count_if(F.col("_in_after") & F.col("_in_before").isNull()).alias("n_added"),
+            F.count_if(F.col("_in_before") & F.col("_in_after").isNull()).alias("n_removed"),
+            F.count_if(both & ~F.col("_before").eqNullSafe(F.col("_after"))).alias("n_changed"),
+        )
+        .select(F.lit(run_date).alias("run_date"), "n_ids", "n_added", "n_removed", "n_changed")
+    )

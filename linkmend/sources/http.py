@@ -21,7 +21,7 @@ from linkmend.functions.columns import HTTP_PREFIX, HTTPS_PREFIX
 Fetcher = Callable[[str], tuple]
 
 
-def url_fetcher(timeout: float = 10.0, verify_tls: bool = True, with_body: bool = True,
+def url_fetcher(timeout: float = 5.0, verify_tls: bool = True, with_body: bool = True,
                 user_agent: str = "linkmend/1.0") -> Fetcher:
     """GET with a timeout and TLS verification; redirects are followed and the final status kept.
 
