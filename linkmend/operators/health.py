@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkmend.functions.columns import HTTP_PREFIX, HTTPS_PREFIX, https_failed, is_broken
+from linkmend.operators.joins import checked_broadcast
 
 
 def sample_key(seed: int | str) -> F.Column:
@@ -83,9 +84,24 @@ def judge(urls: DataFrame, answers: DataFrame, keep_rows: bool = False) -> DataF
     return joined.select(*cols)
 
 
+def probe_requests(urls: DataFrame) -> DataFrame:
+    """Both request URLs (HTTPS and HTTP, with ``www.``) of each distinct stored URL."""
+    return urls.select(
+        F.explode(F.array(F.concat(F.lit(HTTPS_PREFIX), "url"), F.concat(F.lit(HTTP_PREFIX), "url"))).alias(
+            "request_url"
+        )
+    ).distinct()
+
+
 def probe_urls(sample: DataFrame, responses: DataFrame) -> DataFrame:
-    """Recorded HTTPS/HTTP answers and the broken verdict for each sampled URL."""
-    return judge(sample, probe_answers(responses))
+    """Recorded HTTPS/HTTP answers and the broken verdict for each sampled URL.
+
+    Only the answers to the sample's own requests are aggregated: the request set (two per sampled
+    URL) is broadcast after a size check and filters the responses where they are read, so the
+    full answer table is never shuffled for a ten-URL-per-shop sample.
+    """
+    wanted = checked_broadcast(probe_requests(sample))
+    return judge(sample, probe_answers(responses.join(wanted, "request_url", "left_semi")))
 
 
 def domain_vote(verdicts: DataFrame, ratio: float = 0.5) -> DataFrame:

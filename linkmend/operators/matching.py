@@ -12,9 +12,16 @@ MAPPING_COLUMNS = ["id", "url", "startdate", "enddate"]
 
 
 def handle_match(catalog: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Equi-join on ``(domain, producthandle)``, many-to-many, repeats kept; NULLs match nothing."""
-    return catalog.join(candidates.select("domain", "producthandle", "url"), ["domain", "producthandle"]).select(
-        "id", "url"
+    """Equi-join on ``(domain, producthandle)``, many-to-many, repeats kept; NULLs match nothing.
+
+    The catalog is first cut to the shops that have candidates (a broadcast of the checked-size
+    shop set), so only the flagged shops' products are shuffled for the join.
+    """
+    shops = checked_broadcast(candidates.select("domain").distinct())
+    return (
+        catalog.join(shops, "domain", "left_semi")
+        .join(candidates.select("domain", "producthandle", "url"), ["domain", "producthandle"])
+        .select("id", "url")
     )
 
 
