@@ -31,8 +31,13 @@ def stamp_window(matches: DataFrame, as_of: str, days: int = 7) -> DataFrame:
 
 
 def carry_forward(previous: DataFrame, matches: DataFrame) -> DataFrame:
-    """Previous rows (repeats and NULL URLs kept) of ids that received no new match, dates unchanged."""
-    return previous.join(matches.select("id"), "id", "left_anti").select(*MAPPING_COLUMNS)
+    """Previous rows (repeats and NULL URLs kept) of ids that received no new match, dates unchanged.
+
+    The matched ids (flagged shops only) are broadcast when their counted size allows, so the
+    previous mapping is filtered where it is read.
+    """
+    matched = checked_broadcast(matches.select("id").distinct())
+    return previous.join(matched, "id", "left_anti").select(*MAPPING_COLUMNS)
 
 
 def stage_upsert(matches: DataFrame, previous: DataFrame, as_of: str, days: int = 7) -> DataFrame:
