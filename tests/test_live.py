@@ -29,3 +29,14 @@ def test_fetch_documents_keeps_status_body_and_error(spark):
     urls = spark.createDataFrame([("s", "https://s/sitemap.xml"), ("t", "https://t/other.xml")], "domain string, request_url string")
     got = {r.domain: (r.status, r.body is not None, r.error) for r in http.fetch_documents(urls, fake_fetcher).collect()}
     assert got == {"s": (200, True, None), "t": (None, False, "ConnectionError: made up")}
+
+
+def test_live_jobs_run_over_the_tables_with_a_fake_fetcher(spark, sf_dir):
+    from linkmend.plans import jobs
+
+    probes = jobs.live_url_probe(spark, sf_dir, fetcher=fake_fetcher)
+    assert probes.count() == jobs.sample_per_domain(spark, sf_dir).count()
+    assert probes.where("is_broken IS NULL").count() == 0
+    docs = jobs.live_sitemap_fetch(spark, sf_dir, fetcher=fake_fetcher)
+    flagged = jobs.domain_vote(spark, sf_dir).where("needs_fix").count()
+    assert docs.where("kind = 'root'").count() == flagged
