@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkmend.functions.columns import CHILD_MARKERS, contains_any, last_segment
+from linkmend.functions.columns import CHILD_MARKERS, contains_any, last_segment, locale_rank
 from linkmend.functions.sitemap_xml import locations, parse_body, root_kind
 from linkmend.operators.joins import checked_broadcast, cut_lineage
 
@@ -210,8 +210,7 @@ def duplicate_links(links: DataFrame) -> DataFrame:
 
 
 def locale_link_share(links: DataFrame) -> DataFrame:
-    from linkmend.functions.columns import locale_rank
-
+    """Crawl rows per shop and locale rank of the link (repeats counted)."""
     return (
         links.groupBy("domain", locale_rank("url").alias("locale_rank"))
         .agg(F.count(F.lit(1)).alias("n_links"))
