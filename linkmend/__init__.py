@@ -5,4 +5,6 @@ expressions (``functions``), readers and writers (``sources``), end-to-end jobs
 (``plans``) and continuously running variants of some of them (``streaming``).
 """
 
-__all__ = ["functions", "operators", "plans", "sources", "streaming"]
+__version__ = "0.1.0"
+
+__all__ = ["__version__", "functions", "operators", "plans", "sources", "streaming"]

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkmend import __version__
+
 from linkmend.functions.columns import HTTP_PREFIX, HTTPS_PREFIX, is_broken
 from linkmend.functions.columns import locale_rank as locale_rank_of
 from linkmend.operators import catalog as cat
@@ -22,7 +24,7 @@ from linkmend.sources import http
 from linkmend.sources.exchange import append_matches, read_candidates, read_matches, write_candidates
 from linkmend.sources.mapping_store import MappingStore, publish_text_table, register_partitioned_folder
 from linkmend.sources.storage import RunSteps, Workspace, publish_table
-from linkmend.sources.tables import Inputs, read_table
+from linkmend.sources.tables import Inputs, input_fingerprint, read_table
 
 # Run date of the recorded fetches, and the seed of the URL sample.
 RUN_DATE = "2026-12-01"
@@ -462,8 +464,13 @@ def link_repair_run(spark: SparkSession, data_dir: str, run_id: str | None = Non
 
 
 def resume_link_repair_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weekly run under a fixed run id: a restart reuses every step a stopped attempt finished."""
-    return link_repair_run(spark, data_dir, run_id=f"{RUN_DATE}-seed{SEED}", job_name="resume_link_repair_run")
+    """The weekly run under a stable run id: a restart reuses every step a stopped attempt finished.
+
+    The id names the run date, seed, library version and a fingerprint of the input files, so a
+    restart of the same run resumes, while new inputs or a new release start a fresh run.
+    """
+    run_id = f"{RUN_DATE}-seed{SEED}-v{__version__}-{input_fingerprint(spark, data_dir)}"
+    return link_repair_run(spark, data_dir, run_id=run_id, job_name="resume_link_repair_run")
 
 
 def weekly_mapping_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,6 +103,15 @@ class FileStore:
         p, fs = self._fs(path)
         return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
+    def signature(self, path: str) -> str:
+        """Size and modification time of a file or folder, or ``missing``."""
+        p, fs = self._fs(path)
+        if not fs.exists(p):
+            return "missing"
+        status = fs.getFileStatus(p)
+        size = fs.getContentSummary(p).getLength() if status.isDirectory() else status.getLen()
+        return f"{size}:{status.getModificationTime()}"
+
     def list_names(self, folder: str) -> list[str]:
         p, fs = self._fs(folder)
         if not fs.exists(p):

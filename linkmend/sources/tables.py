@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from linkmend.schemas import TABLES
+from linkmend.sources.storage import FileStore
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -17,6 +20,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str]
     return df.select(*columns) if columns else df
 
 
+def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """Short digest of the input tables' sizes and modification times, to key resumable runs."""
+    files = FileStore(spark)
+    parts = [f"{name}={files.signature(table_path(data_dir, name))}" for name in sorted(TABLES)]
+    return hashlib.sha1(";".join(parts).encode()).hexdigest()[:12]
+
+
 class Inputs:
     """The five input tables of one data folder, read lazily."""
 
