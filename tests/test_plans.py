@@ -38,3 +38,17 @@ def test_no_cartesian_product_or_python_in_core_jobs(spark, sf_dir):
         p = plan(df)
         for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "MapInPandas"):
             assert bad not in p, bad
+
+
+def test_one_shuffle_per_side_for_verdicts_and_catalog(spark, sf_dir):
+    """With broadcasts and runtime re-planning off, as for big inputs, each side shuffles once."""
+    i = Inputs(spark, sf_dir)
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for df in (health.url_verdicts(i.products, i.responses), cat.product_catalog(i.products, i.details)):
+            assert plan(df).count("Exchange hashpartitioning") == 2
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
