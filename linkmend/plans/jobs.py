@@ -644,3 +644,15 @@ def mapping_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
         rows = row if rows is None else rows.unionByName(row)
         before = after
     return rows
+
+
+def probe_retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored URLs that got no response on either scheme, with both request URLs to fetch again."""
+    i = Inputs(spark, data_dir)
+    unanswered = health.unanswered_probe_urls(health.url_verdicts(i.products, i.responses, keep_rows=True))
+    return unanswered.select(
+        "domain",
+        "url",
+        F.concat(F.lit(HTTPS_PREFIX), "url").alias("https_request"),
+        F.concat(F.lit(HTTP_PREFIX), "url").alias("http_request"),
+    )
