@@ -29,6 +29,8 @@ END_OF_INPUT = "2200-01-01 00:00:00"
 
 
 class StreamRun:
+    """Workspace of one streaming run: its outputs and checkpoints live under the run's folder."""
+
     def __init__(self, spark: SparkSession, data_dir: str, name: str, run_id: str | None):
         self.job = Job(spark, data_dir, name, run_id)
         self.spark = spark
