@@ -1,4 +1,4 @@
-"""Connected components of the id <-> URL graph, as iterated joins and aggregations."""
+"""Connected components by alternating star contractions, as iterated joins and aggregations."""
 
 from __future__ import annotations
 
@@ -17,33 +17,65 @@ def id_url_edges(*tables: DataFrame) -> DataFrame:
     return edges.distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """Label every id with the smallest id (by code point) of its component.
+def _larger_to_smallest(links: DataFrame) -> DataFrame:
+    """Link every node's larger neighbours to the smallest node among the node and its neighbours."""
+    both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("m"))
+    return (
+        both.where("b > a").join(least, F.col("a") == F.col("node"))
+        .select(F.col("b").alias("a"), F.least("node", "m").alias("b")).distinct()
+    )
+
+
+def _smaller_to_smallest(links: DataFrame) -> DataFrame:
+    """Link every node, and its smaller neighbours, to the smallest of these neighbours."""
+    least = links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("m"))
+    moved = links.join(least, F.col("a") == F.col("node")).where("b <> m")
+    return moved.select(F.col("b").alias("a"), F.col("m").alias("b")).union(least).distinct()
 
-    Each round lets minimum labels flow id -> url -> id and then jumps every label to its own
-    label's label, so distances along a chain halve each round and a chain of n ids needs about
-    log2(n) rounds rather than n. Every round's labels are checkpointed, so lineage stays one
-    round deep and a lost executor recomputes only the current round. Stops when no label changes.
+
+def star_components(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` for every node of the links ``(a, b)``; the component is its smallest node.
+
+    Each round first links every node's larger neighbours to its smallest neighbour, then its smaller
+    ones. The smallest neighbour is an aggregate that is joined back, so a node with very many neighbours
+    is never gathered in one row. Both steps keep components whole, and the links become stars around the smallest nodes after
+    a number of rounds that grows with the logarithm of the graph's size, whatever the order of ids
+    along a chain. The rounds end when a round changes nothing; each is checkpointed, so a lost
+    executor repeats one round at most.
+    """
+    links = cut_lineage(edges.where("a is not null and b is not null and a <> b").select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    state = None
+    while True:
+        links = cut_lineage(_smaller_to_smallest(cut_lineage(_larger_to_smallest(links))))
+        digest = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if digest == state:
+            break
+        state = digest
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
+        links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label every id with the smallest id (by code point) that shares URLs with it, directly or in chains.
+
+    Ids of one URL are linked to the smallest of them, so a URL with many ids adds one link for each.
     """
     edges = cut_lineage(edges)
-    labels = cut_lineage(edges.select("id").distinct().select("id", F.col("id").alias("label")))
-    for _ in range(max_rounds):
-        url_label = edges.join(labels, "id").groupBy("url").agg(F.min("label").alias("label"))
-        spread = edges.join(url_label, "url").groupBy("id").agg(F.min("label").alias("label"))
-        target = spread.select(F.col("id").alias("label"), F.col("label").alias("_next"))
-        new = cut_lineage(
-            spread.join(target, "label").select("id", F.least("label", "_next").alias("label"))
-        )
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "id").where(F.col("label") != F.col("_old"))
-        labels = new
-        if changed.isEmpty():
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-
-
-def identity_clusters(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+    first = edges.groupBy("url").agg(F.min("id").alias("b"))
+    found = star_components(edges.join(first, "url").select(F.col("id").alias("a"), "b"))
+    return (
+        edges.select("id").distinct()
+        .join(found, F.col("id") == F.col("node"), "left")
+        .select("id", F.coalesce("component", "id").alias("label"))
+    )
+
+
+def identity_clusters(edges: DataFrame) -> DataFrame:
     """Per id: its component's smallest id, and the numbers of ids and URLs in the component."""
-    labels = connected_components(edges, max_rounds)
+    edges = cut_lineage(edges)
+    labels = cut_lineage(connected_components(edges))
     sizes_ids = labels.groupBy(F.col("label").alias("cluster")).agg(F.count(F.lit(1)).alias("n_ids"))
     sizes_urls = (
         edges.join(labels, "id")

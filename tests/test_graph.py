@@ -1,14 +1,23 @@
 """Connected components of the id <-> URL graph."""
 
+import pytest
+
 from linkmend.operators import graph
 
 
-def test_long_chain_converges_in_few_rounds(spark):
+@pytest.mark.parametrize("order", ["rising", "smallest_first_then_falling"])
+def test_long_chain_converges_in_few_rounds(spark, monkeypatch, order):
     n = 300
-    edges = [(f"id{i:04d}", f"u{i}") for i in range(n)] + [(f"id{i + 1:04d}", f"u{i}") for i in range(n - 1)]
+    ids = list(range(n)) if order == "rising" else [0, *range(n - 1, 0, -1)]
+    edges = [(f"id{i:04d}", f"u{k}") for k, i in enumerate(ids)]
+    edges += [(f"id{i:04d}", f"u{k}") for k, i in enumerate(ids[1:])]
+    cuts = []
+    cut = graph.cut_lineage
+    monkeypatch.setattr(graph, "cut_lineage", lambda df: cuts.append(1) or cut(df))
     df = spark.createDataFrame(edges, "id string, url string")
-    labels = {r.id: r.label for r in graph.connected_components(df, max_rounds=20).collect()}
+    labels = {r.id: r.label for r in graph.connected_components(df).collect()}
     assert set(labels.values()) == {"id0000"} and len(labels) == n
+    assert len(cuts) <= 2 + 2 * 12
 
 
 def test_clusters_count_ids_and_urls(spark):
