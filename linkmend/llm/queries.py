@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkmend.llm import language_id, packing, quality_model, quality_rules, sharding
+from linkmend.llm import language_id, packing, quality_model, quality_rules, sharding, simhash
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -52,3 +52,9 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     pieces = packing.cut_into_pieces(read(spark, data_dir, "documents"), f"{folder}/byte_bpe_50k.json", 2048)
     return packing.pack(pieces, 2048)
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint and the near-duplicate group it belongs to."""
+    found = simhash.near_duplicates(read(spark, data_dir, "documents"), shingle=4, most_bits=4)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
