@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkmend.llm import language_id, packing, quality_model, quality_rules, sharding, simhash
+from linkmend.llm import decontamination, language_id, packing, quality_model, quality_rules, sharding, simhash
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -58,3 +58,8 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint and the near-duplicate group it belongs to."""
     found = simhash.near_duplicates(read(spark, data_dir, "documents"), shingle=4, most_bits=4)
     return found.select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item found in a document, with the stretch of words they share."""
+    return decontamination.find_items(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
