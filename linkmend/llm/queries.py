@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkmend.llm import decontamination, language_id, packing, quality_model, quality_rules, sharding, simhash
+from linkmend.llm import decontamination, language_id, packing, pii, quality_model, quality_rules, sharding, simhash
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -63,3 +63,12 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark item found in a document, with the stretch of words they share."""
     return decontamination.find_items(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of every document: counts and digest of the pattern matches, and all spans."""
+    docs = read(spark, data_dir, "documents")
+    found = pii.find_spans(docs, pii.learn(docs))
+    counts = [pii.count_of(F.col("base"), kind).alias(f"n_{kind}") for kind in pii.KINDS]
+    return found.select("doc_id", *counts, F.sha2(pii.listed(F.col("base")), 256).alias("base_sha256"),
+                        pii.listed(F.col("spans")).alias("spans"))
