@@ -7,7 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkmend.llm import decontamination, language_id, packing, pii, quality_model, quality_rules, sharding, simhash
+from linkmend.llm import (
+    decontamination, language_id, packing, pii, quality_model, quality_rules, sharding, simhash, substring_dedup,
+    suffix_dedup,
+)
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -72,3 +75,13 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [pii.count_of(F.col("base"), kind).alias(f"n_{kind}") for kind in pii.KINDS]
     return found.select("doc_id", *counts, F.sha2(pii.listed(F.col("base")), 256).alias("base_sha256"),
                         pii.listed(F.col("spans")).alias("spans"))
+
+
+def repeated_bytes_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document keeps once 50-byte strings of earlier documents are removed."""
+    return suffix_dedup.remove_repeated_strings(read(spark, data_dir, "documents")).drop("kept")
+
+
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document keeps once 50-word passages of earlier documents are removed."""
+    return substring_dedup.remove_repeated_passages(read(spark, data_dir, "documents")).drop("kept_text")
