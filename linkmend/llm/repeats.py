@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CODES_PER_TASK = 4_000_000
+CODES_PER_BLOCK = 2_000_000
+# Small corpora are spread over this many tasks as well.
+LEAST_TASKS = 32
 _LEAST_ID = -(2**63)
 
 
@@ -31,7 +34,7 @@ def without_ids(result: DataFrame) -> DataFrame:
 def tasks_for(docs: DataFrame, bytes_per_code: float) -> int:
     """How many tasks share the codes of all texts, if there is one for so many bytes of text."""
     size = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
-    return max(1, int(size / bytes_per_code / CODES_PER_TASK))
+    return max(LEAST_TASKS, int(size / bytes_per_code / CODES_PER_TASK))
 
 
 def code_lists(rows: np.ndarray, deal: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[pa.Array]]:
@@ -41,14 +44,15 @@ def code_lists(rows: np.ndarray, deal: np.ndarray, *columns: np.ndarray) -> tupl
     first = np.flatnonzero(np.concatenate([np.ones(min(len(rows), 1), bool),
                                            (rows[1:] != rows[:-1]) | (deal[1:] != deal[:-1])]))
     offsets = pa.array(np.append(first, len(rows)).astype(np.int32))
-    lists = [pa.ListArray.from_arrays(offsets, pa.array(c[order].view(np.int64))) for c in columns]
+    lists = [pa.ListArray.from_arrays(offsets, pa.array(c[order].view(f"i{c.itemsize}"))) for c in columns]
     return rows[first], deal[first], lists
 
 
 def flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All codes of a column of lists, and the row of each."""
     sizes = np.asarray(column.value_lengths().fill_null(0))
-    return np.asarray(column.flatten()).view(np.uint64), np.repeat(np.arange(len(column)), sizes)
+    codes = np.asarray(column.flatten())
+    return codes.view(f"u{codes.itemsize}"), np.repeat(np.arange(len(column)), sizes)
 
 
 def ordered_blocks(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
@@ -58,7 +62,7 @@ def ordered_blocks(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[p
     for batch in batches:
         held.append(batch)
         size += len(batch.column(column).flatten())
-        if size >= CODES_PER_TASK // 2:
+        if size >= CODES_PER_BLOCK:
             yield pa.concat_batches(held)
             held, size = [], 0
     if held:
