@@ -81,7 +81,9 @@ def _emit_names(window: int, short: int, tasks: int):
         for batch in batches:
             for chunk in text_chunks(batch.column("text")):
                 s = samples(chunk, window, short)
-                rows, deal, lists = code_lists(s.row, (s.short >> np.uint64(20)) % np.uint64(tasks), s.short, s.name)
+                # Half a hash is enough to group samples: samples that share it by chance are only looked into.
+                group = s.short.astype(np.uint32)
+                rows, deal, lists = code_lists(s.row, (s.short >> np.uint64(32)) % np.uint64(tasks), group, s.name)
                 yield pa.record_batch([batch.column("doc_id").take(pa.array(rows + chunk.first)),
                                        pa.array(deal.astype(np.int32)), *lists], names=["doc_id", "deal", "short", "name"])
 
@@ -90,7 +92,7 @@ def _emit_names(window: int, short: int, tasks: int):
 
 def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each document, names that an earlier one has (``settled``) and names to look into (``open``)."""
-    short, name = np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+    short, name = np.zeros(0, np.uint32), np.zeros(0, np.uint64)
     owner, told = np.zeros(0, np.int64), np.zeros(0, bool)
     for block in ordered_blocks(batches, "short"):
         new_short, row = flat(block.column("short"))
@@ -178,7 +180,7 @@ def remove_repeated_strings(docs: DataFrame, window: int = 50, short: int = 20)
     """
     docs = with_ids(docs)
     tasks = tasks_for(docs, (window - short + 2) / 2)
-    names = docs.mapInArrow(_emit_names(window, short, tasks), "doc_id long, deal int, short array<long>, name array<long>")
+    names = docs.mapInArrow(_emit_names(window, short, tasks), "doc_id long, deal int, short array<int>, name array<long>")
     settled = cut_lineage(dealt(names, tasks).select("doc_id", "short", "name").mapInArrow(
         _settle, "doc_id long, settled array<long>, open array<long>"))
     marked = by_document(docs, settled, ["settled", "open"])
