@@ -116,7 +116,7 @@ def learn(docs: DataFrame, labels: DataFrame, max_texts: int = 20_000) -> Trees:
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_texts)
     sample = texts(docs).join(F.broadcast(chosen), "doc_id").select("text", "label")
     rows = sample.mapInArrow(_statistics_rows, "label double, x array<double>").toPandas()
-    x = np.array(rows["x"].tolist(), float).reshape(len(rows), -1)
+    x = np.array(rows["x"].tolist(), float).reshape(len(rows), len(_CLASSES) + 5)
     return fit(x, rows["label"].to_numpy(float))
 
 
