@@ -13,14 +13,17 @@ from pyspark.sql import functions as F
 from linkmend.functions.columns import col
 
 # The two standard location positions: <sitemapindex><sitemap><loc> and <urlset><url><loc>.
-LOCS_SCHEMA = "sitemap array<struct<loc:string>>, url array<struct<loc:string>>, _corrupt_record string"
+LOCS_SCHEMA = (
+    "sitemap array<struct<loc:array<string>>>, url array<struct<loc:array<string>>>, _corrupt_record string"
+)
 XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record", "ignoreNamespace": "true"}
 
-# Name of the first element, after an optional declaration, comments and doctype; prefix dropped.
-ROOT_PATTERN = (
-    r"^\s*(?:<\?xml[^>]*\?>\s*)?(?:<!--(?:[^-]|-[^-])*-->\s*)*(?:<!DOCTYPE[^>]*>\s*)?"
-    r"<(?:[A-Za-z_][\w.\-]*:)?([A-Za-z_][\w.\-]*)"
-)
+# Comments and processing instructions, which may stand before and after the root element. Each match
+# is found on its own, so neither their number nor their length deepens the matcher's stack.
+ASIDE_PATTERN = r"(?s)<!--.*?-->|<\?.*?\?>"
+# A document type, with or without an internal part in brackets.
+DOCTYPE_PATTERN = r"^<!DOCTYPE[^\[>]*(?:\[[^\]]*\][^>]*)?>\s*"
+NAME = r"(?:[A-Za-z_][\w.\-]*:)?([A-Za-z_][\w.\-]*)"
 
 
 def parse_body(body: str | Column = "body") -> Column:
@@ -28,16 +31,24 @@ def parse_body(body: str | Column = "body") -> Column:
 
 
 def root_kind(body: str | Column, parsed: str | Column) -> Column:
-    """'sitemapindex' or 'urlset' for a well-formed document with that root, else NULL."""
+    """'sitemapindex' or 'urlset' for a well-formed document with that root, else NULL.
+
+    A byte order mark, comments, instructions and a document type may stand around the root; anything
+    else after its end makes the document malformed.
+    """
     p = col(parsed)
-    root = F.regexp_extract(col(body), ROOT_PATTERN, 1)
-    well_formed = p.isNotNull() & p["_corrupt_record"].isNull()
+    bare = F.regexp_replace(F.ltrim(col(body), F.lit("\ufeff")), ASIDE_PATTERN, "")
+    bare = F.regexp_replace(F.regexp_replace(bare, r"^\s+", ""), DOCTYPE_PATTERN, "")
+    root = F.regexp_extract(bare, f"^<{NAME}", 1)
+    last = F.regexp_extract(F.substring_index(bare, "</", -1), rf"^{NAME}\s*>\s*$", 1)
+    ends_well = (last == root) | bare.rlike(r"^<[^<>]*/>\s*$")
+    well_formed = p.isNotNull() & p["_corrupt_record"].isNull() & ends_well
     return F.when(well_formed & root.isin("sitemapindex", "urlset"), root)
 
 
 def _loc_texts(entries: Column) -> Column:
-    present = F.filter(entries, lambda e: e["loc"].isNotNull())
-    return F.coalesce(F.transform(present, lambda e: e["loc"]), F.array().cast("array<string>"))
+    texts = F.flatten(F.transform(entries, lambda e: F.coalesce(e["loc"], F.array().cast("array<string>"))))
+    return F.coalesce(F.filter(texts, lambda t: t.isNotNull()), F.array().cast("array<string>"))
 
 
 def locations(kind: str | Column, parsed: str | Column) -> Column:
