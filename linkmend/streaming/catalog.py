@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 
 from linkmend.functions.columns import product_key
 from linkmend.operators.catalog import handle_counts, lists_from_counts
-from linkmend.streaming.sources import utc_instant
 
 DETAIL_COLUMNS = ["domain", "productid", "producthandle", "createdat", "ingested_at"]
 
@@ -33,18 +32,13 @@ def handle_count_stream(details: DataFrame) -> DataFrame:
     return handle_counts(details)
 
 
-def dedup_stream(details: DataFrame, lateness: str = "1 hour") -> DataFrame:
-    """Drop redeliveries: rows equal in all five columns to an earlier one.
+def dedup_stream(details: DataFrame) -> DataFrame:
+    """Drop redeliveries: rows equal in all five columns to an earlier one, however late they come.
 
-    Redeliveries share ``ingested_at`` with the original, so the event time is part of the key and
-    the watermark lets the state forget rows once the stream has moved past them.
+    There is no watermark, since it would also drop late rows that are no repeats. The state keeps a
+    key for each distinct row on disk (RocksDB) and grows with the stream.
     """
-    return (
-        details.withColumn("_event_time", utc_instant("ingested_at"))
-        .withWatermark("_event_time", lateness)
-        .dropDuplicates(DETAIL_COLUMNS + ["_event_time"])
-        .select(*DETAIL_COLUMNS)
-    )
+    return details.select(*DETAIL_COLUMNS).dropDuplicates(DETAIL_COLUMNS)
 
 
 __all__ = ["catalog_stream", "dedup_stream", "handle_count_stream", "lists_from_counts"]

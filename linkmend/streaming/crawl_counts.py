@@ -2,67 +2,39 @@
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from linkmend.functions.columns import created_date
-from linkmend.streaming.sources import utc_instant
 
 DAY_COUNTS = "domain string, created_date date, n_rows long"
+OPEN_COUNTS = f"{DAY_COUNTS}, n_late long, last_seen timestamp_ntz"
 
 
-def close_time(allowance_days: int = 3) -> F.Column:
+def close_time(allowance_days: int = 3) -> Column:
     """End of the creation day (midnight after it) plus the allowance, as UTC wall time."""
     return F.date_add(F.col("created_date"), 1 + allowance_days).cast("timestamp_ntz")
 
 
-def counted_rows(details: DataFrame, allowance_days: int = 3) -> DataFrame:
-    """Rows with a valid creation date, flagged ``late`` when they arrived after their day closed."""
+def daily_count_stream(details: DataFrame, allowance_days: int = 3) -> DataFrame:
+    """Running counts of each shop and creation day: rows in time, late rows, and the latest arrival.
+
+    A row is late if it arrived after its day closed, which depends on the row alone. So the counts are
+    plain sums, whatever the order of rows, batches and restarts, and are summed up before the shuffle.
+    """
+    late = F.col("ingested_at") > close_time(allowance_days)
     return (
         details.withColumn("created_date", created_date("createdat"))
         .where(F.col("created_date").isNotNull())
-        .withColumn("late", F.col("ingested_at") > close_time(allowance_days))
-        .withColumn("_close_ms", (F.unix_micros(utc_instant(close_time(allowance_days))) / 1000).cast("long"))
-    )
-
-
-def daily_count_stream(stream: DataFrame, allowance_days: int = 3, delay: str = "1 hour") -> DataFrame:
-    """Closed days: ``domain, created_date, n_rows``, each emitted once when the clock passes its close.
-
-    ``stream`` carries crawl rows plus ``_tick`` clock rows; the watermark follows ``ingested_at``.
-    A per-day state with an event-time timeout at the day's close emits the final count and forgets
-    the day. Late rows and clock rows reach the state function and are skipped there: a filter on
-    them ahead of the stateful step would be pushed below the watermark and hide the clock from it.
-    """
-    rows = (
-        stream.withColumn("created_date", created_date("createdat"))
-        .where(F.col("_tick") | F.col("created_date").isNotNull())
-        .withColumn("late", ~F.col("_tick") & (F.col("ingested_at") > close_time(allowance_days)))
-        .withColumn("_close_ms", (F.unix_micros(utc_instant(close_time(allowance_days))) / 1000).cast("long"))
-        .select("domain", "created_date", "late", "_tick", "_close_ms", utc_instant("ingested_at").alias("_event_time"))
-        .observe("crawl_lateness", F.count_if(F.col("late")).alias("late_rows"))
-        .withWatermark("_event_time", delay)
+        .groupBy("domain", "created_date")
+        .agg(F.count_if(~late).alias("n_rows"), F.count_if(late).alias("n_late"),
+             F.max(F.col("ingested_at").cast("timestamp_ntz")).alias("last_seen"))
     )
 
-    def close_days(key, batches, state):
-        if state.hasTimedOut:
-            (n,) = state.get
-            state.remove()
-            yield pd.DataFrame({"domain": [key[0]], "created_date": [key[1]], "n_rows": [n]})
-            return
-        added, close_ms = 0, None
-        for pdf in batches:
-            counted = pdf[~pdf["late"].astype(bool) & ~pdf["_tick"].astype(bool)]
-            added += len(counted)
-            if len(counted):
-                close_ms = int(counted["_close_ms"].iloc[0])
-        if added == 0:
-            return
-        state.update(((state.get[0] if state.exists else 0) + added,))
-        state.setTimeoutTimestamp(max(close_ms, state.getCurrentWatermarkMs() + 1))
 
-    return rows.groupBy("domain", "created_date").applyInPandasWithState(
-        close_days, DAY_COUNTS, "n long", "append", GroupStateTimeout.EventTimeTimeout
-    )
+def newly_closed(counts: DataFrame, written: DataFrame, allowance_days: int = 3) -> DataFrame:
+    """Days that closed by the latest arrival of any row and aren't among the ``written`` ones."""
+    clock = counts.agg(F.max("last_seen")).first()[0]
+    closed = counts.where((F.col("n_rows") > 0) & (close_time(allowance_days) <= F.lit(clock))).alias("c")
+    same = F.col("c.domain").eqNullSafe(F.col("w.domain")) & (F.col("c.created_date") == F.col("w.created_date"))
+    return closed.join(written.alias("w"), same, "left_anti").select("domain", "created_date", "n_rows")

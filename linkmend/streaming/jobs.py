@@ -10,22 +10,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from linkmend.operators import catalog as cat
 from linkmend.operators.health import sample_per_domain
+from linkmend.operators.joins import cut_lineage
 from linkmend.plans.jobs import RUN_DATE, SEED, Job
 from linkmend.schemas import CANDIDATES, CATALOG, DOMAIN_VOTE, PRODUCT_DETAILS
 from linkmend.sources.storage import publish_table
 from linkmend.streaming.catalog import catalog_stream, dedup_stream, handle_count_stream, lists_from_counts
-from linkmend.streaming.crawl_counts import DAY_COUNTS, daily_count_stream
+from linkmend.streaming.crawl_counts import DAY_COUNTS, OPEN_COUNTS, daily_count_stream, newly_closed
 from linkmend.streaming.keyed_table import KeyedTable
 from linkmend.streaming.sources import folder_stream, table_stream
 from linkmend.streaming.upserts import ANSWERS, MAPPING_ROWS, MappingMerger, VoteMerger
 
 HANDLE_COUNTS = "id string, domain string, producthandle string, n_rows long"
-# The clock reading that closes every open day once the input is exhausted (within pandas range).
-END_OF_INPUT = "2200-01-01 00:00:00"
 
 
 class StreamRun:
@@ -85,39 +84,24 @@ def stream_deduplicated_details(spark: SparkSession, data_dir: str, run_id: str
 
 def stream_daily_crawl_counts(spark: SparkSession, data_dir: str, run_id: str | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Crawl rows per shop and creation day; each day is written once, after its close.
+    """Crawl rows per shop and creation day, counted as they stream in.
 
-    A day closes when the stream's clock (``ingested_at``) passes its end plus three days; rows
-    arriving later are not counted and their number is written to the run's ``late_rows`` report.
-    Once the input is exhausted a clock row marks the end of input, which closes the open days.
+    A day closes when rows arrive that are newer than its end plus three days; it is then written once to
+    the run's append-only ``closed_days`` table. Rows that arrive later than that are not counted, and
+    ``late_rows`` reports their number over all batches and restarts. The result holds all days, also
+    those still open at the end of the input.
     """
     r = StreamRun(spark, data_dir, "stream_daily_crawl_counts", run_id)
-    tick_schema = StructType(list(PRODUCT_DETAILS.fields) + [StructField("_tick", BooleanType(), False)])
-    clock = r.path("clock")
-    if not r.job.steps.done("clock_started"):
-        spark.createDataFrame([], tick_schema).write.mode("append").parquet(clock)
-        r.job.steps.step("clock_started", lambda: spark.createDataFrame([], tick_schema))
-    details = table_stream(spark, data_dir, "product_details", max_files_per_trigger).withColumn("_tick", F.lit(False))
-    stream = details.unionByName(folder_stream(spark, clock, tick_schema))
-    out = r.path("closed_days")
-
-    def run_once() -> int:
-        q = r.run(daily_count_stream(stream).writeStream.format("parquet").option("path", out), "days")
-        return sum(int(p.observedMetrics["crawl_lateness"]["late_rows"]) for p in q.recentProgress
-                   if "crawl_lateness" in p.observedMetrics)
-
-    late = run_once()
-    if not r.job.steps.done("end_of_input"):
-        end = spark.createDataFrame([(END_OF_INPUT,)], "t string").select(
-            *[F.lit(None).cast(f.dataType).alias(f.name) for f in PRODUCT_DETAILS.fields if f.name != "ingested_at"],
-            F.col("t").cast("timestamp_ntz").alias("ingested_at"),
-            F.lit(True).alias("_tick"),
-        ).select(*tick_schema.fieldNames())
-        end.write.mode("append").parquet(clock)
-        r.job.steps.step("end_of_input", lambda: end)
-    late += run_once()
-    r.job.steps.step("late_rows", lambda: spark.createDataFrame([(late,)], "late_rows long"))
-    return spark.read.schema(_schema(DAY_COUNTS)).parquet(out)
+    table = KeyedTable(spark, r.path("day_counts"), ["domain", "created_date"], _schema(OPEN_COUNTS))
+    counts = daily_count_stream(table_stream(spark, data_dir, "product_details", max_files_per_trigger))
+    writer = counts.writeStream.outputMode("update").foreachBatch(lambda df, epoch: table.write(df, epoch))
+    r.run(writer, "day_counts")
+    found, closed = cut_lineage(table.current()), r.path("closed_days")
+    spark.createDataFrame([], _schema(DAY_COUNTS)).write.mode("append").parquet(closed)
+    written = cut_lineage(spark.read.schema(_schema(DAY_COUNTS)).parquet(closed))
+    newly_closed(found, written).write.mode("append").parquet(closed)
+    found.agg(F.coalesce(F.sum("n_late"), F.lit(0)).alias("late_rows")).write.mode("overwrite").parquet(r.path("late_rows"))
+    return found.where("n_rows > 0").select("domain", "created_date", "n_rows")
 
 
 def stream_domain_vote(spark: SparkSession, data_dir: str, run_id: str | None = None,
