@@ -118,3 +118,23 @@ def recent_handles_report(products: DataFrame, details: DataFrame, candidates: D
     """Last week's handles per stored product of the shops with candidates, ordered by id."""
     recent = recent_details(details, as_of)
     return affected_products(products, handle_lists(recent), candidates).orderBy("id", "domain")
+
+
+def join_gaps(products: DataFrame, details: DataFrame) -> DataFrame:
+    """Ids found on one side of the catalog join only: ``id, missing_in, n_rows, misspelt``.
+
+    ``misspelt`` tells that an id of the other side is equal but for case and white space.
+    """
+    sides = products.select("id", F.lit(1).alias("stored"), F.lit(0).alias("crawled")).union(
+        details.select(product_key(), F.lit(0), F.lit(1)))
+    ids = sides.where("id is not null").groupBy("id").agg(
+        F.sum("stored").alias("stored"), F.sum("crawled").alias("crawled"),
+    ).withColumn("_plain", F.regexp_replace(F.lower("id"), r"[ \t\r\n]", ""))
+    known = ids.groupBy("_plain").agg(F.max(F.col("stored") > 0).alias("_stored"), F.max(F.col("crawled") > 0).alias("_crawled"))
+    is_stored = F.col("stored") > 0
+    return (
+        ids.where((F.col("stored") == 0) | (F.col("crawled") == 0)).join(known, "_plain")
+        .select("id", F.when(is_stored, "product_details").otherwise("shop_products").alias("missing_in"),
+                (F.col("stored") + F.col("crawled")).alias("n_rows"),
+                F.when(is_stored, F.col("_crawled")).otherwise(F.col("_stored")).alias("misspelt"))
+    )

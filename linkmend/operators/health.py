@@ -171,3 +171,19 @@ def unanswered_probe_urls(verdicts_with_rows: DataFrame) -> DataFrame:
     return verdicts_with_rows.where(F.col("https_status").isNull() & F.col("http_status").isNull()).select(
         "url", "domain", "answered_row"
     )
+
+
+def working_urls(products: DataFrame, responses: DataFrame, mapping: DataFrame) -> DataFrame:
+    """``id, link, source`` for each stored product: a stored URL that works, else its mapped link, else none."""
+    stored = products.select("url", F.col("id").alias("domain")).where("url is not null").distinct()
+    link = F.concat(F.when(https_failed(F.col("https_status")), HTTP_PREFIX).otherwise(HTTPS_PREFIX), "url")
+    working = (
+        judge(stored, probe_answers(responses)).where(~F.col("is_broken"))
+        .groupBy(F.col("domain").alias("id")).agg(F.min(F.struct("url", link.alias("link")))["link"].alias("stored_link"))
+    )
+    mapped = mapping.select("id", F.col("url").alias("mapped_link"))
+    source = F.when(F.col("stored_link").isNotNull(), "stored").when(F.col("mapped_link").isNotNull(), "mapped")
+    return (
+        products.select("id").distinct().join(working, "id", "left").join(mapped, "id", "left")
+        .select("id", F.coalesce("stored_link", "mapped_link").alias("link"), source.otherwise("none").alias("source"))
+    )

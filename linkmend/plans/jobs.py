@@ -28,6 +28,7 @@ from linkmend.sources.tables import Inputs, input_fingerprint, read_table
 
 # Run date of the recorded fetches, and the seed of the URL sample.
 RUN_DATE = "2026-12-01"
+NEXT_RUN_DATE = "2026-12-08"
 SEED = 42
 # Run dates replayed by the weekly backfill, oldest first.
 BACKFILL_DATES = ("2026-11-10", "2026-11-17", "2026-11-24", "2026-12-01")
@@ -45,17 +46,25 @@ class Job:
     def catalog(self) -> DataFrame:
         return rebuild_catalog(self.spark, self.steps, self.inputs.products, self.inputs.details)
 
-    def discovery(self) -> Discovery:
+    def discovery(self, seed: int = SEED, fetchers: Fetchers | None = None) -> Discovery:
         i = self.inputs
         return discover(
             self.spark, self.steps, i.products, i.details, i.responses, i.docs,
-            self.workspace.versioned("candidates"), seed=SEED,
+            self.workspace.versioned("candidates"), seed=seed, fetchers=fetchers,
         )
 
     def mapping_store(self) -> MappingStore:
         return MappingStore(self.spark, self.workspace.path("mapping"))
 
-    def refreshed(self) -> DataFrame:
+    def refreshed(self, found: Discovery | None = None) -> DataFrame:
+        """The refreshed mapping as a stored result of this job, without publishing it."""
+        d = found or self.discovery()
+        matches = matching.handle_match(d.catalog, d.candidates)
+        return self.steps.step(
+            "refreshed", lambda: matching.best_link(matching.stage_upsert(matches, self.inputs.mapping, RUN_DATE)))
+
+    def published(self) -> DataFrame:
+        """The refreshed mapping, published as the new snapshot of the mapping table."""
         d = self.discovery()
         return refresh_and_publish(self.steps, self.mapping_store(), d.catalog, d.candidates, self.inputs.mapping, RUN_DATE)
 
@@ -251,7 +260,7 @@ def best_link(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship: the refreshed mapping, published as a new snapshot and read back from the table."""
-    return Job(spark, data_dir, "refresh_mapping").refreshed()
+    return Job(spark, data_dir, "refresh_mapping").published()
 
 
 def append_new_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -359,11 +368,8 @@ def fuzzy_matches_csv_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_mapping_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     job = Job(spark, data_dir, "publish_mapping_snapshot")
-    store = job.mapping_store()
-    # The table starts out showing the given mapping, so publishing must replace it as a whole.
-    store.publish(job.inputs.mapping)
-    job.refreshed()
-    return spark.table(store.name)
+    job.published()
+    return spark.table(job.mapping_store().name)
 
 
 def recover_mapping_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -400,11 +406,12 @@ def _ingest(job: Job) -> tuple[DataFrame, DataFrame]:
 
 
 def crawl_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _ingest(Job(spark, data_dir, "crawl_row_quarantine"))[1]
+    return _ingest(Job(spark, data_dir, "crawl_row_quarantine", input_fingerprint(spark, data_dir)))[1]
 
 
 def ingest_product_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _ingest(Job(spark, data_dir, "ingest_product_details"))[0]
+    """Valid crawl rows, appended to their table once for each state of the input files."""
+    return _ingest(Job(spark, data_dir, "ingest_product_details", input_fingerprint(spark, data_dir)))[0]
 
 
 def dedup_product_details(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -453,14 +460,28 @@ def approx_frequent_handles(spark: SparkSession, data_dir: str) -> DataFrame:
 # Whole runs
 
 def link_repair_run(spark: SparkSession, data_dir: str, run_id: str | None = None,
-                    job_name: str = "link_repair_run") -> DataFrame:
-    """Weekly run: detect, discover, refresh and publish; nothing is published for an empty sample."""
+                    job_name: str = "link_repair_run", as_of: str = RUN_DATE, seed: int = SEED,
+                    fetchers: Fetchers | None = None, continue_published: bool = False) -> DataFrame:
+    """Weekly run: detect, discover, refresh and publish; nothing is published for an empty sample.
+
+    ``as_of`` is the run date and ``seed`` draws the URL sample. With ``fetchers`` the URLs are probed and
+    the sitemaps downloaded within the run, otherwise recorded answers are used. The previous mapping is
+    the given table, or the last one that this job published if ``continue_published`` is set.
+    """
     job = Job(spark, data_dir, job_name, run_id)
-    d = job.discovery()
+    d = job.discovery(seed, fetchers)
     store = job.mapping_store()
     if d.sample_empty:
         return spark.createDataFrame([], URL_MAPPING)
-    return refresh_and_publish(job.steps, store, d.catalog, d.candidates, job.inputs.mapping, RUN_DATE)
+    previous = store.previous_or(job.inputs.mapping) if continue_published else job.inputs.mapping
+    return refresh_and_publish(job.steps, store, d.catalog, d.candidates, previous, as_of)
+
+
+def next_weekly_repair_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two successive weekly runs: the second starts from the mapping that the first one published."""
+    link_repair_run(spark, data_dir, job_name="next_weekly_repair_run")
+    return link_repair_run(spark, data_dir, job_name="next_weekly_repair_run", as_of=NEXT_RUN_DATE, seed=SEED + 1,
+                           continue_published=True)
 
 
 def resume_link_repair_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -582,7 +603,7 @@ def shop_health_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     job = Job(spark, data_dir, "shop_health_summary")
     i = job.inputs
     d = job.discovery()
-    mapping = refresh_and_publish(job.steps, job.mapping_store(), d.catalog, d.candidates, i.mapping, RUN_DATE)
+    mapping = job.refreshed(d)
     domains = cat.distinct_domains(d.catalog)
     rate = health.full_domain_broken_rate(health.url_verdicts(i.products, i.responses))
     links = sitemap.sitemap_crawl(domains, i.docs).groupBy("domain").agg(F.count(F.lit(1)).alias("n_links"))
@@ -634,7 +655,7 @@ def mapping_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
     run = job.steps.root.rsplit("/", 1)[-1]
     weeks = [job.workspace.run(f"{run}-{as_of}") for as_of in BACKFILL_DATES]
     snapshots = weekly_snapshots(
-        weeks, job.mapping_store(), job.inputs.products, job.inputs.details, d.candidates,
+        weeks, MappingStore(spark, job.workspace.path("mapping"), "replayed_mapping"), job.inputs.products, job.inputs.details, d.candidates,
         job.inputs.mapping, list(BACKFILL_DATES),
     )
     before = matching.best_link(job.inputs.mapping)
@@ -656,3 +677,23 @@ def probe_retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:
         F.concat(F.lit(HTTPS_PREFIX), "url").alias("https_request"),
         F.concat(F.lit(HTTP_PREFIX), "url").alias("http_request"),
     )
+
+
+def handle_match_by_latest_handle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Handle matches made through each product's latest crawled handle only."""
+    job = Job(spark, data_dir, "handle_match_by_latest_handle")
+    d = job.discovery()
+    latest = monitoring.latest_handle_per_product(job.inputs.details).select("id", "producthandle")
+    return matching.handle_match(d.catalog.join(latest, ["id", "producthandle"], "left_semi"), d.candidates)
+
+
+def catalog_join_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that only the stored table or only the crawl knows, and whether a misspelt id may be why."""
+    i = Inputs(spark, data_dir)
+    return cat.join_gaps(i.products, i.details)
+
+
+def working_product_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each stored product its stored URL while that works, otherwise its link from the refreshed mapping."""
+    job = Job(spark, data_dir, "working_product_urls")
+    return health.working_urls(job.inputs.products, job.inputs.responses, job.refreshed())

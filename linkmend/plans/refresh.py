@@ -23,7 +23,8 @@ def refresh_and_publish(
 
     A missing previous mapping counts as empty. The staged rows are stored as a run step, the
     snapshot goes to a new folder of the store, and the table is repointed only once it is
-    complete, so readers never see a partial snapshot.
+    complete, so readers never see a partial snapshot. A finished run started again returns its own
+    snapshot and leaves the table at the newest one.
     """
     previous = previous if previous is not None else store.previous_or(None)
     staged = steps.step("staged", lambda: stage_upsert(handle_match(catalog, candidates), previous, as_of))
@@ -39,7 +40,8 @@ def refresh_and_publish(
         store=store.snapshots,
     )
     store.snapshots.commit(steps.location("mapping_snapshot"))
-    return store.attach()
+    store.attach()
+    return store.read(steps.location("mapping_snapshot"))
 
 
 def first_seen_pairs(details: DataFrame) -> DataFrame:

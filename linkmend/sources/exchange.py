@@ -12,21 +12,9 @@ _CSV = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteS
 _HEADED = {**_CSV, "header": "true", "nullValue": "\\N"}
 
 
-# Up to this many rows the candidate CSV is one file; beyond it, part files are written in parallel.
-SINGLE_FILE_ROWS = 5_000_000
-
-
-def write_candidates(candidates: DataFrame, path: str, single_file_rows: int = SINGLE_FILE_ROWS) -> None:
-    """Write candidate links as a headed CSV at ``path``.
-
-    Pass a persisted table: its rows are counted first, and a set of at most ``single_file_rows``
-    rows is written as one file; a larger one as parallel part files, each with the header, which
-    read back as one table.
-    """
-    rows = candidates.select("domain", "url", "producthandle")
-    if rows.count() <= single_file_rows:
-        rows = rows.coalesce(1)
-    rows.write.options(**_HEADED).csv(path)
+def write_candidates(candidates: DataFrame, path: str) -> None:
+    """Write candidate links as headed CSV part files at ``path``, in parallel at every size."""
+    candidates.select("domain", "url", "producthandle").write.options(**_HEADED).csv(path)
 
 
 def read_candidates(spark: SparkSession, path: str) -> DataFrame:

@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from linkmend.functions.columns import HTTP_PREFIX, HTTPS_PREFIX
 
 Fetcher = Callable[[str], tuple]
+# Tasks that share the requests; a fixed number, since few bytes of URLs can mean hours of waiting.
+TASKS = 200
 
 
 def url_fetcher(timeout: float = 5.0, verify_tls: bool = True, with_body: bool = True,
@@ -43,7 +45,8 @@ def url_fetcher(timeout: float = 5.0, verify_tls: bool = True, with_body: bool =
     return fetch
 
 
-def probe_live(sample: DataFrame, fetcher: Fetcher | None = None, per_task: int = 4) -> DataFrame:
+def probe_live(sample: DataFrame, fetcher: Fetcher | None = None, per_task: int = 4,
+               tasks: int = TASKS) -> DataFrame:
     """GET ``https://www.<url>``; on no response or a 4xx/5xx, GET ``http://www.<url>``."""
     fetch = fetcher or url_fetcher(with_body=False)
     https_prefix, http_prefix = HTTPS_PREFIX, HTTP_PREFIX
@@ -68,10 +71,11 @@ def probe_live(sample: DataFrame, fetcher: Fetcher | None = None, per_task: int
                 )
 
     schema = "url string, domain string, https_status int, http_status int"
-    return sample.repartition("domain").mapInPandas(run, schema)
+    return sample.repartition(tasks, "domain").mapInPandas(run, schema)
 
 
-def fetch_documents(urls: DataFrame, fetcher: Fetcher | None = None, per_task: int = 4) -> DataFrame:
+def fetch_documents(urls: DataFrame, fetcher: Fetcher | None = None, per_task: int = 4,
+                    tasks: int = TASKS) -> DataFrame:
     """Download each ``request_url`` (with its ``domain``): adds ``status``, ``body``, ``error``."""
     fetch = fetcher or url_fetcher()
 
@@ -90,4 +94,4 @@ def fetch_documents(urls: DataFrame, fetcher: Fetcher | None = None, per_task: i
                 )
 
     schema = "domain string, request_url string, status int, body string, error string"
-    return urls.select("domain", "request_url").repartition("domain").mapInPandas(run, schema)
+    return urls.select("domain", "request_url").repartition(tasks, "domain").mapInPandas(run, schema)

@@ -32,6 +32,10 @@ class MappingStore:
         path = self.current_path()
         if path is None:
             return None
+        return self.read(path)
+
+    def read(self, path: str) -> DataFrame:
+        """The snapshot at ``path``."""
         return self.spark.read.schema(URL_MAPPING).option("basePath", path).parquet(path)
 
     def previous_or(self, fallback: DataFrame | None) -> DataFrame:
@@ -68,11 +72,14 @@ def publish_text_table(spark: SparkSession, name: str, path: str, mapping: DataF
     Quoting (a doubled quote inside a quoted field) keeps URLs with commas or quotes intact, which an
     unquoted delimited layout would split.
     """
-    options = {"quote": '"', "escape": '"', "header": "false"}
+    options = {"quote": '"', "escape": '"', "header": "false", "nullValue": "\\N",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
     mapping.select("id", "url", "startdate", "enddate").write.partitionBy(*PARTITIONS).options(**options).csv(path)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({MAPPING_DDL}) USING csv "
-        f"OPTIONS (quote '\"', escape '\"', header 'false') PARTITIONED BY (startdate, enddate) LOCATION '{path}'"
+        f"OPTIONS (quote '\"', escape '\"', header 'false', multiLine 'true', nullValue '\\\\N', "
+        "ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false') "
+        f"PARTITIONED BY (startdate, enddate) LOCATION '{path}'"
     )
     spark.catalog.recoverPartitions(name)
     spark.catalog.refreshTable(name)

@@ -55,4 +55,7 @@ class Inputs:
 
     @property
     def mapping(self) -> DataFrame:
+        """The mapping left by earlier runs; empty if there is none."""
+        if FileStore(self.spark).signature(table_path(self.data_dir, "url_mapping")) == "missing":
+            return self.spark.createDataFrame([], TABLES["url_mapping"])
         return self._read("url_mapping")
