@@ -11,9 +11,11 @@ from linkmend.operators.joins import checked_broadcast, cut_lineage
 MAPPING_COLUMNS = ["id", "url", "startdate", "enddate"]
 
 
-def handle_match(catalog: DataFrame, candidates: DataFrame) -> DataFrame:
+def handle_match(catalog: DataFrame, candidates: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Equi-join on ``(domain, producthandle)``, many-to-many, repeats kept; NULLs match nothing.
 
+    The result is ``id, url`` and the catalog columns named by ``keep``.
+
     The catalog is first cut to the shops that have candidates (a broadcast of the checked-size
     shop set), so only the flagged shops' products are shuffled for the join.
     """
@@ -21,7 +23,7 @@ def handle_match(catalog: DataFrame, candidates: DataFrame) -> DataFrame:
     return (
         catalog.join(shops, "domain", "left_semi")
         .join(candidates.select("domain", "producthandle", "url"), ["domain", "producthandle"])
-        .select("id", "url")
+        .select("id", "url", *keep)
     )
 
 
@@ -56,17 +58,47 @@ def best_link_order() -> list:
 
 
 def best_link(staged: DataFrame) -> DataFrame:
-    """One row per id: the first staged row in ``best_link_order``.
+    """One row per id: the first staged row in ``best_link_order``."""
+    return _first_per_id(staged, best_link_order())
+
+
+def _first_per_id(rows: DataFrame, order: list) -> DataFrame:
+    """``row_number() == 1`` is planned as a group limit on both sides of the shuffle."""
+    w = Window.partitionBy("id").orderBy(*order)
+    return rows.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).select(*MAPPING_COLUMNS)
+
+
+def best_candidates(candidates: DataFrame) -> DataFrame:
+    """The best link of each ``(domain, producthandle)``.
+
+    New links share one window, so only locale and URL order them.
+    """
+    order = F.struct(locale_rank("url").alias("rank"), F.col("url").isNull().alias("missing"), "url")
+    return (
+        candidates.where(F.col("domain").isNotNull() & F.col("producthandle").isNotNull())
+        .groupBy("domain", "producthandle")
+        .agg(F.min(order)["url"].alias("url"))
+    )
+
 
-    ``row_number() == 1`` is planned as a group limit on both sides of the shuffle.
+def merge_links(new_links: DataFrame, previous: DataFrame, as_of: str, days: int = 7) -> DataFrame:
+    """One row per id: its best new link if it has one, otherwise its best previous row.
+
+    Equal to ``best_link(stage_upsert(...))``, but new and previous rows meet in a single shuffle.
     """
-    w = Window.partitionBy("id").orderBy(*best_link_order())
-    return staged.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).select(*MAPPING_COLUMNS)
+    both = stamp_window(new_links, as_of, days).withColumn("_new", F.lit(True)).unionByName(
+        previous.select(*MAPPING_COLUMNS).withColumn("_new", F.lit(False))
+    )
+    return _first_per_id(both, [F.col("_new").desc(), *best_link_order()])
 
 
 def refresh_mapping(catalog: DataFrame, candidates: DataFrame, previous: DataFrame, as_of: str) -> DataFrame:
-    """Merge new handle matches and the previous mapping into one best row per product id."""
-    return best_link(stage_upsert(handle_match(catalog, candidates), previous, as_of))
+    """Merge new handle matches and the previous mapping into one best row per product id.
+
+    Links are reduced to one per handle before they meet the products, so the matches never outgrow
+    the catalog, however many links and products of a shop share a handle.
+    """
+    return merge_links(handle_match(catalog, best_candidates(candidates)), previous, as_of)
 
 
 def unseen_matches(matches: DataFrame, previous: DataFrame) -> DataFrame:
@@ -84,6 +116,47 @@ def append_new_mappings(catalog: DataFrame, candidates: DataFrame, previous: Dat
     return stamp_window(unseen_matches(handle_match(catalog, candidates), previous), as_of)
 
 
+def links_known_at(rows: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Add to each row (``id``, ``created_date``) the link that the mapping held for its id on that day.
+
+    A mapping row is known from its end date on and never expires; of the known rows the first in
+    ``best_link_order`` counts. Each id's rows become intervals in which one link holds, so a row meets
+    at most one of them and keeps its place; rows without a known link get NULLs.
+    """
+    place = F.row_number().over(Window.partitionBy("id").orderBy(*best_link_order()))
+    daily = (
+        mapping.where(F.col("enddate").isNotNull()).select(*MAPPING_COLUMNS, place.alias("_place"))
+        .groupBy("id", F.col("enddate").alias("_from"))
+        .agg(F.min(F.struct("_place", "url", "startdate", "enddate")).alias("_best"))
+    )
+    days = Window.partitionBy("id").orderBy("_from")
+    held = daily.select(
+        F.col("id").alias("_id"), "_from", F.lead("_from").over(days).alias("_until"),
+        F.min("_best").over(days.rowsBetween(Window.unboundedPreceding, 0)).alias("_held"),
+    )
+    day = F.col("created_date").cast("string")
+    known = (F.col("id") == F.col("_id")) & (day >= F.col("_from")) & (F.col("_until").isNull() | (day < F.col("_until")))
+    return rows.join(held, known, "left").select(*rows.columns, "_held.url", "_held.startdate", "_held.enddate")
+
+
+def audit_links(mapping: DataFrame, links: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Whether each mapped link still stands in its shop's sitemaps: listed, delisted or unknown.
+
+    A link is delisted only if all of the shop's sitemaps were read and list some links.
+    """
+    shop = F.when(F.contains("id", F.lit("_")), F.regexp_replace("id", "_[^_]*$", ""))
+    listed = links.select("domain", "url").distinct().withColumn("_listed", F.lit(True))
+    read_in_full = outcomes.groupBy("domain").agg(F.bool_and(F.col("outcome") == "ok").alias("_ok")).where("_ok")
+    complete = read_in_full.join(listed.select("domain"), "domain", "left_semi").select("domain", F.lit(True).alias("_complete"))
+    state = F.when(F.col("_listed"), F.lit("listed")).when(F.col("_complete"), F.lit("delisted")).otherwise(F.lit("unknown"))
+    return (
+        mapping.where(F.col("url").isNotNull()).select(*MAPPING_COLUMNS, shop.alias("domain"))
+        .join(listed, ["domain", "url"], "left")
+        .join(complete, "domain", "left")
+        .select(*MAPPING_COLUMNS, "domain", state.alias("state"))
+    )
+
+
 def ambiguous_matches(matches: DataFrame) -> DataFrame:
     """Ids matched to several distinct URLs (side 'id') and URLs matched to several ids (side 'url')."""
     pairs = matches.select("id", "url").distinct()

@@ -6,6 +6,9 @@ Fetching is kept apart from interpreting: every function here takes a documents
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -91,19 +94,38 @@ def domain_roots(domains: DataFrame, docs: DataFrame) -> DataFrame:
     return wanted.join(parse_documents(needed_documents(docs, wanted)), "request_url", "left")
 
 
-def crawl_children(domains: DataFrame, docs: DataFrame, markers: tuple[str, ...] = CHILD_MARKERS) -> DataFrame:
-    """Selected child sitemaps of each shop's readable root: ``domain, child_pos, child_url``.
+@dataclass
+class Crawl:
+    """The sitemaps read for some shops; each document is parsed once and everything is derived from that.
 
-    The result is small (a few rows per shop) and feeds two joins, so it is checkpointed once.
+    ``roots`` holds ``domain, request_url, status, kind, locs``, ``children`` the selected
+    ``domain, child_pos, child_url`` and ``child_docs`` their ``request_url, status, kind, locs``.
     """
-    roots = domain_roots(domains, docs)
-    return cut_lineage(select_children(explode_locations(roots, ["domain"], "child_pos", "child_url"), markers))
 
+    roots: DataFrame
+    children: DataFrame
+    child_docs: DataFrame
+
+    def links(self) -> DataFrame:
+        return crawl_links(self.children, self.child_docs.where(F.col("kind") == "urlset"))
+
+
+def read_crawl(
+    domains: DataFrame,
+    docs: DataFrame,
+    markers: tuple[str, ...] = CHILD_MARKERS,
+    store: Callable[[str, Callable[[], DataFrame]], DataFrame] | None = None,
+) -> Crawl:
+    """Read the root of each shop, then its selected children; only parsed locations are stored or shuffled.
 
-def child_documents(children: DataFrame, docs: DataFrame) -> DataFrame:
-    """Parsed ``<urlset>`` documents of the selected children only; other documents are never parsed."""
+    ``store(name, build)`` keeps a parsed result, by default as a checkpoint; a run passes its own steps.
+    """
+    store = store or (lambda name, build: cut_lineage(build()))
+    roots = store("sitemap_roots", lambda: domain_roots(domains, docs))
+    children = cut_lineage(select_children(explode_locations(roots, ["domain"], "child_pos", "child_url"), markers))
     needed = children.select(F.col("child_url").alias("request_url"))
-    return parse_documents(needed_documents(docs, needed), only="urlset")
+    child_docs = store("sitemap_children", lambda: parse_documents(needed_documents(docs, needed)))
+    return Crawl(roots, children, child_docs)
 
 
 def crawl_links(children: DataFrame, parsed_children: DataFrame) -> DataFrame:
@@ -118,8 +140,7 @@ def crawl_links(children: DataFrame, parsed_children: DataFrame) -> DataFrame:
 
 def sitemap_crawl(domains: DataFrame, docs: DataFrame, markers: tuple[str, ...] = CHILD_MARKERS) -> DataFrame:
     """Two-hop crawl, root then its product and collection children; no recursion, no dedup."""
-    children = crawl_children(domains, docs, markers)
-    return crawl_links(children, child_documents(children, docs))
+    return read_crawl(domains, docs, markers).links()
 
 
 def link_candidates(links: DataFrame) -> DataFrame:
@@ -136,14 +157,13 @@ def _outcome(status: F.Column, kind: F.Column) -> F.Column:
     )
 
 
-def fetch_outcomes(domains: DataFrame, docs: DataFrame, markers: tuple[str, ...] = CHILD_MARKERS) -> DataFrame:
+def fetch_outcomes(crawl: Crawl) -> DataFrame:
     """Outcome of every document the crawl needs: roots of all shops, then their selected children.
 
     ``missing`` (no document), ``http_error`` (status not 200), ``unparsable`` (not well-formed XML
     with a ``sitemapindex`` or ``urlset`` root) or ``ok``; ``n_locs`` counts the locations read.
     """
-    roots = domain_roots(domains, docs)
-    root_rows = roots.select(
+    root_rows = crawl.roots.select(
         "domain",
         "request_url",
         F.lit("root").alias("kind"),
@@ -151,10 +171,8 @@ def fetch_outcomes(domains: DataFrame, docs: DataFrame, markers: tuple[str, ...]
         "status",
         F.when(_outcome(F.col("status"), F.col("kind")) == "ok", F.size("locs")).otherwise(0).cast("long").alias("n_locs"),
     )
-    children = cut_lineage(select_children(explode_locations(roots, ["domain"], "child_pos", "child_url"), markers))
-    wanted = children.select("domain", F.col("child_url").alias("request_url")).distinct()
-    parsed = parse_documents(needed_documents(docs, wanted))
-    child_rows = wanted.join(parsed, "request_url", "left").select(
+    wanted = crawl.children.select("domain", F.col("child_url").alias("request_url")).distinct()
+    child_rows = wanted.join(crawl.child_docs, "request_url", "left").select(
         "domain",
         "request_url",
         F.lit("child").alias("kind"),
@@ -165,15 +183,15 @@ def fetch_outcomes(domains: DataFrame, docs: DataFrame, markers: tuple[str, ...]
     return root_rows.unionByName(child_rows)
 
 
-def link_inventory(domains: DataFrame, children: DataFrame, outcomes: DataFrame, links: DataFrame) -> DataFrame:
+def link_inventory(domains: DataFrame, crawl: Crawl) -> DataFrame:
     """Per shop: selected children, children read, links and distinct links; zeros when none."""
-    child_outcomes = outcomes.where(F.col("kind") == "child").select(
+    child_outcomes = fetch_outcomes(crawl).where(F.col("kind") == "child").select(
         "domain", F.col("request_url").alias("child_url"), "outcome"
     )
-    per_child = children.join(child_outcomes, ["domain", "child_url"], "left").groupBy("domain").agg(
+    per_child = crawl.children.join(child_outcomes, ["domain", "child_url"], "left").groupBy("domain").agg(
         F.count(F.lit(1)).alias("n_children"), F.count_if(F.col("outcome") == "ok").alias("n_children_read")
     )
-    n_links = links.groupBy("domain").agg(
+    n_links = crawl.links().groupBy("domain").agg(
         F.count(F.lit(1)).alias("n_links"), F.count_distinct("url").alias("n_distinct_links")
     )
     zero = F.lit(0).cast("long")

@@ -12,11 +12,11 @@ from linkmend.operators.catalog import eligible_urls, product_catalog
 from linkmend.operators.health import domain_vote, probe_urls, sample_per_domain
 from linkmend.operators.joins import cut_lineage
 from linkmend.operators.sitemap import (
-    child_documents,
-    crawl_links,
+    Crawl,
     explode_locations,
     link_candidates,
     parse_documents,
+    read_crawl,
     root_url,
     select_children,
 )
@@ -80,8 +80,11 @@ class SitemapDocuments:
     children: DataFrame
     child_docs: DataFrame
 
-    def unique_children(self) -> DataFrame:
-        return self.child_docs.select("request_url", "status", "body").dropDuplicates(["request_url"])
+    def parsed(self) -> Crawl:
+        """The crawl these documents make up; of a child fetched for several shops the fullest answer counts."""
+        fullest = F.max_by(F.struct("status", "kind", "locs"), F.struct(F.size("locs"), "status"))
+        child_docs = parse_documents(self.child_docs).groupBy("request_url").agg(fullest.alias("_d")).select("request_url", "_d.*")
+        return Crawl(parse_documents(self.roots, keep=("domain",)), self.children, cut_lineage(child_docs))
 
 
 def fetch_sitemaps(steps: RunSteps, shops: DataFrame, docs: DataFrame | None, fetchers: Fetchers) -> SitemapDocuments:
@@ -113,7 +116,7 @@ def discover(
 ) -> Discovery:
     """Flag shops whose sampled links mostly failed and list every product link of their sitemaps.
 
-    Every fetch result (probe verdicts, root and child documents) is persisted as a run step before
+    Every fetch result (probe verdicts, root and child sitemaps) is persisted as a run step before
     anything branches on it, so a restarted run reuses it instead of fetching again.
     """
     fetchers = fetchers or Fetchers()
@@ -130,10 +133,11 @@ def discover(
     vote = domain_vote(verdicts)
     flagged = vote.where("needs_fix").select("domain")
 
-    docs_read = fetch_sitemaps(steps, flagged, docs, fetchers)
-    links = steps.step(
-        "links", lambda: crawl_links(docs_read.children, child_documents(docs_read.children, docs_read.unique_children()))
-    )
+    if fetchers.documents is not None or docs is None:
+        crawl = fetch_sitemaps(steps, flagged, docs, fetchers).parsed()
+    else:
+        crawl = read_crawl(flagged, docs, store=steps.step)
+    links = steps.step("links", crawl.links)
 
     candidates = steps.step(
         "candidates_csv",
@@ -149,7 +153,7 @@ def discover(
         verdicts=verdicts,
         vote=vote,
         flagged=flagged,
-        children=docs_read.children,
+        children=crawl.children,
         links=links,
         candidates=candidates,
         sample_empty=verdicts.isEmpty(),

@@ -59,14 +59,13 @@ class Job:
     def refreshed(self, found: Discovery | None = None) -> DataFrame:
         """The refreshed mapping as a stored result of this job, without publishing it."""
         d = found or self.discovery()
-        matches = matching.handle_match(d.catalog, d.candidates)
         return self.steps.step(
-            "refreshed", lambda: matching.best_link(matching.stage_upsert(matches, self.inputs.mapping, RUN_DATE)))
+            "refreshed", lambda: matching.refresh_mapping(d.catalog, d.candidates, self.inputs.mapping, RUN_DATE))
 
-    def published(self) -> DataFrame:
+    def publish(self, found: Discovery, previous: DataFrame, as_of: str = RUN_DATE) -> DataFrame:
         """The refreshed mapping, published as the new snapshot of the mapping table."""
-        d = self.discovery()
-        return refresh_and_publish(self.steps, self.mapping_store(), d.catalog, d.candidates, self.inputs.mapping, RUN_DATE)
+        new_links = matching.handle_match(found.catalog, matching.best_candidates(found.candidates))
+        return refresh_and_publish(self.steps, self.mapping_store(), new_links, previous, as_of)
 
 
 # Catalog and crawl history
@@ -183,12 +182,10 @@ def fetch_sitemap_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def sitemap_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
     job = Job(spark, data_dir, "sitemap_crawl")
     i = job.inputs
-    domains = _catalog_domains(i)
+    crawl = sitemap.read_crawl(_catalog_domains(i), i.docs)
     # Every needed document that could not be read is reported in its own table.
-    job.steps.step(
-        "failed_documents", lambda: sitemap.fetch_outcomes(domains, i.docs).where(F.col("outcome") != "ok")
-    )
-    return sitemap.sitemap_crawl(domains, i.docs)
+    job.steps.step("failed_documents", lambda: sitemap.fetch_outcomes(crawl).where(F.col("outcome") != "ok"))
+    return crawl.links()
 
 
 def link_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,16 +195,13 @@ def link_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sitemap_fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
-    return sitemap.fetch_outcomes(_catalog_domains(i), i.docs)
+    return sitemap.fetch_outcomes(sitemap.read_crawl(_catalog_domains(i), i.docs))
 
 
 def sitemap_link_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
-    domains = _catalog_domains(i)
-    children = sitemap.crawl_children(domains, i.docs)
-    outcomes = sitemap.fetch_outcomes(domains, i.docs)
-    links = sitemap.crawl_links(children, sitemap.child_documents(children, i.docs))
-    return sitemap.link_inventory(domains, children, outcomes, links)
+    domains = cut_lineage(_catalog_domains(i))
+    return sitemap.link_inventory(domains, sitemap.read_crawl(domains, i.docs))
 
 
 def duplicate_sitemap_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,23 +254,33 @@ def best_link(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship: the refreshed mapping, published as a new snapshot and read back from the table."""
-    return Job(spark, data_dir, "refresh_mapping").published()
+    job = Job(spark, data_dir, "refresh_mapping")
+    return job.publish(job.discovery(), job.inputs.mapping)
 
 
-def append_new_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
-    job = Job(spark, data_dir, "append_new_mappings")
-    d = job.discovery()
-    rows = job.steps.step(
-        "new_rows", lambda: matching.append_new_mappings(d.catalog, d.candidates, job.inputs.mapping, RUN_DATE)
-    )
-    # The mapping table of this workspace starts as the given mapping; the new rows are appended
-    # to the run window's partition of a copy, never to the input table itself.
-    table = f"{job.steps.root}/mapping_table"
-    if not job.steps.done("appended"):
-        job.inputs.mapping.write.mode("append").partitionBy("startdate", "enddate").parquet(table)
-        rows.write.mode("append").partitionBy("startdate", "enddate").parquet(table)
-        job.steps.step("appended", lambda: rows.limit(0))
-    register_partitioned_folder(spark, "appended_mapping", table)
+def append_new_mappings(spark: SparkSession, data_dir: str, as_of: str = RUN_DATE, table: str | None = None) -> DataFrame:
+    """Append links of products and URLs that the mapping table lacks, and return the appended rows.
+
+    ``table`` names a mapping table of this job, which starts as the given mapping; later run dates see the
+    rows that earlier ones appended. By default each state of the input files has its own. A run started
+    again returns the same rows and appends only what is not there yet.
+    """
+    table = table or input_fingerprint(spark, data_dir)
+    job = Job(spark, data_dir, "append_new_mappings", f"{table}-{as_of}")
+    tables = job.workspace.run(table)
+    tables.step("mapping_table", lambda: job.inputs.mapping.select(*URL_MAPPING.fieldNames()),
+                writer=lambda df, path: df.write.partitionBy("startdate", "enddate").parquet(path))
+    path = tables.location("mapping_table")
+    held = job.mapping_store().read(path)
+
+    def new_rows() -> DataFrame:
+        d = job.discovery()
+        return matching.append_new_mappings(d.catalog, d.candidates, held, as_of)
+
+    rows = job.steps.step("new_rows", new_rows)
+    absent = rows.join(held.select("id", "url"), ["id", "url"], "left_anti")
+    absent.select(*URL_MAPPING.fieldNames()).write.mode("append").partitionBy("startdate", "enddate").parquet(path)
+    register_partitioned_folder(spark, "appended_mapping", path)
     return rows
 
 
@@ -368,7 +372,7 @@ def fuzzy_matches_csv_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_mapping_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     job = Job(spark, data_dir, "publish_mapping_snapshot")
-    job.published()
+    job.publish(job.discovery(), job.inputs.mapping)
     return spark.table(job.mapping_store().name)
 
 
@@ -414,6 +418,13 @@ def ingest_product_details(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingest(Job(spark, data_dir, "ingest_product_details", input_fingerprint(spark, data_dir)))[0]
 
 
+def crawl_rows_with_mapped_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid crawl row with the link that the mapping held for its product on that day."""
+    i = Inputs(spark, data_dir)
+    rows = quality.split_details(i.details)[0].select("id", "producthandle", "created_date", "ingested_at")
+    return matching.links_known_at(rows, i.mapping)
+
+
 def dedup_product_details(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.dedup_details(Inputs(spark, data_dir).details)
 
@@ -470,11 +481,10 @@ def link_repair_run(spark: SparkSession, data_dir: str, run_id: str | None = Non
     """
     job = Job(spark, data_dir, job_name, run_id)
     d = job.discovery(seed, fetchers)
-    store = job.mapping_store()
     if d.sample_empty:
         return spark.createDataFrame([], URL_MAPPING)
-    previous = store.previous_or(job.inputs.mapping) if continue_published else job.inputs.mapping
-    return refresh_and_publish(job.steps, store, d.catalog, d.candidates, previous, as_of)
+    given = job.inputs.mapping
+    return job.publish(d, job.mapping_store().previous_or(given) if continue_published else given, as_of)
 
 
 def next_weekly_repair_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -505,8 +515,23 @@ def weekly_mapping_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
         job.inputs.mapping, list(BACKFILL_DATES),
     )
 
+
+def mapped_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each link of the refreshed mapping still stands in its shop's current sitemaps."""
+    job = Job(spark, data_dir, "mapped_link_audit")
+    d = job.discovery()
+    crawl = sitemap.read_crawl(cat.distinct_domains(d.catalog), job.inputs.docs)
+    return matching.audit_links(job.refreshed(d), crawl.links(), sitemap.fetch_outcomes(crawl))
+
+
 # Live network stages
 
+def live_link_repair_run(spark: SparkSession, data_dir: str, fetchers: Fetchers | None = None) -> DataFrame:
+    """The weekly run against the shops themselves: URLs are probed and sitemaps downloaded within the run."""
+    live = fetchers or Fetchers(http.url_fetcher(with_body=False), http.url_fetcher())
+    return link_repair_run(spark, data_dir, job_name="live_link_repair_run", fetchers=live)
+
+
 def live_url_probe(spark: SparkSession, data_dir: str, fetcher: http.Fetcher | None = None) -> DataFrame:
     """Probe each sampled URL over the network (HTTPS with www, then HTTP) and persist the answers.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkmend.functions.columns import created_date, product_key
-from linkmend.operators.matching import best_link, handle_match, stage_upsert
+from linkmend.operators.matching import best_candidates, handle_match, merge_links
 from linkmend.sources.mapping_store import MappingStore
 from linkmend.sources.storage import RunSteps
 
@@ -14,27 +14,24 @@ from linkmend.sources.storage import RunSteps
 def refresh_and_publish(
     steps: RunSteps,
     store: MappingStore,
-    catalog: DataFrame,
-    candidates: DataFrame,
+    new_links: DataFrame,
     previous: DataFrame | None,
     as_of: str,
 ) -> DataFrame:
-    """Stage, collapse to the best link per id, and publish the result as a new snapshot.
+    """Merge new links ``(id, url)`` with the previous mapping and publish the result as a new snapshot.
 
-    A missing previous mapping counts as empty. The staged rows are stored as a run step, the
-    snapshot goes to a new folder of the store, and the table is repointed only once it is
-    complete, so readers never see a partial snapshot. A finished run started again returns its own
-    snapshot and leaves the table at the newest one.
+    A missing previous mapping counts as empty. The snapshot goes to a new folder of the store, and the
+    table is repointed only once it is complete, so readers never see a partial snapshot. A finished run
+    started again returns its own snapshot and leaves the table at the newest one.
     """
     previous = previous if previous is not None else store.previous_or(None)
-    staged = steps.step("staged", lambda: stage_upsert(handle_match(catalog, candidates), previous, as_of))
 
     def write_snapshot(df: DataFrame, path: str) -> None:
         df.select("id", "url", "startdate", "enddate").write.partitionBy("startdate", "enddate").parquet(path)
 
     steps.step(
         "mapping_snapshot",
-        lambda: best_link(staged),
+        lambda: merge_links(new_links, previous, as_of),
         writer=write_snapshot,
         reader=lambda s, p: s.read.parquet(p),
         store=store.snapshots,
@@ -44,24 +41,19 @@ def refresh_and_publish(
     return store.read(steps.location("mapping_snapshot"))
 
 
-def first_seen_pairs(details: DataFrame) -> DataFrame:
-    """Each ``(id, producthandle)`` with the first valid creation date it was crawled on.
+def dated_links(products: DataFrame, details: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Every new link of a product with the first day on which the crawl saw the handle behind it.
 
-    One pass over the crawl serves every replayed week: the catalog as of any date is the pairs
-    first seen before it, joined to the stored products.
+    One match serves every replayed week: the links of a run are those first seen before its date.
     """
-    return (
+    seen = (
         details.select(product_key().alias("id"), "producthandle", created_date("createdat").alias("_d"))
         .where(F.col("_d").isNotNull())
         .groupBy("id", "producthandle")
         .agg(F.min("_d").alias("first_seen"))
     )
-
-
-def catalog_as_of(products: DataFrame, pairs: DataFrame, as_of: str) -> DataFrame:
-    """Catalog from ``first_seen_pairs``: pairs first seen before ``as_of``, joined on ``id``."""
-    seen = pairs.where(F.col("first_seen") < F.to_date(F.lit(as_of))).select("id", "producthandle")
-    return products.select("id", "domain").join(seen, "id").select("id", "producthandle", "domain").distinct()
+    catalog = products.select("id", "domain").distinct().join(seen, "id")
+    return handle_match(catalog, best_candidates(candidates), keep=("first_seen",))
 
 
 def weekly_snapshots(
@@ -79,11 +71,10 @@ def weekly_snapshots(
     """
     previous = first_previous
     published = []
-    pairs = workspace_steps[0].step("first_seen_pairs", lambda: first_seen_pairs(details))
+    links = workspace_steps[0].step("dated_links", lambda: dated_links(products, details, candidates))
     for steps, as_of in zip(workspace_steps, run_dates, strict=True):
-        catalog = steps.step("catalog", lambda d=as_of: catalog_as_of(products, pairs, d))
-        refresh_and_publish(steps, store, catalog, candidates, previous, as_of)
-        previous = store.read_current()
+        known = links.where(F.col("first_seen") < F.to_date(F.lit(as_of)))
+        previous = refresh_and_publish(steps, store, known, previous, as_of)
         published.append((as_of, previous))
     return published
 

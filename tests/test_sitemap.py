@@ -72,7 +72,7 @@ def test_failed_child_loses_only_its_own_links(spark):
     domains = spark.createDataFrame([("s.example",), ("nosite.example",)], "domain string")
     links = sitemap.sitemap_crawl(domains, d).orderBy("child_pos", "loc_pos").collect()
     assert [(r.child_pos, r.loc_pos) for r in links] == [(1, 1), (1, 2), (1, 3), (5, 1)]
-    outcomes = {(r.request_url, r.kind): (r.outcome, r.n_locs) for r in sitemap.fetch_outcomes(domains, d).collect()}
+    outcomes = {(r.request_url, r.kind): (r.outcome, r.n_locs) for r in sitemap.fetch_outcomes(sitemap.read_crawl(domains, d)).collect()}
     assert outcomes[("https://s.example/sitemap_collections_1.xml", "child")] == ("http_error", 0)
     assert outcomes[("https://s.example/sitemap_products_2.xml", "child")] == ("ok", 1)
     assert outcomes[("https://s.example/sitemap.xml", "root")] == ("ok", 5)
