@@ -1,78 +1,4 @@
 -- affected_products: expected result over the input tables registered as views.
-WITH catalog AS (
-    SELECT DISTINCT p.id, h.producthandle, p.domain
-    FROM shop_products p
-    JOIN (SELECT DISTINCT domain || '_' || productid AS id, producthandle FROM product_details) h
-      ON p.id = h.id
-),
-domains AS (SELECT DISTINCT domain FROM catalog WHERE domain IS NOT NULL),
-eligible AS (
-    SELECT url, domain FROM shop_products
-    WHERE url IS NOT NULL AND domain IN (SELECT domain FROM domains)
-),
-sample AS (
-    SELECT url, domain FROM (
-        SELECT url, domain,
-               row_number() OVER (PARTITION BY domain ORDER BY md5('42:' || url), url) AS rn
-        FROM eligible)
-    WHERE rn <= 10
-),
-answers AS (SELECT request_url, max(status) AS status FROM probe_responses GROUP BY request_url),
-probes AS (
-    SELECT url, domain, https_status, http_status,
-           (https_status IS NULL OR https_status BETWEEN 400 AND 599)
-           AND (http_status IS NULL OR http_status = 404) AS is_broken
-    FROM (
-        SELECT s.url, s.domain, hs.status AS https_status,
-               CASE WHEN hs.status IS NULL OR hs.status BETWEEN 400 AND 599 THEN hp.status END AS http_status
-        FROM sample s
-        LEFT JOIN answers hs ON hs.request_url = 'https://www.' || s.url
-        LEFT JOIN answers hp ON hp.request_url = 'http://www.' || s.url)
-),
-vote AS (
-    SELECT domain, count(*) AS n_sampled, count(*) FILTER (WHERE is_broken) AS n_broken,
-           count(*) FILTER (WHERE is_broken) >= ceil(count(*) / 2.0) AS needs_fix
-    FROM probes GROUP BY domain
-),
-flagged AS (SELECT domain FROM vote WHERE needs_fix),
-docs AS (
-    SELECT request_url, status, body,
-           CASE WHEN regexp_matches(body, '^\s*(<\?xml[^>]*\?>\s*)?<sitemapindex[\s>/]')
-                 AND regexp_matches(body, '(</sitemapindex>|<sitemapindex[^>]*/>)\s*$') THEN 'sitemapindex'
-                WHEN regexp_matches(body, '^\s*(<\?xml[^>]*\?>\s*)?<urlset[\s>/]')
-                 AND regexp_matches(body, '(</urlset>|<urlset[^>]*/>)\s*$') THEN 'urlset' END AS kind
-    FROM sitemap_docs
-),
-raw_locs AS (
-    SELECT request_url, status, kind,
-           CASE kind WHEN 'sitemapindex' THEN regexp_extract_all(body, '(?s)<sitemap>\s*<loc>(.*?)</loc>', 1)
-                     WHEN 'urlset' THEN regexp_extract_all(body, '(?s)<url>\s*<loc>(.*?)</loc>', 1)
-                     ELSE []::VARCHAR[] END AS raw
-    FROM docs
-),
-exploded AS (
-    SELECT request_url, status, kind, unnest(range(1, len(raw) + 1)) AS pos, trim(unnest(raw), ' ' || chr(9) || chr(10) || chr(13)) AS r
-    FROM raw_locs
-),
-locs AS (
-    SELECT request_url, status, kind, pos::INTEGER AS pos,
-           CASE WHEN starts_with(r, '<![CDATA[') THEN trim(regexp_extract(r, '(?s)^<!\[CDATA\[(.*)\]\]>$', 1), ' ' || chr(9) || chr(10) || chr(13))
-                ELSE trim(replace(replace(replace(replace(replace(r, '&lt;', '<'), '&gt;', '>'), '&quot;', '"'),
-                                  '&apos;', ''''), '&amp;', '&'), ' ' || chr(9) || chr(10) || chr(13)) END AS loc
-    FROM exploded
-),
-roots AS (
-    SELECT d.domain, l.pos AS child_pos, l.loc AS child_url
-    FROM flagged d JOIN locs l ON l.request_url = 'https://' || d.domain || '/sitemap.xml' AND l.status = 200
-),
-children AS (
-    SELECT * FROM roots WHERE contains(child_url, 'sitemap_products') OR contains(child_url, 'sitemap_collections')
-),
-crawl AS (
-    SELECT c.domain, c.child_pos, l.pos AS loc_pos, l.loc AS url
-    FROM children c JOIN locs l ON l.request_url = c.child_url AND l.status = 200 AND l.kind = 'urlset'
-),
-candidates AS (SELECT domain, url, regexp_extract(url, '[^/]*$') AS producthandle FROM crawl)
 SELECT a.id, a.producthandles, a.domain FROM (
     SELECT domain || '_' || productid AS id, domain,
            coalesce(array_to_string(list_sort(list(producthandle) FILTER (WHERE producthandle IS NOT NULL)), ', '), '') AS producthandles

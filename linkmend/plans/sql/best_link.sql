@@ -1,10 +1,2 @@
 -- best_link: expected result over the input tables registered as views.
-WITH best_previous AS (
-    SELECT id, url, startdate, enddate FROM (
-        SELECT *, row_number() OVER (PARTITION BY id ORDER BY startdate DESC,
-               CASE WHEN contains(url, 'en-us') THEN 1 WHEN contains(url, 'us-en') THEN 2
-                WHEN contains(url, 'us/en') THEN 3 WHEN contains(url, 'en/us') THEN 4 ELSE 5 END, url ASC NULLS LAST, enddate DESC) AS rn
-        FROM url_mapping)
-    WHERE rn = 1
-)
 SELECT * FROM best_previous

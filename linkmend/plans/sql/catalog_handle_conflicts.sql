@@ -1,10 +1,4 @@
 -- catalog_handle_conflicts: expected result over the input tables registered as views.
-WITH catalog AS (
-    SELECT DISTINCT p.id, h.producthandle, p.domain
-    FROM shop_products p
-    JOIN (SELECT DISTINCT domain || '_' || productid AS id, producthandle FROM product_details) h
-      ON p.id = h.id
-)
 SELECT domain, producthandle, count(DISTINCT id) AS n_ids, array_to_string(list_sort(list(DISTINCT id)), ', ') AS ids
 FROM catalog WHERE domain IS NOT NULL AND producthandle IS NOT NULL
 GROUP BY domain, producthandle HAVING count(DISTINCT id) >= 2

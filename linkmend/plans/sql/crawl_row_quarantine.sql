@@ -1,8 +1,4 @@
 -- crawl_row_quarantine: expected result over the input tables registered as views.
-WITH dated AS (
-    SELECT *, CASE WHEN regexp_matches(createdat, '^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]|$)') THEN try_strptime(substr(createdat, 1, 10), '%Y-%m-%d')::DATE END AS created_date
-    FROM product_details
-)
 SELECT domain, productid, producthandle, createdat, ingested_at,
        CASE WHEN domain IS NULL THEN 'null_domain' WHEN productid IS NULL THEN 'null_productid' ELSE 'bad_createdat' END AS reason
 FROM dated WHERE domain IS NULL OR productid IS NULL OR created_date IS NULL

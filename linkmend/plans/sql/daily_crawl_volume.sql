@@ -1,7 +1,3 @@
 -- daily_crawl_volume: expected result over the input tables registered as views.
-WITH dated AS (
-    SELECT *, CASE WHEN regexp_matches(createdat, '^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]|$)') THEN try_strptime(substr(createdat, 1, 10), '%Y-%m-%d')::DATE END AS created_date
-    FROM product_details
-)
 SELECT domain, created_date, count(*) AS n_rows, count(DISTINCT productid) AS n_products
 FROM dated WHERE created_date IS NOT NULL GROUP BY domain, created_date

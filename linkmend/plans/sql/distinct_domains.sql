@@ -1,9 +1,2 @@
 -- distinct_domains: expected result over the input tables registered as views.
-WITH catalog AS (
-    SELECT DISTINCT p.id, h.producthandle, p.domain
-    FROM shop_products p
-    JOIN (SELECT DISTINCT domain || '_' || productid AS id, producthandle FROM product_details) h
-      ON p.id = h.id
-),
-domains AS (SELECT DISTINCT domain FROM catalog WHERE domain IS NOT NULL)
 SELECT domain FROM domains

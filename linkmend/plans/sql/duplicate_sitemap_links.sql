@@ -1,48 +1,4 @@
 -- duplicate_sitemap_links: expected result over the input tables registered as views.
-WITH catalog AS (
-    SELECT DISTINCT p.id, h.producthandle, p.domain
-    FROM shop_products p
-    JOIN (SELECT DISTINCT domain || '_' || productid AS id, producthandle FROM product_details) h
-      ON p.id = h.id
-),
-domains AS (SELECT DISTINCT domain FROM catalog WHERE domain IS NOT NULL),
-docs AS (
-    SELECT request_url, status, body,
-           CASE WHEN regexp_matches(body, '^\s*(<\?xml[^>]*\?>\s*)?<sitemapindex[\s>/]')
-                 AND regexp_matches(body, '(</sitemapindex>|<sitemapindex[^>]*/>)\s*$') THEN 'sitemapindex'
-                WHEN regexp_matches(body, '^\s*(<\?xml[^>]*\?>\s*)?<urlset[\s>/]')
-                 AND regexp_matches(body, '(</urlset>|<urlset[^>]*/>)\s*$') THEN 'urlset' END AS kind
-    FROM sitemap_docs
-),
-raw_locs AS (
-    SELECT request_url, status, kind,
-           CASE kind WHEN 'sitemapindex' THEN regexp_extract_all(body, '(?s)<sitemap>\s*<loc>(.*?)</loc>', 1)
-                     WHEN 'urlset' THEN regexp_extract_all(body, '(?s)<url>\s*<loc>(.*?)</loc>', 1)
-                     ELSE []::VARCHAR[] END AS raw
-    FROM docs
-),
-exploded AS (
-    SELECT request_url, status, kind, unnest(range(1, len(raw) + 1)) AS pos, trim(unnest(raw), ' ' || chr(9) || chr(10) || chr(13)) AS r
-    FROM raw_locs
-),
-locs AS (
-    SELECT request_url, status, kind, pos::INTEGER AS pos,
-           CASE WHEN starts_with(r, '<![CDATA[') THEN trim(regexp_extract(r, '(?s)^<!\[CDATA\[(.*)\]\]>$', 1), ' ' || chr(9) || chr(10) || chr(13))
-                ELSE trim(replace(replace(replace(replace(replace(r, '&lt;', '<'), '&gt;', '>'), '&quot;', '"'),
-                                  '&apos;', ''''), '&amp;', '&'), ' ' || chr(9) || chr(10) || chr(13)) END AS loc
-    FROM exploded
-),
-roots AS (
-    SELECT d.domain, l.pos AS child_pos, l.loc AS child_url
-    FROM domains d JOIN locs l ON l.request_url = 'https://' || d.domain || '/sitemap.xml' AND l.status = 200
-),
-children AS (
-    SELECT * FROM roots WHERE contains(child_url, 'sitemap_products') OR contains(child_url, 'sitemap_collections')
-),
-crawl AS (
-    SELECT c.domain, c.child_pos, l.pos AS loc_pos, l.loc AS url
-    FROM children c JOIN locs l ON l.request_url = c.child_url AND l.status = 200 AND l.kind = 'urlset'
-)
 SELECT domain, url, count(*) AS n_listed, min(struct_pack(child_pos := child_pos, loc_pos := loc_pos)).child_pos AS first_child_pos,
        min(struct_pack(child_pos := child_pos, loc_pos := loc_pos)).loc_pos AS first_loc_pos
-FROM crawl GROUP BY domain, url HAVING count(*) >= 2
+FROM all_crawl GROUP BY domain, url HAVING count(*) >= 2

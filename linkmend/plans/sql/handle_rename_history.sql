@@ -1,8 +1,4 @@
 -- handle_rename_history: expected result over the input tables registered as views.
-WITH dated AS (
-    SELECT *, CASE WHEN regexp_matches(createdat, '^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]|$)') THEN try_strptime(substr(createdat, 1, 10), '%Y-%m-%d')::DATE END AS created_date
-    FROM product_details
-)
 SELECT id, producthandle, first_seen, last_seen, n_rows FROM (
     SELECT domain || '_' || productid AS id, producthandle, min(created_date) AS first_seen,
            max(created_date) AS last_seen, count(*) AS n_rows,

@@ -1,7 +1,3 @@
 -- ingest_product_details: expected result over the input tables registered as views.
-WITH dated AS (
-    SELECT *, CASE WHEN regexp_matches(createdat, '^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]|$)') THEN try_strptime(substr(createdat, 1, 10), '%Y-%m-%d')::DATE END AS created_date
-    FROM product_details
-)
 SELECT domain || '_' || productid AS id, domain, productid, producthandle, created_date, ingested_at
 FROM dated WHERE domain IS NOT NULL AND productid IS NOT NULL AND created_date IS NOT NULL

@@ -1,10 +1,4 @@
 -- match_tokens: expected result over the input tables registered as views.
-WITH catalog AS (
-    SELECT DISTINCT p.id, h.producthandle, p.domain
-    FROM shop_products p
-    JOIN (SELECT DISTINCT domain || '_' || productid AS id, producthandle FROM product_details) h
-      ON p.id = h.id
-)
 SELECT c.id, c.domain, c.producthandle AS token_handle, regexp_extract(c.id, '[^_]*$') AS token_id,
        regexp_extract(p.url, '[^/]*$') AS token_old
 FROM catalog c JOIN shop_products p ON p.id = c.id

@@ -1,6 +1,2 @@
 -- recent_details: expected result over the input tables registered as views.
-WITH dated AS (
-    SELECT *, CASE WHEN regexp_matches(createdat, '^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]|$)') THEN try_strptime(substr(createdat, 1, 10), '%Y-%m-%d')::DATE END AS created_date
-    FROM product_details
-)
 SELECT domain, productid, producthandle, createdat, created_date FROM dated WHERE created_date >= DATE '2026-11-24'

@@ -1,22 +1,4 @@
 -- request_urls: expected result over the input tables registered as views.
-WITH catalog AS (
-    SELECT DISTINCT p.id, h.producthandle, p.domain
-    FROM shop_products p
-    JOIN (SELECT DISTINCT domain || '_' || productid AS id, producthandle FROM product_details) h
-      ON p.id = h.id
-),
-domains AS (SELECT DISTINCT domain FROM catalog WHERE domain IS NOT NULL),
-eligible AS (
-    SELECT url, domain FROM shop_products
-    WHERE url IS NOT NULL AND domain IN (SELECT domain FROM domains)
-),
-sample AS (
-    SELECT url, domain FROM (
-        SELECT url, domain,
-               row_number() OVER (PARTITION BY domain ORDER BY md5('42:' || url), url) AS rn
-        FROM eligible)
-    WHERE rn <= 10
-)
 SELECT domain, url, 'https' AS kind, 'https://www.' || url AS request_url FROM sample
 UNION ALL SELECT domain, url, 'http', 'http://www.' || url FROM sample
 UNION ALL SELECT domain, NULL, 'sitemap', 'https://' || domain || '/sitemap.xml' FROM domains

@@ -1,30 +1,4 @@
 -- sitemap_child_filter: expected result over the input tables registered as views.
-WITH docs AS (
-    SELECT request_url, status, body,
-           CASE WHEN regexp_matches(body, '^\s*(<\?xml[^>]*\?>\s*)?<sitemapindex[\s>/]')
-                 AND regexp_matches(body, '(</sitemapindex>|<sitemapindex[^>]*/>)\s*$') THEN 'sitemapindex'
-                WHEN regexp_matches(body, '^\s*(<\?xml[^>]*\?>\s*)?<urlset[\s>/]')
-                 AND regexp_matches(body, '(</urlset>|<urlset[^>]*/>)\s*$') THEN 'urlset' END AS kind
-    FROM sitemap_docs
-),
-raw_locs AS (
-    SELECT request_url, status, kind,
-           CASE kind WHEN 'sitemapindex' THEN regexp_extract_all(body, '(?s)<sitemap>\s*<loc>(.*?)</loc>', 1)
-                     WHEN 'urlset' THEN regexp_extract_all(body, '(?s)<url>\s*<loc>(.*?)</loc>', 1)
-                     ELSE []::VARCHAR[] END AS raw
-    FROM docs
-),
-exploded AS (
-    SELECT request_url, status, kind, unnest(range(1, len(raw) + 1)) AS pos, trim(unnest(raw), ' ' || chr(9) || chr(10) || chr(13)) AS r
-    FROM raw_locs
-),
-locs AS (
-    SELECT request_url, status, kind, pos::INTEGER AS pos,
-           CASE WHEN starts_with(r, '<![CDATA[') THEN trim(regexp_extract(r, '(?s)^<!\[CDATA\[(.*)\]\]>$', 1), ' ' || chr(9) || chr(10) || chr(13))
-                ELSE trim(replace(replace(replace(replace(replace(r, '&lt;', '<'), '&gt;', '>'), '&quot;', '"'),
-                                  '&apos;', ''''), '&amp;', '&'), ' ' || chr(9) || chr(10) || chr(13)) END AS loc
-    FROM exploded
-)
 SELECT regexp_extract(request_url, '^https://([^/]+)/', 1) AS domain, pos AS child_pos, loc AS child_url
 FROM locs WHERE status = 200 AND ends_with(request_url, '/sitemap.xml')
   AND (contains(loc, 'sitemap_products') OR contains(loc, 'sitemap_collections'))
