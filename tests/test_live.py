@@ -40,3 +40,25 @@ def test_live_jobs_run_over_the_tables_with_a_fake_fetcher(spark, sf_dir):
     docs = jobs.live_sitemap_fetch(spark, sf_dir, fetcher=fake_fetcher)
     flagged = jobs.domain_vote(spark, sf_dir).where("needs_fix").count()
     assert docs.where("kind = 'root'").count() == flagged
+
+
+def test_a_live_run_publishes_links_found_by_its_own_fetches(spark, sf_dir):
+    from linkmend.plans import jobs
+    from linkmend.plans.discovery import Fetchers
+    from linkmend.sources.tables import Inputs
+
+    product = jobs.product_catalog(spark, sf_dir).where("producthandle > ''").orderBy("id").first()
+    shop, link = product.domain, f"https://{product.domain}/en-us/products/{product.producthandle}"
+
+    def documents(url):
+        # Made-up sitemaps: one shop has a child that lists one link, the others have none.
+        if url == f"https://{shop}/sitemap.xml":
+            return 200, f"<sitemapindex><sitemap><loc>https://{shop}/sitemap_products_1.xml</loc></sitemap></sitemapindex>", None
+        if url == f"https://{shop}/sitemap_products_1.xml":
+            return 200, f"<urlset><url><loc>{link}</loc></url></urlset>", None
+        return 404, None, None
+
+    got = jobs.live_link_repair_run(spark, sf_dir, Fetchers(lambda url: (404, None, None), documents))
+    new = {(r.id, r.url) for r in got.where("enddate = '2026-12-01' AND startdate = '2026-11-24'").collect()}
+    assert (product.id, link) in new
+    assert {r.id for r in Inputs(spark, sf_dir).mapping.collect()} <= {r.id for r in got.collect()}
