@@ -2,7 +2,8 @@
 
 Content is given as lists of 64-bit codes for each document. Codes are dealt into tasks by value, and every
 task reads its documents by rising id. So the first document with a code is the smallest, and a task
-needs to remember each distinct code once, however many documents share it.
+needs to remember each distinct code once, however many documents share it. Codes that several documents
+of one piece of input share are settled there, and only the first of them is looked up among all others.
 """
 
 from __future__ import annotations
@@ -11,9 +12,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkmend.llm.textcode import mix
+
 CODES_PER_TASK = 4_000_000
 CODES_PER_BLOCK = 2_000_000
 # Small corpora are spread over this many tasks as well.
@@ -48,6 +52,36 @@ def code_lists(rows: np.ndarray, deal: np.ndarray, *columns: np.ndarray) -> tupl
     return rows[first], deal[first], lists
 
 
+def in_smaller(codes: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Which codes also belong to a smaller owner among the given ones."""
+    order = np.lexsort((owners, codes))
+    new = np.ones(len(codes), bool)
+    new[1:] = codes[order[1:]] != codes[order[:-1]]
+    least = owners[order[new]][np.cumsum(new) - 1]
+    found = np.zeros(len(codes), bool)
+    found[order] = least < owners[order]
+    return found
+
+
+def lookups(ids: pa.Array, rows: np.ndarray, deal: np.ndarray, tasks: int, **columns: np.ndarray) -> pa.RecordBatch:
+    """``(doc_id, deal, known, *columns)``: a chunk's codes by document and by the task that ``deal`` gives them.
+
+    The last column holds the codes to look up. Those that a smaller id of the same chunk has are
+    ``known`` and dealt by document, so a passage of very many documents doesn't gather in one task.
+    """
+    owners = np.asarray(ids)[rows]
+    known = in_smaller(list(columns.values())[-1], owners)
+    task = np.where(known, mix(owners.view(np.uint64)), deal) % np.uint64(tasks)
+    rows, group, lists = code_lists(rows, task.astype(np.int64) * 2 + known, *columns.values())
+    return pa.record_batch([ids.take(pa.array(rows)), pa.array((group // 2).astype(np.int32)), pa.array(group % 2 == 1), *lists],
+                           names=["doc_id", "deal", "known", *columns])
+
+
+def split_known(block: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    """The rows with settled codes and those with codes to look up."""
+    return block.filter(block.column("known")), block.filter(pc.invert(block.column("known")))
+
+
 def flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All codes of a column of lists, and the row of each."""
     sizes = np.asarray(column.value_lengths().fill_null(0))
@@ -77,6 +111,8 @@ def dealt(coded: DataFrame, tasks: int) -> DataFrame:
 def _seen_before(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     known, owner = np.zeros(0, np.uint64), np.zeros(0, np.int64)
     for block in ordered_blocks(batches, "codes"):
+        settled, block = split_known(block)
+        yield settled.select(["doc_id", "codes"])
         codes, row = flat(block.column("codes"))
         ids = np.asarray(block.column("doc_id"))
         own = ids[row]
@@ -99,10 +135,9 @@ def _seen_before(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def seen_before(coded: DataFrame, tasks: int) -> DataFrame:
     """``(doc_id, codes)``: each document's codes that also occur in a document with a smaller id.
 
-    ``coded`` has ``(doc_id long, deal int, codes array<long>)`` with ``deal`` below ``tasks`` and the same for
-    equal codes. A document can have several rows, before and after.
+    ``coded`` has the rows of ``lookups``. A document can have several rows, before and after.
     """
-    return dealt(coded, tasks).select("doc_id", "codes").mapInArrow(_seen_before, "doc_id long, codes array<long>")
+    return dealt(coded, tasks).select("doc_id", "known", "codes").mapInArrow(_seen_before, "doc_id long, codes array<long>")
 
 
 def covered(n: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -116,5 +151,3 @@ def by_document(docs: DataFrame, found: DataFrame, columns: list[str]) -> DataFr
     lists = found.groupBy(F.col("doc_id").alias("found_id")).agg(*(F.flatten(F.collect_list(c)).alias(c) for c in columns))
     joined = docs.select("doc_id", "text").join(lists, F.col("doc_id") == F.col("found_id"), "left")
     return joined.select("doc_id", "text", *(F.coalesce(c, F.array().cast("array<long>")).alias(c) for c in columns))
-
-

@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from linkmend.llm.repeats import by_document, code_lists, covered, flat, seen_before, tasks_for, with_ids, without_ids
+from linkmend.llm.repeats import by_document, covered, flat, lookups, seen_before, tasks_for, with_ids, without_ids
 from linkmend.llm.textcode import Chunk, Spans, find_words, text_chunks, word_hashes
 
 
@@ -36,9 +36,8 @@ def _emit(size: int, tasks: int):
         for batch in batches:
             for chunk in text_chunks(batch.column("text")):
                 codes, _, row, _ = _windows(chunk, size)
-                rows, deal, (lists,) = code_lists(row, (codes >> np.uint64(32)) % np.uint64(tasks), codes)
-                yield pa.record_batch([batch.column("doc_id").take(pa.array(rows + chunk.first)),
-                                       pa.array(deal.astype(np.int32)), lists], names=["doc_id", "deal", "codes"])
+                ids = batch.column("doc_id").slice(chunk.first, chunk.rows)
+                yield lookups(ids, row, codes >> np.uint64(32), tasks, codes=codes)
 
     return run
 
@@ -74,7 +73,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     """
     docs = with_ids(docs)
     tasks = tasks_for(docs, 6)
-    coded = docs.mapInArrow(_emit(window, tasks), "doc_id long, deal int, codes array<long>")
+    coded = docs.mapInArrow(_emit(window, tasks), "doc_id long, deal int, known boolean, codes array<long>")
     joined = by_document(docs, seen_before(coded, tasks), ["codes"])
     return without_ids(joined.mapInArrow(
         _remove(window), "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string"))

@@ -28,8 +28,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkmend.llm.repeats import (
-    by_document, code_lists, covered, dealt, flat, ordered_blocks, seen_before, tasks_for, with_ids,
-    without_ids,
+    by_document, code_lists, covered, dealt, flat, lookups, ordered_blocks, seen_before, split_known, tasks_for,
+    with_ids, without_ids,
 )
 from linkmend.llm.textcode import BYTE_CODES, Chunk, Spans, text_chunks
 from linkmend.operators.joins import cut_lineage
@@ -83,18 +83,26 @@ def _emit_names(window: int, short: int, tasks: int):
                 s = samples(chunk, window, short)
                 # Half a hash is enough to group samples: samples that share it by chance are only looked into.
                 group = s.short.astype(np.uint32)
-                rows, deal, lists = code_lists(s.row, (s.short >> np.uint64(32)) % np.uint64(tasks), group, s.name)
-                yield pa.record_batch([batch.column("doc_id").take(pa.array(rows + chunk.first)),
-                                       pa.array(deal.astype(np.int32)), *lists], names=["doc_id", "deal", "short", "name"])
+                ids = batch.column("doc_id").slice(chunk.first, chunk.rows)
+                yield lookups(ids, s.row, s.short >> np.uint64(32), tasks, short=group, name=s.name)
 
     return run
 
 
+def _told(column: str, ids: pa.Array, lists: pa.Array) -> pa.RecordBatch:
+    """Lists of names for one of the columns ``settled`` and ``open``, with nothing in the other."""
+    empty = pa.ListArray.from_arrays(pa.array(np.zeros(len(ids) + 1, np.int32)), pa.array([], pa.int64()))
+    return pa.record_batch([ids, *((lists, empty) if column == "settled" else (empty, lists))],
+                           names=["doc_id", "settled", "open"])
+
+
 def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each document, names that an earlier one has (``settled``) and names to look into (``open``)."""
     short, name = np.zeros(0, np.uint32), np.zeros(0, np.uint64)
     owner, told = np.zeros(0, np.int64), np.zeros(0, bool)
     for block in ordered_blocks(batches, "short"):
+        known, block = split_known(block)
+        yield _told("settled", known.column("doc_id"), known.column("name"))
         new_short, row = flat(block.column("short"))
         ids, old = np.asarray(block.column("doc_id")), len(short)
         short, name = np.concatenate([short, new_short]), np.concatenate([name, flat(block.column("name"))[0]])
@@ -112,9 +120,7 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for column, which in (("settled", settled[settled >= old]), ("open", opened)):
             who, inverse = np.unique(owner[which], return_inverse=True)
             rows, _, (lists,) = code_lists(inverse, np.zeros(len(which), int), name[which])
-            empty = pa.ListArray.from_arrays(pa.array(np.zeros(len(rows) + 1, np.int32)), pa.array([], pa.int64()))
-            yield pa.record_batch([pa.array(who[rows]), *((lists, empty) if column == "settled" else (empty, lists))],
-                                  names=["doc_id", "settled", "open"])
+            yield _told(column, pa.array(who[rows]), lists)
         place = np.arange(len(kept)) - np.searchsorted(group, group)
         kept = np.sort(kept[place < NAMES_PER_SAMPLE])
         short, name, owner, told = short[kept], name[kept], owner[kept], told[kept]
@@ -140,9 +146,8 @@ def _emit_windows(window: int, short: int, tasks: int):
                 s = samples(chunk, window, short)
                 chosen = _own(s.name, s.row, batch.column("open").slice(chunk.first, chunk.rows))
                 codes, _, row = _open_windows(s, chosen, window)
-                rows, deal, (lists,) = code_lists(row, (codes >> np.uint64(32)) % np.uint64(tasks), codes)
-                yield pa.record_batch([batch.column("doc_id").take(pa.array(rows + chunk.first)),
-                                       pa.array(deal.astype(np.int32)), lists], names=["doc_id", "deal", "codes"])
+                ids = batch.column("doc_id").slice(chunk.first, chunk.rows)
+                yield lookups(ids, row, codes >> np.uint64(32), tasks, codes=codes)
 
     return run
 
@@ -180,12 +185,12 @@ def remove_repeated_strings(docs: DataFrame, window: int = 50, short: int = 20)
     """
     docs = with_ids(docs)
     tasks = tasks_for(docs, (window - short + 2) / 2)
-    names = docs.mapInArrow(_emit_names(window, short, tasks), "doc_id long, deal int, short array<int>, name array<long>")
-    settled = cut_lineage(dealt(names, tasks).select("doc_id", "short", "name").mapInArrow(
+    names = docs.mapInArrow(_emit_names(window, short, tasks), "doc_id long, deal int, known boolean, short array<int>, name array<long>")
+    settled = cut_lineage(dealt(names, tasks).select("doc_id", "known", "short", "name").mapInArrow(
         _settle, "doc_id long, settled array<long>, open array<long>"))
     marked = by_document(docs, settled, ["settled", "open"])
     coded = marked.where(F.size("open") > 0).select("doc_id", "text", "open").mapInArrow(
-        _emit_windows(window, short, tasks), "doc_id long, deal int, codes array<long>")
+        _emit_windows(window, short, tasks), "doc_id long, deal int, known boolean, codes array<long>")
     found = settled.withColumn("codes", F.array().cast("array<long>")).unionByName(
         seen_before(coded, tasks), allowMissingColumns=True)
     return without_ids(by_document(docs, found, ["settled", "open", "codes"]).mapInArrow(
