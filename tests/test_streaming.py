@@ -6,26 +6,30 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from linkmend.operators import catalog as cat
 from linkmend.operators import monitoring, quality
+from linkmend.plans import jobs
 from linkmend.sources.tables import Inputs
 from linkmend.streaming import jobs as stream_jobs
+from linkmend.streaming.keyed_table import KeyedTable
+from linkmend.streaming.upserts import MAPPING_ROWS, MappingMerger
 from tests.compare import normalized
 
 
 @pytest.fixture(scope="module")
 def split_dir(sf_dir):
-    """A copy of the small tables with the crawl stream cut into three files, in arrival order."""
+    """A copy of the small tables with the crawl stream and the probe answers cut into three files each, in order."""
     folder = tempfile.mkdtemp(prefix="linkmend-stream-")
-    for name in ("shop_products", "probe_responses", "sitemap_docs", "url_mapping"):
+    for name in ("shop_products", "sitemap_docs", "url_mapping"):
         shutil.copy(os.path.join(sf_dir, f"{name}.parquet"), folder)
-    details = pq.read_table(os.path.join(sf_dir, "product_details.parquet"))
-    table = os.path.join(folder, "product_details.parquet")
-    os.makedirs(table)
-    step = -(-details.num_rows // 3)
-    for i in range(3):
-        pq.write_table(details.slice(i * step, step), os.path.join(table, f"part-{i}.parquet"))
+    for name in ("product_details", "probe_responses"):
+        whole, table = pq.read_table(os.path.join(sf_dir, f"{name}.parquet")), os.path.join(folder, f"{name}.parquet")
+        os.makedirs(table)
+        step = -(-whole.num_rows // 3)
+        for i in range(3):
+            pq.write_table(whole.slice(i * step, step), os.path.join(table, f"part-{i}.parquet"))
     return folder
 
 
@@ -53,6 +57,23 @@ def test_catalog_stream_equals_batch(spark, split_dir):
     assert rows(stream_jobs.stream_product_catalog(spark, split_dir, max_files_per_trigger=1)) == expected
 
 
+def test_vote_stream_over_several_files_equals_batch(spark, split_dir):
+    got = stream_jobs.stream_domain_vote(spark, split_dir, max_files_per_trigger=1)
+    expected = jobs.domain_vote(spark, split_dir)
+    assert rows(got.select(*expected.columns)) == rows(expected)
+
+
+def test_mapping_merged_in_several_batches_equals_one_refresh(spark, split_dir):
+    job = jobs.Job(spark, split_dir, "merged_in_batches")
+    found = job.discovery()
+    merger = MappingMerger(found.catalog, KeyedTable(spark, job.steps.root + "/merged", ["id"], MAPPING_ROWS), jobs.RUN_DATE)
+    merger.start(job.inputs.mapping)
+    for batch in (0, 1, 2, 2):  # the last one is replayed
+        merger.merge(found.candidates.where(F.pmod(F.xxhash64("url"), F.lit(3)) == batch), batch)
+    expected = job.refreshed(found)
+    assert rows(merger.table.current().select(*expected.columns)) == rows(expected)
+
+
 def test_daily_counts_never_exceed_the_batch_counts(spark, split_dir):
     got = {(r.domain, r.created_date): r.n_rows
            for r in stream_jobs.stream_daily_crawl_counts(spark, split_dir, max_files_per_trigger=1).collect()}
