@@ -1,14 +1,17 @@
 """Personal data in texts: fixed patterns, and a skip-chain conditional random field for what they miss.
 
 The patterns find e-mail and IP addresses, payment cards and phone numbers in their full forms. People
-also write the same number or address again in a shorter form that no pattern accepts alone. So every
-text with a pattern match becomes a small graph: its nodes are the matches and all other mentions that
-look alike (runs of digits, words around an ``@``), and mentions with equal or similar content are linked
-however far apart they stand. Loopy belief propagation then gives linked mentions consistent labels. The
-node and link weights are log-odds counted on a sample of the texts themselves.
-
-Matches of the patterns always stay. A text without any match has nothing that could spread and keeps no
-spans. A null text counts as empty. Offsets are code points, ends exclusive.
+also write numbers and addresses in shorter forms that no pattern accepts alone. So every text becomes a
+small graph: its nodes are the matches and all other mentions that look alike (runs of digits, words
+around an ``@``). Each mention is tied to the words beside it, and mentions with equal content are linked
+however far apart they stand. Belief propagation then gives linked mentions consistent labels.
+
+A mention linked to a match takes its kind from the match. Any other can only be a phone number or an
+e-mail address, and only if the words beside it say so: some words are known from the start, and others
+are learned from what stands beside the matches and beside the other mentions. All counts are of texts
+and only their rates matter, so more data of the same sort changes no label.
+
+Matches of the patterns always stay. A text without any match keeps no spans. A null text counts as empty. Offsets are code points, ends exclusive.
 """
 
 from __future__ import annotations
@@ -35,6 +38,18 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NUMBER = re.compile(r"[0-9](?:[ ().-]{0,2}[0-9]){6,}")
 _AROUND_AT = re.compile(r"[^\s@]{1,64}@[^\s@]{0,255}")
 _NO_DIGIT = re.compile(r"[^0-9]+")
+_WORD = re.compile(r"[^\W\d_]+")
+_DATE = re.compile(r"(19|20)\d\d[-. ]+\d\d?[-. ]+\d\d?|\d\d?[-. ]+\d\d?[-. ]+(19|20)\d\d|(19|20)\d\d[- ]+(19|20)\d\d")
+# Words that tell a kind from the start, and words that tell of other numbers.
+_CUES = {
+    "phone": """call phone telephone tel mobile cell fax whatsapp sms dial ring hotline telefon handy anrufen anruf mobil
+        rufnummer téléphone téléphoner appeler appelez portable teléfono llame llamar llama móvil celular""",
+    "email": "email mail mailto emails courriel correo",
+}
+_OTHER = """order invoice id isbn issn ref reference ticket serial version article token code bestellung rechnung
+    commande facture pedido factura"""
+# Log-odds of a kind for a mention without any telling word, and the most that a word adds or takes.
+_ALONE, _MOST = -2.0, 3.0
 _TELLING = np.isin(np.arange(256), np.frombuffer(b"@0123456789", np.uint8))
 
 
@@ -81,19 +96,39 @@ def base_spans(text: str) -> list[Span]:
 
 
 class Mentions(NamedTuple):
-    """Nodes of a text's graph: spans, label of the pattern matches (-1: none), shapes, and links."""
+    """Nodes of a text's graph: spans, label of the pattern matches (-1: none), the kind that an unlinked
+    mention could be (-1: none), the words beside it from the nearest on, its group, and links.
+
+    Mentions with the same content are a group, and all are linked to one of them: a match if there is one.
+    """
 
     spans: list[tuple[int, int]]
     labels: np.ndarray
-    shapes: list[str]
+    could_be: list[int]
+    beside: list[list[str]]
+    groups: list[list[int]]
     links: np.ndarray
 
 
-def mentions(text: str, base: list[Span]) -> Mentions:
-    """The pattern matches of a text and the other mentions like them, linked by similar content.
+def _could_be(text: str, start: int, end: int) -> int:
+    """The kind that a mention without a pattern match could have by its form."""
+    content = text[start:end]
+    if "@" in content:
+        return KINDS.index("email") if content.rpartition("@")[2] else -1
+    inside_word = text[max(0, start - 1):start].isalnum() or text[end:end + 1].isalnum()
+    if inside_word or content.count(".") == 3 or _DATE.fullmatch(content):
+        return -1
+    return KINDS.index("phone") if len(_NO_DIGIT.sub("", content)) <= 15 else -1
 
-    Mentions with the same content form a chain, so their links grow with their number only.
-    """
+
+def _beside(text: str, start: int, end: int) -> list[str]:
+    """Up to four words before a mention, from the nearest on, and then the word behind it."""
+    before = _WORD.findall(text[max(0, start - 60):start].lower())[:-5:-1]
+    return before + _WORD.findall(text[end:end + 30].lower())[:1]
+
+
+def mentions(text: str, base: list[Span]) -> Mentions:
+    """The pattern matches of a text and the other mentions like them, linked by equal content."""
     nodes = {(s.start, s.end): KINDS.index(s.kind) for s in base}
     taken = sorted(nodes)
     starts = np.array([a for a, _ in taken])
@@ -104,92 +139,117 @@ def mentions(text: str, base: list[Span]) -> Mentions:
             if k < 0 or reach[k] <= m.start():
                 nodes.setdefault(m.span(), -1)
     spans = sorted(nodes)
-    shapes, same = [], defaultdict(list)
+    same = defaultdict(list)
     for i, (a, b) in enumerate(spans):
-        content = text[a:b]
-        digits = _NO_DIGIT.sub("", content)
-        if "@" in content:
-            local, _, rest = content.lower().partition("@")
-            shapes.append(f"@{'.' in rest:d}")
-            same["@" + local.strip("<>()[]\"',;:")].append(i)
-        else:
-            shapes.append(f"{min(len(digits), 20)}{content[0] if content[0] in '+(' else ''}{'.' * (content.count('.') == 3)}")
-            same[digits[-9:]].append(i)
-    links = [pair for chain in same.values() for pair in zip(chain, chain[1:])]
-    return Mentions(spans, np.array([nodes[s] for s in spans], int), shapes, np.array(links, int).reshape(-1, 2))
+        local, at, _ = text[a:b].lower().partition("@")
+        same["@" + local.strip("<>()[]\"',;:") if at else _NO_DIGIT.sub("", local)[-9:]].append(i)
+    links = []
+    for group in same.values():
+        centre = next((i for i in group if nodes[spans[i]] >= 0), group[0])
+        links += [(centre, i) for i in group if i != centre]
+    return Mentions(spans, np.array([nodes[s] for s in spans], int),
+                    [_could_be(text, a, b) if nodes[a, b] < 0 else -1 for a, b in spans],
+                    [_beside(text, a, b) for a, b in spans], list(same.values()), np.array(links, int).reshape(-1, 2))
 
 
 class Weights(NamedTuple):
-    """Log-odds of each kind for a mention's shape, and of equal labels for linked mentions."""
+    """Log-odds of each kind for a word beside a mention, and of equal labels for linked mentions."""
 
-    shape: dict[str, list[float]]
+    words: dict[tuple[str, int], float]
     link: float
 
 
-def _label_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: Counter[tuple[str, int]] = Counter()
+def _known_words() -> dict[tuple[str, int], float]:
+    told = {(word, KINDS.index(kind)): _MOST for kind, words in _CUES.items() for word in words.split()}
+    return told | {(word, KINDS.index("phone")): -_MOST for word in _OTHER.split()}
+
+
+def _told(words: list[str], kind: int, weights: dict[tuple[str, int], float]) -> float:
+    """What the words beside a mention say for a kind: the nearest clear one decides."""
+    found = [weights.get((word, kind), 0.0) for word in words]
+    return next((w for w in found if abs(w) >= 1), max(found, default=0.0))
+
+
+def _text_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many texts a word stands beside a match of a kind (``yes``) or another mention that could be one.
+
+    The empty word counts the texts with any such mention; kind -1 counts those with linked matches of equal kinds or not.
+    """
+    known = _known_words()
     for batch in batches:
+        counts: Counter[tuple[str, int, bool]] = Counter()
         for value in batch.column("text"):
             text = value.as_py()
-            if base := base_spans(text):
-                found = mentions(text, base)
-                counts.update(zip(found.shapes, found.labels.tolist()))
-                ends = found.labels[found.links]
-                known = ends[(ends >= 0).all(axis=1)]
-                counts[("link", 1)] += int((known[:, 0] == known[:, 1]).sum())
-                counts[("link", 0)] += int((known[:, 0] != known[:, 1]).sum())
-    yield pa.record_batch({"shape": pa.array([s for s, _ in counts], pa.string()),
-                           "label": pa.array([k for _, k in counts], pa.int32()),
-                           "n": pa.array(list(counts.values()), pa.int64())})
-
-
-def learn(docs: DataFrame, sample_texts: int = 20_000) -> Weights:
-    """Count the weights on about ``sample_texts`` texts, chosen by a hash of their content.
-
-    Shapes are few by construction, so the counts are a small table.
-    """
-    known = texts(docs).where("text is not null")
-    share = min(1.0, sample_texts / max(1, known.count()))
-    chosen = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000).select("text")
-    rows = chosen.mapInArrow(_label_counts, "shape string, label int, n long").groupBy("shape", "label").agg(
-        F.sum("n").alias("n")).collect()
-    counts = {(r["shape"], r["label"]): r["n"] for r in rows}
-    shape = {}
-    for s in {s for s, _ in counts if s != "link"}:
-        none = counts.get((s, -1), 0) + 1
-        shape[s] = [math.log((counts.get((s, k), 0) + 0.5) / none) for k in range(len(KINDS))]
-    link = math.log((counts.get(("link", 1), 0) + 20) / (counts.get(("link", 0), 0) + 1))
-    return Weights(shape, min(link, 8.0))
+            if "@" not in text and not _NUMBER.search(text):
+                continue
+            found, seen = mentions(text, base_spans(text)), set()
+            matched = {i for group in found.groups if (found.labels[group] >= 0).any() for i in group}
+            for i, (label, could_be, words) in enumerate(zip(found.labels.tolist(), found.could_be, found.beside)):
+                if label >= 0 or could_be >= 0 and i not in matched and _told(words, could_be, known) <= 0:
+                    seen.update((word, max(label, could_be), label >= 0) for word in ("", *words))
+            ends = found.labels[found.links]
+            seen.update(("", -1, a == b) for a, b in ends[(ends >= 0).all(axis=1)].tolist())
+            counts.update(seen)
+        words, kinds, yes = zip(*counts) if counts else ((), (), ())
+        yield pa.record_batch({"word": pa.array(words, pa.string()), "kind": pa.array(kinds, pa.int32()),
+                               "yes": pa.array(yes, pa.bool_()), "n": pa.array(list(counts.values()), pa.int64())})
+
+
+def learn(docs: DataFrame, most_words: int = 10_000) -> Weights:
+    """Count the weights on all texts; only the ``most_words`` most frequent words reach the Spark driver."""
+    counts = texts(docs).where("text is not null").select("text").mapInArrow(
+        _text_counts, "word string, kind int, yes boolean, n long")
+    rows = counts.groupBy("word", "kind").agg(
+        F.sum(F.when(F.col("yes"), F.col("n")).otherwise(0)).alias("yes"),
+        F.sum(F.when(F.col("yes"), 0).otherwise(F.col("n"))).alias("no"),
+    ).orderBy(F.col("word") != "", F.desc(F.col("yes") + F.col("no")), "word", "kind").limit(most_words).collect()
+    totals = {r["kind"]: (r["yes"], r["no"]) for r in rows if not r["word"]}
+    words = {}
+    for r in rows:
+        if r["word"]:
+            yes, no = totals[r["kind"]]
+            share = (yes + 1) / (yes + no + 2)
+            # Five texts at the usual share keep rare words from telling much.
+            odds = (r["yes"] + 5 * share) / (r["no"] + 5 * (1 - share)) * (1 - share) / share
+            words[r["word"], r["kind"]] = max(-_MOST, min(_MOST, math.log(odds)))
+    equal, other = totals.get(-1, (0, 0))
+    # Equal digits are hardly ever chance, so a link always outweighs the lack of telling words.
+    link = max(_MOST, min(8.0, math.log((equal + 1000) / (other + 1))))
+    return Weights(words | _known_words(), link)
 
 
 def propagate(found: Mentions, weights: Weights, rounds: int = 20) -> np.ndarray:
-    """Each mention's most likely label after loopy belief propagation; -1 means no personal data.
+    """Each mention's most likely label after belief propagation; -1 means no personal data.
 
     Pattern matches are observed and keep their label. The sum-product messages of all links are
-    updated together, and damped so that they settle on graphs with cycles.
+    updated together, and damped so that they settle.
     """
     n, states = len(found.spans), len(KINDS) + 1
-    own = np.zeros((n, states))
-    for i, (label, shape) in enumerate(zip(found.labels, found.shapes)):
-        if label >= 0:
-            own[i] = -50.0
-            own[i, label] = 0.0
-        else:
-            own[i, :-1] = np.minimum(weights.shape.get(shape, [-3.0] * len(KINDS)), -0.5)
-    if not len(found.links):
-        return found.labels
-    source, target = np.concatenate([found.links, found.links[:, ::-1]]).T
-    back = np.roll(np.arange(len(source)), len(found.links))
-    agree = np.exp(np.where(np.eye(states, dtype=bool), weights.link, 0.0))
-    messages = np.zeros((len(source), states))
-    for _ in range(rounds):
-        total = own.copy()
-        np.add.at(total, target, messages)
-        sent = total[source] - messages[back]
-        new = np.log(np.exp(sent - sent.max(axis=1, keepdims=True)) @ agree)
-        messages = 0.5 * messages + 0.5 * (new - new.max(axis=1, keepdims=True))
+    own = np.full((n, states), -50.0)
+    for group in found.groups:
+        kinds = {int(k) for k in found.labels[group] if k >= 0}
+        for i in group:
+            if found.labels[i] >= 0:
+                own[i, found.labels[i]] = 0.0
+                continue
+            own[i, -1] = 0.0
+            if kinds:
+                own[i, list(kinds)] = _ALONE
+            elif (kind := found.could_be[i]) >= 0:
+                own[i, kind] = _ALONE / len(group) + _told(found.beside[i], kind, weights.words)
     belief = own.copy()
-    np.add.at(belief, target, messages)
+    if len(found.links):
+        source, target = np.concatenate([found.links, found.links[:, ::-1]]).T
+        back = np.roll(np.arange(len(source)), len(found.links))
+        agree = np.exp(np.where(np.eye(states, dtype=bool), weights.link, 0.0))
+        messages = np.zeros((len(source), states))
+        for _ in range(rounds):
+            total = own.copy()
+            np.add.at(total, target, messages)
+            sent = total[source] - messages[back]
+            new = np.log(np.exp(sent - sent.max(axis=1, keepdims=True)) @ agree)
+            messages = 0.5 * messages + 0.5 * (new - new.max(axis=1, keepdims=True))
+        np.add.at(belief, target, messages)
     best = belief.argmax(axis=1)
     return np.where(best == states - 1, -1, best)
 
