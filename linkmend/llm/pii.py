@@ -11,7 +11,7 @@ e-mail address, and only if the words beside it say so: some words are known fro
 are learned from what stands beside the matches and beside the other mentions. All counts are of texts
 and only their rates matter, so more data of the same sort changes no label.
 
-Matches of the patterns always stay. A text without any match keeps no spans. A null text counts as empty. Offsets are code points, ends exclusive.
+Matches of the patterns always stay. A null text counts as empty. Offsets are code points, ends exclusive.
 """
 
 from __future__ import annotations
@@ -256,8 +256,6 @@ def propagate(found: Mentions, weights: Weights, rounds: int = 20) -> np.ndarray
 
 def all_spans(text: str, base: list[Span], weights: Weights) -> list[Span]:
     """The pattern matches and the mentions that the random field labels like them, by kind and start."""
-    if not base:
-        return []
     found = mentions(text, base)
     if (found.labels >= 0).all():
         return base
