@@ -120,8 +120,8 @@ def learn(labelled: DataFrame, texts_per_language: int = 4000, grams_per_languag
     return NgramFilter(languages, slots, probes, chance, max(range(len(languages)), key=lambda i: totals[languages[i]]))
 
 
-def _predict_chunk(model: NgramFilter, chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
-    """Index of each row's language (-1: no letter) and its share of all languages' evidence."""
+def _predict_chunk(model: NgramFilter, chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Index of each row's language (-1: no letter), its share of all languages' evidence, and its own evidence."""
     codes, rows = _grams(chunk)
     masks = None
     for at in _slots(codes, len(model.slots), model.probes):
@@ -134,26 +134,40 @@ def _predict_chunk(model: NgramFilter, chunk: Chunk) -> tuple[np.ndarray, np.nda
     total = evidence.sum(axis=0)
     best = np.where(total > 0, evidence.argmax(axis=0), model.default)
     score = np.where(total > 0, evidence.max(axis=0) / np.where(total > 0, total, 1), 0.0)
+    known = np.where(np.diff(rows) > 0, evidence.max(axis=0), np.nan)
     letters = per_row_sums(_ASCII_LETTER[chunk.data], chunk.bounds)
     for row in np.flatnonzero(letters == 0):
         text = bytes(chunk.data[chunk.bounds[row]:chunk.bounds[row + 1]]).decode("utf-8", "replace")
         if not any(c.isalpha() for c in text):
-            best[row], score[row] = -1, 0.0
-    return best, score
+            best[row], score[row], known[row] = -1, 0.0, 0.0
+    return best, score, known
 
 
 def predict(docs: DataFrame, model: NgramFilter) -> DataFrame:
-    """``(doc_id, lang_pred, score)`` for every row of ``(doc_id, text)``; ``score`` is from 0 to 1."""
+    """``(doc_id, lang_pred, score, known)`` for every row of ``(doc_id, text)``.
+
+    ``score`` compares the languages with each other. ``known`` is the share of the text's n-grams that its
+    language knows, less what chance would give, and null if the text is too short for any. Both are from 0 to 1.
+    """
     names = np.array([*model.languages, UNKNOWN], dtype=object)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            best, score = np.full(batch.num_rows, -1), np.zeros(batch.num_rows)
+            best, score, known = np.full(batch.num_rows, -1), np.zeros(batch.num_rows), np.zeros(batch.num_rows)
             for chunk in text_chunks(batch.column("text")) if model.languages else ():
                 at = slice(chunk.first, chunk.first + chunk.rows)
-                best[at], score[at] = _predict_chunk(model, chunk)
-            yield pa.record_batch([batch.column("doc_id"), pa.array(names[best], pa.string()), pa.array(score)],
-                                  names=["doc_id", "lang_pred", "score"])
+                best[at], score[at], known[at] = _predict_chunk(model, chunk)
+            yield pa.record_batch([batch.column("doc_id"), pa.array(names[best], pa.string()), pa.array(score),
+                                   pa.array(known, from_pandas=True)], names=["doc_id", "lang_pred", "score", "known"])
 
     key = docs.schema["doc_id"].dataType.simpleString()
-    return texts(docs).mapInArrow(run, f"doc_id {key}, lang_pred string, score double")
+    return texts(docs).mapInArrow(run, f"doc_id {key}, lang_pred string, score double, known double")
+
+
+def usual_share(labelled: DataFrame, model: NgramFilter, sample_texts: int = 20_000) -> float:
+    """The median of ``known`` over about ``sample_texts`` labelled texts, chosen by a hash of their content."""
+    rows = labelled.where("text is not null and lang is not null")
+    share = min(1.0, sample_texts / max(1, rows.count()))
+    chosen = rows.where(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1_000_000)) < share * 1_000_000)
+    found = predict(chosen, model).where(F.col("lang_pred") != UNKNOWN)
+    return found.agg(F.percentile_approx("known", 0.5)).first()[0] or 0.0
