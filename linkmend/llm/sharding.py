@@ -23,6 +23,8 @@ from linkmend.llm.ranking import number_within
 from linkmend.operators.joins import cut_lineage
 
 ROWS_PER_GROUP = 1_000_000
+# A fixed number, so that the result does not depend on the session.
+LEAST_GROUPS = 256
 
 
 def hypergeometric(rng: random.Random, good: int, bad: int, drawn: int) -> int:
@@ -77,7 +79,7 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFram
     rows = cut_lineage(docs.select("doc_id", (F.octet_length(text) + F.lit(8)).cast("long").alias("size"),
                                    F.crc32(text).alias("text_crc32")))
     total = rows.count()
-    groups = max(1, math.ceil(total / ROWS_PER_GROUP))
+    groups = max(LEAST_GROUPS, math.ceil(total / ROWS_PER_GROUP))
     key = F.pmod(F.xxhash64("doc_id", "text_crc32", F.lit(seed)), F.lit(groups))
     grouped = rows.withColumn("_from", key)
     sizes = {r["_from"]: r["count"] for r in grouped.groupBy("_from").count().collect()}
