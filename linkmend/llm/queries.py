@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from linkmend.llm import (
     decontamination, language_id, packing, pii, quality_model, quality_rules, sharding, simhash, substring_dedup,
-    suffix_dedup,
+    suffix_dedup, token_files,
 )
+from linkmend.sources.storage import new_version, storage_root
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -85,3 +86,11 @@ def repeated_bytes_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every document keeps once 50-word passages of earlier documents are removed."""
     return substring_dedup.remove_repeated_passages(read(spark, data_dir, "documents")).drop("kept_text")
+
+
+def stored_token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where the ids of every document stand in the token files written from all documents, and their checksum."""
+    vocabulary = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    folder = f"{storage_root(spark)}/token_files/{new_version()}"
+    token_files.write_token_files(read(spark, data_dir, "documents"), folder, vocabulary, end_id=2)
+    return token_files.read_documents(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
