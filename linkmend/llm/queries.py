@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkmend.llm import (
-    decontamination, language_id, packing, pii, quality_model, quality_rules, sharding, simhash, substring_dedup,
+    decontamination, language_id, packing, phrases, pii, quality_model, quality_rules, sharding, simhash, substring_dedup,
     suffix_dedup, token_files,
 )
 from linkmend.sources.storage import new_version, storage_root
@@ -94,3 +94,8 @@ def stored_token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     folder = f"{storage_root(spark)}/token_files/{new_version()}"
     token_files.write_token_files(read(spark, data_dir, "documents"), folder, vocabulary, end_id=2)
     return token_files.read_documents(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def frequent_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 best phrases of two or three words of each language, counted over all documents."""
+    return phrases.collocations(read(spark, data_dir, "documents"))

@@ -38,6 +38,9 @@ BLOCKS_PER_FILE = 16
 STEP = 1 << 16
 # Words whose ids are remembered, and their greatest length.
 MOST_WORDS, LONGEST_WORD = 300_000, 60
+# Marks that end a word without changing how its letters are split.
+MARKS = ".,;:!?"
+SAMPLE = " The quick\n\nBROWN fox,  jumps; over... it's lazy\tdog?! "
 
 
 def pack_ids(ids: np.ndarray, bits: int) -> bytes:
@@ -88,34 +91,45 @@ def read_blocks(data: np.ndarray) -> Iterator[Block]:
         at += HEAD.itemsize + block.entries.nbytes + block.packed.nbytes + 1
 
 
-def load_encoder(json_text: str) -> tuple[Callable[[str], bytes], int]:
-    """A function that gives a text's ids as little-endian 32-bit integers, and the bits an id needs.
+class _Words(dict):
+    """The ids of words that were seen before; a new word goes through the vocabulary once."""
 
-    A vocabulary that drops white space gives every word the same ids wherever it stands, so the ids of
-    words seen before are looked up.
-    """
-    from tokenizers import Tokenizer
+    def __init__(self, tokenizer):
+        super().__init__()
+        self.tokenizer = tokenizer
 
-    tokenizer = Tokenizer.from_str(json_text)
+    def whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def encode(text: str) -> bytes:
-        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    def __missing__(self, word: str) -> bytes:
+        core = word.rstrip(MARKS)
+        if core.isascii() and core.isalpha():
+            # Only letters: the merges of the vocabulary apply as they are, and marks behind them stand alone.
+            ids = np.array([t.id for t in self.tokenizer.model.tokenize(core.lower())], "<u4").tobytes()
+            if core != word:
+                ids += self[word[len(core):]]
+        else:
+            ids = self.whole(word)
+        if len(word) <= LONGEST_WORD and len(self) < MOST_WORDS:
+            self[word] = ids
+        return ids
 
-    class Words(dict):
-        def __missing__(self, word: str) -> bytes:
-            ids = encode(word)
-            if len(word) <= LONGEST_WORD and len(self) < MOST_WORDS:
-                self[word] = ids
-            return ids
+    def by_words(self, text: str) -> bytes:
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
-    words = Words()
 
-    def encode_words(text: str) -> bytes:
-        return b"".join(map(words.__getitem__, text.replace("\n", " ").split(" ")))
+def load_encoder(json_text: str) -> tuple[Callable[[str], bytes], int]:
+    """A function that gives a text's ids as little-endian 32-bit integers, and the bits an id needs.
 
-    sample = " a b\n\n b  a"
+    A vocabulary that drops white space and case gives every word the same ids wherever it stands, which a
+    sample text shows. Then each word is encoded once; otherwise every text is encoded as a whole.
+    """
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(json_text)
+    words = _Words(tokenizer)
     bits = max(1, (tokenizer.get_vocab_size() - 1).bit_length())
-    return encode_words if encode_words(sample) == encode(sample) else encode, bits
+    return words.by_words if words.by_words(SAMPLE) == words.whole(SAMPLE) else words.whole, bits
 
 
 def _block(part: int, before: int, bits: int, entries: list[tuple], ids: list[bytes]) -> tuple[pa.RecordBatch, int]:
