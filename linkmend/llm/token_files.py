@@ -18,9 +18,11 @@ rows are written as often as they occur. Other columns are not read. An empty ta
 
 from __future__ import annotations
 
+import struct
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -37,10 +39,12 @@ BLOCKS_PER_FILE = 16
 # Ids packed or unpacked at once; a multiple of 8, so that each step ends on a whole byte.
 STEP = 1 << 16
 # Words whose ids are remembered, and their greatest length.
-MOST_WORDS, LONGEST_WORD = 300_000, 60
+MOST_WORDS, LONGEST_WORD = 500_000, 60
 # Marks that end a word without changing how its letters are split.
 MARKS = ".,;:!?"
-SAMPLE = " The quick\n\nBROWN fox,  jumps; over... it's lazy\tdog?! "
+# How byte-level vocabularies write bytes that are no printable characters: with the characters from 256 on.
+BYTE_NAMES = {b: 256 + i for i, b in enumerate(b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or 174 <= b))}
+SAMPLE = " The quick\n\nBROWN fox,  jumps; ÜBER... it's lazy\tdog?! "
 
 
 def pack_ids(ids: np.ndarray, bits: int) -> bytes:
@@ -91,6 +95,14 @@ def read_blocks(data: np.ndarray) -> Iterator[Block]:
         at += HEAD.itemsize + block.entries.nbytes + block.packed.nbytes + 1
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+def _byte_names(letters: str) -> str:
+    return letters if letters.isascii() else letters.encode().decode("latin-1").translate(BYTE_NAMES)
+
+
 class _Words(dict):
     """The ids of words that were seen before; a new word goes through the vocabulary once."""
 
@@ -99,13 +111,15 @@ class _Words(dict):
         self.tokenizer = tokenizer
 
     def whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def __missing__(self, word: str) -> bytes:
         core = word.rstrip(MARKS)
-        if core.isascii() and core.isalpha():
+        letters = core.lower()
+        if letters.isalpha() and "Σ" not in core and is_normalized("NFC", core):
             # Only letters: the merges of the vocabulary apply as they are, and marks behind them stand alone.
-            ids = np.array([t.id for t in self.tokenizer.model.tokenize(core.lower())], "<u4").tobytes()
+            # A capital sigma is left out since Python's lower case of it depends on its place.
+            ids = _packed([t.id for t in self.tokenizer.model.tokenize(_byte_names(letters))])
             if core != word:
                 ids += self[word[len(core):]]
         else:
