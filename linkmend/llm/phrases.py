@@ -31,7 +31,7 @@ from linkmend.operators.joins import cut_lineage
 BREAKS = np.isin(np.arange(256), np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8))
 _FOLD = np.where(BREAKS, 32, LOWER).astype(np.uint8)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-WORDS_PER_SHARD = 4_000_000
+WORDS_PER_SHARD = 2_000_000
 UNKNOWN = "und"
 
 
@@ -66,12 +66,15 @@ def _shards(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[Sha
             lang = lang_of_row[chunk.first + row]
             pieces = np.cumsum(BREAKS[chunk.data])[words.starts] + row + piece
             codes = mix(word_hashes(data, words) ^ np.array(seeds, np.uint64)[lang])
-            held.append(Shard(data, words.starts + offset, words.ends + offset, pieces, lang, codes))
+            places = (words.starts + offset, words.ends + offset, pieces)
+            held.append(Shard(data, *(x.astype(np.int32) for x in places), lang, codes))
             size, offset = size + len(row), offset + len(data)
             piece = pieces[-1] + 1 if len(row) else piece
             if size >= WORDS_PER_SHARD:
-                yield Shard(*map(np.concatenate, zip(*held)))
+                whole = Shard(*map(np.concatenate, zip(*held)))
                 held, size, offset, piece = [], 0, 0, 0
+                yield whole
+                del whole
     if size:
         yield Shard(*map(np.concatenate, zip(*held)))
 
@@ -104,7 +107,7 @@ def _mined(docs: DataFrame, length: int, known: BitFilter, support: int) -> Data
 
 def _texts(shard: Shard, words: np.ndarray) -> pa.Array:
     """The given words as strings."""
-    starts, sizes = shard.starts[words], shard.ends[words] - shard.starts[words]
+    starts, sizes = shard.starts[words].astype(np.int64), shard.ends[words] - shard.starts[words]
     offsets = np.append(0, np.cumsum(sizes))
     places = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)
     return pa.Array.from_buffers(pa.large_string(), len(words), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(shard.data[places])])
