@@ -259,13 +259,28 @@ def qgrams(text: F.Column, q: int) -> F.Column:
     return F.when(F.length(text) >= q, F.array_distinct(grams)).otherwise(F.array().cast("array<string>"))
 
 
+def first_links_of_pieces(links: DataFrame, wanted: DataFrame, longest: int) -> DataFrame:
+    """``(domain, token, _first)``: the first link of each shop that holds a wanted text of up to ``longest`` characters.
+
+    Every link is broken into its short pieces, the empty one included, which meet the wanted
+    ``(domain, token)`` by equality. So the rows grow with the links, however many tokens are short.
+    """
+    pieces = F.flatten(F.array(F.array(F.lit("")), *(qgrams(F.col("url"), size) for size in range(1, longest + 1))))
+    return (
+        links.select("domain", "child_pos", "loc_pos", "url", F.explode(pieces).alias("token"))
+        .join(checked_broadcast(wanted.select("domain", "token").distinct()), ["domain", "token"], "left_semi")
+        .groupBy("domain", "token")
+        .agg(F.min(F.struct("child_pos", "loc_pos", "url")).alias("_first"))
+    )
+
+
 def first_links_for_tokens(tokens: DataFrame, links: DataFrame, q: int = 3) -> DataFrame:
     """For each ``(domain, token)``: the first link, by ``(child_pos, loc_pos)``, containing the token.
 
     Exact, without comparing every token with every link of its shop. A link contains a token only
     if it contains each of the token's ``q``-grams, in particular the rarest one in that shop, so a
-    token is compared only with the links holding its rarest gram. Tokens shorter than ``q`` are few
-    distinct values per shop and are compared with all of the shop's links.
+    token is compared only with the links holding its rarest gram. Tokens shorter than ``q`` are
+    pieces of a link themselves and are looked up by equality.
     """
     link_grams = links.select("domain", "child_pos", "loc_pos", "url", F.explode(qgrams(F.col("url"), q)).alias("gram"))
     freq = link_grams.groupBy("domain", "gram").agg(F.count(F.lit(1)).alias("_freq"))
@@ -288,18 +303,8 @@ def first_links_for_tokens(tokens: DataFrame, links: DataFrame, q: int = 3) -> D
         .join(rarest, ["domain", "gram"])
         .where(F.col("url").contains(F.col("token")))
     )
-    short = (
-        tokens.where(F.length("token") < q)
-        .join(links.select("domain", "child_pos", "loc_pos", "url"), "domain")
-        .where(F.col("url").contains(F.col("token")))
-    )
-    cols = ["domain", "token", "child_pos", "loc_pos", "url"]
-    return (
-        candidates.select(*cols)
-        .unionByName(short.select(*cols))
-        .groupBy("domain", "token")
-        .agg(F.min(F.struct("child_pos", "loc_pos", "url")).alias("_first"))
-    )
+    long_firsts = candidates.groupBy("domain", "token").agg(F.min(F.struct("child_pos", "loc_pos", "url")).alias("_first"))
+    return long_firsts.unionByName(first_links_of_pieces(links, tokens.where(F.length("token") < q), q - 1))
 
 
 def fuzzy_first_match(inputs: DataFrame, links: DataFrame, q: int = 3) -> DataFrame:

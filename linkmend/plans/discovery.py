@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from linkmend.functions.columns import is_broken
 from linkmend.operators.catalog import eligible_urls, product_catalog
 from linkmend.operators.health import domain_vote, probe_urls, sample_per_domain
-from linkmend.operators.joins import cut_lineage
+from linkmend.operators.joins import checked_broadcast, cut_lineage
 from linkmend.operators.sitemap import (
     Crawl,
     explode_locations,
@@ -56,35 +56,45 @@ def rebuild_catalog(spark: SparkSession, steps: RunSteps, products: DataFrame, d
     return catalog.select(*CATALOG.fieldNames())
 
 
-def _recorded_documents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Look up ``domain, request_url`` in the recorded documents; NULL status and body when missing."""
-    found = docs.select("request_url", "status", "body").join(
-        wanted.select("request_url").distinct(), "request_url", "left_semi"
-    )
-    return wanted.join(found, "request_url", "left").select(
-        "domain", "request_url", "status", "body", F.lit(None).cast("string").alias("error")
-    )
+def recorded_documents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Look up ``domain, request_url`` in the recorded documents; NULL status and body when missing.
+
+    The wanted URLs go to the documents, so bodies stay where they are read; URLs without a document
+    follow as rows without a body.
+    """
+    wanted = checked_broadcast(wanted.select("domain", "request_url"))
+    found = docs.select("request_url", "status", "body").join(wanted, "request_url").select("domain", "request_url", "status", "body")
+    missing = wanted.join(docs.select("request_url"), "request_url", "left_anti")
+    return found.unionByName(missing, allowMissingColumns=True)
 
 
 def _documents(docs: DataFrame | None, wanted: DataFrame, fetchers: Fetchers) -> DataFrame:
     if fetchers.documents is not None or docs is None:
         return http.fetch_documents(wanted, fetchers.documents)
-    return _recorded_documents(docs, wanted)
+    return recorded_documents(docs, http.one_per_url(wanted)).withColumn("error", F.lit(None).cast("string"))
 
 
 @dataclass
 class SitemapDocuments:
-    """Persisted root and child sitemap documents of some shops, and the children selected."""
+    """Persisted root and child sitemap documents of some shops, each URL once, and the children selected."""
 
     roots: DataFrame
     children: DataFrame
     child_docs: DataFrame
 
     def parsed(self) -> Crawl:
-        """The crawl these documents make up; of a child fetched for several shops the fullest answer counts."""
-        fullest = F.max_by(F.struct("status", "kind", "locs"), F.struct(F.size("locs"), "status"))
-        child_docs = parse_documents(self.child_docs).groupBy("request_url").agg(fullest.alias("_d")).select("request_url", "_d.*")
-        return Crawl(parse_documents(self.roots, keep=("domain",)), self.children, cut_lineage(child_docs))
+        """The crawl these documents make up."""
+        return Crawl(parse_documents(self.roots, keep=("domain",)), self.children, cut_lineage(parse_documents(self.child_docs)))
+
+    def by_shop(self) -> DataFrame:
+        """``domain, request_url, kind, status, body, error`` for every document that a shop needs.
+
+        A child that several shops list appears for each of them.
+        """
+        listed = checked_broadcast(self.children.select("domain", F.col("child_url").alias("request_url")).distinct())
+        children = self.child_docs.drop("domain").join(listed, "request_url").withColumn("kind", F.lit("child"))
+        roots = self.roots.withColumn("kind", F.lit("root"))
+        return roots.select("domain", "request_url", "kind", "status", "body", "error").unionByName(children)
 
 
 def fetch_sitemaps(steps: RunSteps, shops: DataFrame, docs: DataFrame | None, fetchers: Fetchers) -> SitemapDocuments:

@@ -17,7 +17,7 @@ from linkmend.functions.columns import locale_rank as locale_rank_of
 from linkmend.operators import catalog as cat
 from linkmend.operators import graph, health, matching, monitoring, quality, sitemap
 from linkmend.operators.joins import cut_lineage
-from linkmend.plans.discovery import Discovery, Fetchers, discover, fetch_sitemaps, rebuild_catalog
+from linkmend.plans.discovery import Discovery, Fetchers, discover, fetch_sitemaps, rebuild_catalog, recorded_documents
 from linkmend.plans.refresh import refresh_and_publish, snapshot_changes, weekly_backfill, weekly_snapshots
 from linkmend.schemas import URL_MAPPING
 from linkmend.sources import http
@@ -169,14 +169,8 @@ def sitemap_url_locs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_sitemap_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     job = Job(spark, data_dir, "fetch_sitemap_documents")
-    i = job.inputs
-
-    def lookup() -> DataFrame:
-        wanted = _catalog_domains(i).select("domain", sitemap.root_url().alias("request_url"))
-        found = i.docs.select("request_url", "status", "body").join(wanted.select("request_url"), "request_url", "left_semi")
-        return wanted.join(found, "request_url", "left").select("domain", "request_url", "status", "body")
-
-    return job.steps.step("root_documents", lookup)
+    roots = _catalog_domains(job.inputs).select("domain", sitemap.root_url().alias("request_url"))
+    return job.steps.step("root_documents", lambda: recorded_documents(job.inputs.docs, roots))
 
 
 def sitemap_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -549,12 +543,7 @@ def live_sitemap_fetch(spark: SparkSession, data_dir: str, fetcher: http.Fetcher
     """Download the root and selected child sitemaps of the flagged shops, with status, body and error."""
     job = Job(spark, data_dir, "live_sitemap_fetch")
     flagged = health.domain_vote(_persisted_verdicts(job)).where("needs_fix").select("domain")
-    fetched = fetch_sitemaps(job.steps, flagged, None, Fetchers(documents=fetcher or http.url_fetcher()))
-    cols = ["domain", "request_url", "kind", "status", "body", "error"]
-    return (
-        fetched.roots.withColumn("kind", F.lit("root")).select(*cols)
-        .unionByName(fetched.child_docs.withColumn("kind", F.lit("child")).select(*cols))
-    )
+    return fetch_sitemaps(job.steps, flagged, None, Fetchers(documents=fetcher or http.url_fetcher())).by_shop()
 
 
 # Building blocks, each over the whole input tables
@@ -603,12 +592,7 @@ def fetch_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recorded roots and selected children of every catalog shop, persisted as the fetch result."""
     job = Job(spark, data_dir, "fetch_documents")
     shops = cut_lineage(_catalog_domains(job.inputs))
-    fetched = fetch_sitemaps(job.steps, shops, job.inputs.docs, Fetchers())
-    cols = ["domain", "request_url", "kind", "status", "body"]
-    return (
-        fetched.roots.withColumn("kind", F.lit("root")).select(*cols)
-        .unionByName(fetched.child_docs.withColumn("kind", F.lit("child")).select(*cols))
-    )
+    return fetch_sitemaps(job.steps, shops, job.inputs.docs, Fetchers()).by_shop().drop("error")
 
 
 def partitioned_text_table(spark: SparkSession, data_dir: str) -> DataFrame:

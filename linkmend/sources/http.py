@@ -10,17 +10,21 @@ from __future__ import annotations
 import ssl
 import urllib.error
 import urllib.request
-from collections.abc import Callable
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from linkmend.functions.columns import HTTP_PREFIX, HTTPS_PREFIX
 
 Fetcher = Callable[[str], tuple]
 # Tasks that share the requests; a fixed number, since few bytes of URLs can mean hours of waiting.
 TASKS = 200
+# Answers are handed to Spark in portions of so many rows or characters, whichever comes first.
+PORTION_ROWS, PORTION_TEXT = 1_000, 4 << 20
 
 
 def url_fetcher(timeout: float = 5.0, verify_tls: bool = True, with_body: bool = True,
@@ -58,40 +62,68 @@ def probe_live(sample: DataFrame, fetcher: Fetcher | None = None, per_task: int
         return https, http
 
     def run(batches):
-        with ThreadPoolExecutor(max_workers=per_task) as pool:
-            for pdf in batches:
-                answers = list(pool.map(probe_one, pdf["url"].tolist()))
-                yield pd.DataFrame(
-                    {
-                        "url": pdf["url"],
-                        "domain": pdf["domain"],
-                        "https_status": pd.array([a[0] for a in answers], dtype="Int32"),
-                        "http_status": pd.array([a[1] for a in answers], dtype="Int32"),
-                    }
-                )
+        rows = ((url, domain) for pdf in batches for url, domain in zip(pdf["url"], pdf["domain"]))
+        for part in portions((*row, *answer) for row, answer in answered(rows, probe_one, per_task)):
+            url, domain, https, http = zip(*part)
+            yield pd.DataFrame({"url": url, "domain": domain, "https_status": pd.array(https, dtype="Int32"),
+                                "http_status": pd.array(http, dtype="Int32")})
 
     schema = "url string, domain string, https_status int, http_status int"
-    return sample.repartition(tasks, "domain").mapInPandas(run, schema)
+    return sample.select("url", "domain").repartition(tasks, "domain").mapInPandas(run, schema)
+
+
+def answered(rows: Iterable[tuple], ask: Callable[[str], tuple], at_once: int) -> Iterator[tuple[tuple, tuple]]:
+    """Each row with the answer for its first value, in order, with ``at_once`` requests under way.
+
+    The next request starts only when an answer was taken, so no more than ``at_once`` answers are held.
+    """
+    with ThreadPoolExecutor(max_workers=at_once) as pool:
+        waiting: deque = deque()
+        for row in rows:
+            if len(waiting) == at_once:
+                first, answer = waiting.popleft()
+                yield first, answer.result()
+                del answer
+            waiting.append((row, pool.submit(ask, row[0])))
+        while waiting:
+            first, answer = waiting.popleft()
+            yield first, answer.result()
+            del answer
+
+
+def portions(rows: Iterable[tuple], most_rows: int = PORTION_ROWS, most_text: int = PORTION_TEXT) -> Iterator[list[tuple]]:
+    """Rows in lists that end as soon as they hold so many rows or characters."""
+    part, size = [], 0
+    for row in rows:
+        part.append(row)
+        size += sum(len(x) for x in row if isinstance(x, str))
+        if len(part) >= most_rows or size >= most_text:
+            yield part
+            part, size = [], 0
+    if part:
+        yield part
+
+
+def one_per_url(wanted: DataFrame) -> DataFrame:
+    """``(domain, request_url)`` with each URL once, under the smallest shop that wants it."""
+    return wanted.groupBy("request_url").agg(F.min("domain").alias("domain")).select("domain", "request_url")
 
 
 def fetch_documents(urls: DataFrame, fetcher: Fetcher | None = None, per_task: int = 4,
                     tasks: int = TASKS) -> DataFrame:
-    """Download each ``request_url`` (with its ``domain``): adds ``status``, ``body``, ``error``."""
+    """Download each distinct ``request_url`` once: adds ``status``, ``body``, ``error``.
+
+    A URL that several shops want is fetched under the smallest ``domain``. Bodies are handed on as they
+    arrive, so a task holds a few of them at a time, however many it fetches.
+    """
     fetch = fetcher or url_fetcher()
 
     def run(batches):
-        with ThreadPoolExecutor(max_workers=per_task) as pool:
-            for pdf in batches:
-                got = list(pool.map(fetch, pdf["request_url"].tolist()))
-                yield pd.DataFrame(
-                    {
-                        "domain": pdf["domain"],
-                        "request_url": pdf["request_url"],
-                        "status": pd.array([g[0] for g in got], dtype="Int32"),
-                        "body": [g[1] for g in got],
-                        "error": [g[2] for g in got],
-                    }
-                )
+        rows = ((url, domain) for pdf in batches for url, domain in zip(pdf["request_url"], pdf["domain"]))
+        for part in portions((*row, *answer) for row, answer in answered(rows, fetch, per_task)):
+            url, domain, status, body, error = zip(*part)
+            yield pd.DataFrame({"domain": domain, "request_url": url, "status": pd.array(status, dtype="Int32"),
+                                "body": body, "error": error})
 
     schema = "domain string, request_url string, status int, body string, error string"
-    return urls.select("domain", "request_url").repartition(tasks, "domain").mapInPandas(run, schema)
+    return one_per_url(urls).repartition(tasks, "domain").mapInPandas(run, schema)

@@ -1,5 +1,7 @@
 """Live fetch stages with an injected fetcher; no network is used."""
 
+import uuid
+
 from linkmend.functions.columns import is_broken
 from linkmend.sources import http
 
@@ -31,6 +33,47 @@ def test_fetch_documents_keeps_status_body_and_error(spark):
     assert got == {"s": (200, True, None), "t": (None, False, "ConnectionError: made up")}
 
 
+def test_a_task_holds_few_bodies_and_fetches_a_shared_url_once(spark, tmp_path):
+    def large_documents(url):
+        # Made-up bodies of 3 MB; each request leaves a file that tells how many answers were out at that time.
+        (tmp_path / f"asked-{url.rsplit('/', 1)[-1]}-{uuid.uuid4().hex}").touch()
+        return 200, "x" * 3_000_000, None
+
+    urls = [("a", f"https://a/{i}") for i in range(40)] + [("b", "https://a/7")]
+    df = spark.createDataFrame(urls, "domain string, request_url string")
+    got = http.fetch_documents(df, large_documents, tasks=1).selectExpr("domain", "request_url", "length(body) n").collect()
+    assert sorted((r.domain, r.request_url, r.n) for r in got) == sorted(("a", url, 3_000_000) for _, url in urls[:40])
+    assert len(list(tmp_path.iterdir())) == 40
+
+
+def test_requests_wait_until_answers_are_taken():
+    asked = []
+    rows = http.answered(((i, "row") for i in range(100)), lambda i: (asked.append(i), "x" * 10)[1:], at_once=3)
+    for taken, (row, answer) in enumerate(rows, 1):
+        assert (row, answer) == ((taken - 1, "row"), ("x" * 10,))
+        assert len(asked) <= taken + 3
+    sizes = [len(p) for p in http.portions(((i, "x" * 10, None) for i in range(7)), most_rows=5, most_text=30)]
+    assert sizes == [3, 3, 1]
+    assert [len(p) for p in http.portions(((i, None) for i in range(7)), most_rows=5, most_text=30)] == [5, 2]
+
+
+def test_a_child_that_two_shops_list_is_kept_for_both(spark):
+    from linkmend.plans.discovery import Fetchers, fetch_sitemaps
+    from linkmend.sources.storage import Workspace, storage_root
+
+    def documents(url):
+        # Made-up sitemaps: both shops list the same child on a third host.
+        if url.endswith("/sitemap.xml"):
+            return 200, "<sitemapindex><sitemap><loc>https://cdn/sitemap_products_1.xml</loc></sitemap></sitemapindex>", None
+        return 200, "<urlset><url><loc>https://cdn/products/mug</loc></url></urlset>", None
+
+    steps = Workspace(spark, f"{storage_root(spark)}/test-shared-{uuid.uuid4().hex}").run(None)
+    fetched = fetch_sitemaps(steps, spark.createDataFrame([("s",), ("t",)], "domain string"), None, Fetchers(documents=documents))
+    assert fetched.child_docs.count() == 1
+    assert sorted((r.domain, r.kind) for r in fetched.by_shop().collect()) == [("s", "child"), ("s", "root"), ("t", "child"), ("t", "root")]
+    assert sorted((r.domain, r.url) for r in fetched.parsed().links().collect()) == [(d, "https://cdn/products/mug") for d in "st"]
+
+
 def test_live_jobs_run_over_the_tables_with_a_fake_fetcher(spark, sf_dir):
     from linkmend.plans import jobs
 
