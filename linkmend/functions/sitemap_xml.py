@@ -23,6 +23,9 @@ XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_reco
 ASIDE_PATTERN = r"(?s)<!--.*?-->|<\?.*?\?>"
 # A document type, with or without an internal part in brackets.
 DOCTYPE_PATTERN = r"^<!DOCTYPE[^\[>]*(?:\[[^\]]*\][^>]*)?>\s*"
+# The end of a root element; a body with several may hold several documents in a row.
+ROOT_END = r"</(?:[A-Za-z_][\w.\-]*:)?(?:sitemapindex|urlset)\s*>"
+ROOTS_SCHEMA = "sitemapindex array<string>, urlset array<string>, _corrupt_record string"
 NAME = r"(?:[A-Za-z_][\w.\-]*:)?([A-Za-z_][\w.\-]*)"
 
 
@@ -30,6 +33,19 @@ def parse_body(body: str | Column = "body") -> Column:
     return F.from_xml(col(body), LOCS_SCHEMA, XML_OPTIONS)
 
 
+def _single_root(bare: Column) -> Column:
+    """Whether a body without prolog and comments has one element at its top.
+
+    Bodies with one end tag of a root, nearly all, are settled by that; the others are parsed inside an
+    element of their own, where a second root or a stray end tag shows.
+    """
+    inside = F.from_xml(F.concat(F.lit("<documents>"), bare, F.lit("</documents>")), ROOTS_SCHEMA, XML_OPTIONS)
+    several = sum((F.coalesce(F.size(inside[name]), F.lit(0)) for name in ("sitemapindex", "urlset")), F.lit(0))
+    plain = (F.regexp_count(bare, F.lit(ROOT_END)) == 1) & ~bare.rlike(r"^<[^<>]*/>\s*<")
+    return F.when(plain | bare.rlike(r"^<[^<>]*/>\s*$"), F.lit(True)).otherwise(
+        inside.isNotNull() & inside["_corrupt_record"].isNull() & (several == 1))
+
+
 def root_kind(body: str | Column, parsed: str | Column) -> Column:
     """'sitemapindex' or 'urlset' for a well-formed document with that root, else NULL.
 
@@ -42,7 +58,7 @@ def root_kind(body: str | Column, parsed: str | Column) -> Column:
     root = F.regexp_extract(bare, f"^<{NAME}", 1)
     last = F.regexp_extract(F.substring_index(bare, "</", -1), rf"^{NAME}\s*>\s*$", 1)
     ends_well = (last == root) | bare.rlike(r"^<[^<>]*/>\s*$")
-    well_formed = p.isNotNull() & p["_corrupt_record"].isNull() & ends_well
+    well_formed = p.isNotNull() & p["_corrupt_record"].isNull() & ends_well & _single_root(bare)
     return F.when(well_formed & root.isin("sitemapindex", "urlset"), root)
 
 

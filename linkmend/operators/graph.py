@@ -72,6 +72,31 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
 
 
+def clusters_by_handle(catalog: DataFrame, candidates: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Identity clusters of the ids and links that share a shop's handle, or a row of ``mapping (id, url)``.
+
+    All ids and all links of a ``(domain, producthandle)`` belong together. Each of them is linked to one node for
+    the handle instead of to each other, so the links grow with the rows, not with their pairs. Returns the
+    columns of ``identity_clusters``.
+    """
+    handle = ["domain", "producthandle"]
+    # The first letter tells the kinds of nodes apart and keeps ids the smallest of their component.
+    hub = F.concat(F.lit("h"), "domain", F.lit("\n"), "producthandle")
+    url, own = F.concat(F.lit("u"), "url"), F.concat(F.lit("a"), "id")
+    listed = candidates.where("url is not null").select(*handle, "url").distinct()
+    known = catalog.where("id is not null").select(*handle, "id").distinct()
+    links = (
+        known.join(listed, handle, "left_semi").select(hub.alias("a"), own.alias("b"))
+        .unionByName(listed.join(known, handle, "left_semi").select(hub.alias("a"), url.alias("b")))
+        .unionByName(mapping.where("id is not null and url is not null").select(url.alias("a"), own.alias("b")))
+    )
+    nodes = cut_lineage(star_components(links))
+    kind = F.substring("node", 1, 1)
+    sizes = nodes.groupBy("component").agg(F.count_if(kind == "a").alias("n_ids"), F.count_if(kind == "u").alias("n_urls"))
+    return nodes.where(kind == "a").join(sizes, "component").select(
+        F.substring("node", 2, 2**31 - 1).alias("id"), F.substring("component", 2, 2**31 - 1).alias("cluster"), "n_ids", "n_urls")
+
+
 def identity_clusters(edges: DataFrame) -> DataFrame:
     """Per id: its component's smallest id, and the numbers of ids and URLs in the component."""
     edges = cut_lineage(edges)

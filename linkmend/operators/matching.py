@@ -27,13 +27,19 @@ def handle_match(catalog: DataFrame, candidates: DataFrame, keep: tuple[str, ...
     )
 
 
+def matched_ids(catalog: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The ids that ``handle_match`` gives a link, found without making its pairs."""
+    handles = checked_broadcast(candidates.select("domain", "producthandle").distinct())
+    return catalog.join(handles, ["domain", "producthandle"], "left_semi").select("id").distinct()
+
+
 def stamp_window(matches: DataFrame, as_of: str, days: int = 7) -> DataFrame:
     """Stamp new matches with the run window ``[as_of - days, as_of]`` as ``yyyy-MM-dd`` text."""
     return matches.select("id", "url", window_start(as_of, days).alias("startdate"), window_end(as_of).alias("enddate"))
 
 
 def carry_forward(previous: DataFrame, matches: DataFrame) -> DataFrame:
-    """Previous rows (repeats and NULL URLs kept) of ids that received no new match, dates unchanged.
+    """Previous rows (repeats and NULL URLs kept) of ids that are not in ``matches (id)``, dates unchanged.
 
     The matched ids (flagged shops only) are broadcast when their counted size allows, so the
     previous mapping is filtered where it is read.
@@ -172,7 +178,7 @@ def ambiguous_matches(matches: DataFrame) -> DataFrame:
 
 
 def unmatched_products(catalog: DataFrame, flagged: DataFrame, matches: DataFrame) -> DataFrame:
-    """Catalog products of flagged shops that got no link, with their sorted distinct handles."""
+    """Catalog products of flagged shops whose id is not in ``matches (id)``, with their sorted distinct handles."""
     return (
         catalog.join(checked_broadcast(flagged.select("domain").distinct()), "domain", "left_semi")
         .join(matches.select("id"), "id", "left_anti")

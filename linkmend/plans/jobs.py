@@ -22,9 +22,11 @@ from linkmend.plans.refresh import refresh_and_publish, snapshot_changes, weekly
 from linkmend.schemas import URL_MAPPING
 from linkmend.sources import http
 from linkmend.sources.exchange import append_matches, read_candidates, read_matches, write_candidates
-from linkmend.sources.mapping_store import MappingStore, publish_text_table, register_partitioned_folder
-from linkmend.sources.storage import RunSteps, Workspace, publish_table
-from linkmend.sources.tables import Inputs, input_fingerprint, read_table
+from linkmend.sources.mapping_store import (
+    PARTITIONS, MappingStore, publish_text_table, register_partitioned_folder, replace_rows,
+)
+from linkmend.sources.storage import RunSteps, Workspace, publish_table, write_partitioned
+from linkmend.sources.tables import CatalogTables, Inputs, Source, input_fingerprint, read_table
 
 # Run date of the recorded fetches, and the seed of the URL sample.
 RUN_DATE = "2026-12-01"
@@ -35,12 +37,12 @@ BACKFILL_DATES = ("2026-11-10", "2026-11-17", "2026-11-24", "2026-12-01")
 
 
 class Job:
-    """Inputs, workspace and run steps of one job over one data folder."""
+    """Inputs, workspace and run steps of one job over one data folder or the tables of a catalog."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, name: str, run_id: str | None = None):
+    def __init__(self, spark: SparkSession, source: Source, name: str, run_id: str | None = None):
         self.spark = spark
-        self.inputs = Inputs(spark, data_dir)
-        self.workspace = Workspace.for_job(spark, name, data_dir)
+        self.inputs = Inputs(spark, source)
+        self.workspace = Workspace.for_job(spark, name, source)
         self.steps: RunSteps = self.workspace.run(run_id)
 
     def catalog(self) -> DataFrame:
@@ -222,7 +224,7 @@ def handle_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def carry_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     job = Job(spark, data_dir, "carry_forward")
     d = job.discovery()
-    return matching.carry_forward(job.inputs.mapping, matching.handle_match(d.catalog, d.candidates))
+    return matching.carry_forward(job.inputs.mapping, matching.matched_ids(d.catalog, d.candidates))
 
 
 def unseen_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,7 +265,7 @@ def append_new_mappings(spark: SparkSession, data_dir: str, as_of: str = RUN_DAT
     job = Job(spark, data_dir, "append_new_mappings", f"{table}-{as_of}")
     tables = job.workspace.run(table)
     tables.step("mapping_table", lambda: job.inputs.mapping.select(*URL_MAPPING.fieldNames()),
-                writer=lambda df, path: df.write.partitionBy("startdate", "enddate").parquet(path))
+                writer=lambda df, path: write_partitioned(df, path, PARTITIONS))
     path = tables.location("mapping_table")
     held = job.mapping_store().read(path)
 
@@ -273,7 +275,7 @@ def append_new_mappings(spark: SparkSession, data_dir: str, as_of: str = RUN_DAT
 
     rows = job.steps.step("new_rows", new_rows)
     absent = rows.join(held.select("id", "url"), ["id", "url"], "left_anti")
-    absent.select(*URL_MAPPING.fieldNames()).write.mode("append").partitionBy("startdate", "enddate").parquet(path)
+    write_partitioned(absent.select(*URL_MAPPING.fieldNames()), path, PARTITIONS, mode="append")
     register_partitioned_folder(spark, "appended_mapping", path)
     return rows
 
@@ -309,7 +311,7 @@ def ambiguous_handle_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_catalog_products(spark: SparkSession, data_dir: str) -> DataFrame:
     d = Job(spark, data_dir, "unmatched_catalog_products").discovery()
-    return matching.unmatched_products(d.catalog, d.flagged, matching.handle_match(d.catalog, d.candidates))
+    return matching.unmatched_products(d.catalog, d.flagged, matching.matched_ids(d.catalog, d.candidates))
 
 
 def orphan_sitemap_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -339,8 +341,7 @@ def mapping_history_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     job = Job(spark, data_dir, "product_identity_clusters")
     d = job.discovery()
-    edges = graph.id_url_edges(matching.handle_match(d.catalog, d.candidates), job.inputs.mapping)
-    return graph.identity_clusters(edges)
+    return graph.clusters_by_handle(d.catalog, d.candidates, job.inputs.mapping)
 
 
 # Sinks
@@ -374,7 +375,7 @@ def recover_mapping_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     job = Job(spark, data_dir, "recover_mapping_partitions")
     store = job.workspace.versioned("partition_folders")
     path = store.new_path()
-    job.inputs.mapping.write.partitionBy("startdate", "enddate").parquet(path)
+    write_partitioned(job.inputs.mapping, path, PARTITIONS)
     store.commit(path)
     register_partitioned_folder(spark, "recovered_mapping", path)
     spark.catalog.refreshTable("recovered_mapping")
@@ -397,7 +398,7 @@ def _ingest(job: Job) -> tuple[DataFrame, DataFrame]:
     q = job.steps.step("quarantine", lambda: quarantined)
     v = job.steps.step("observations", lambda: valid)
     if not job.steps.done("appended"):
-        v.write.mode("append").partitionBy("created_date").parquet(job.workspace.path("observations_table"))
+        write_partitioned(v, job.workspace.path("observations_table"), ("created_date",), mode="append")
         q.write.mode("append").parquet(job.workspace.path("quarantine_table"))
         job.steps.step("appended", lambda: q.limit(0))
     return v, q
@@ -481,6 +482,22 @@ def link_repair_run(spark: SparkSession, data_dir: str, run_id: str | None = Non
     return job.publish(d, job.mapping_store().previous_or(given) if continue_published else given, as_of)
 
 
+def catalog_table_repair_run(spark: SparkSession, tables: CatalogTables, as_of: str = RUN_DATE, seed: int = SEED) -> DataFrame:
+    """The weekly run on tables of the session's catalog; the mapping table that it reads gets the refreshed rows.
+
+    A mapping table that doesn't exist counts as empty and is created. After an empty sample it stays as it was,
+    and no rows are returned.
+    """
+    job = Job(spark, tables, "catalog_table_repair_run")
+    d = job.discovery(seed)
+    if d.sample_empty:
+        return spark.createDataFrame([], URL_MAPPING)
+    refreshed = job.steps.step(
+        "refreshed", lambda: matching.refresh_mapping(d.catalog, d.candidates, job.inputs.mapping, as_of))
+    replace_rows(spark, tables.url_mapping, refreshed, job.workspace.versioned("mapping_table").new_path())
+    return read_table(spark, tables, "url_mapping")
+
+
 def next_weekly_repair_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two successive weekly runs: the second starts from the mapping that the first one published."""
     link_repair_run(spark, data_dir, job_name="next_weekly_repair_run")

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from linkmend.functions.columns import created_date, product_key
 from linkmend.operators.matching import best_candidates, handle_match, merge_links
-from linkmend.sources.mapping_store import MappingStore
-from linkmend.sources.storage import RunSteps
+from linkmend.schemas import URL_MAPPING
+from linkmend.sources.mapping_store import PARTITIONS, MappingStore
+from linkmend.sources.storage import RunSteps, write_partitioned
 
 
 def refresh_and_publish(
@@ -26,13 +27,10 @@ def refresh_and_publish(
     """
     previous = previous if previous is not None else store.previous_or(None)
 
-    def write_snapshot(df: DataFrame, path: str) -> None:
-        df.select("id", "url", "startdate", "enddate").write.partitionBy("startdate", "enddate").parquet(path)
-
     steps.step(
         "mapping_snapshot",
         lambda: merge_links(new_links, previous, as_of),
-        writer=write_snapshot,
+        writer=lambda df, path: write_partitioned(df.select(*URL_MAPPING.fieldNames()), path, PARTITIONS),
         reader=lambda s, p: s.read.parquet(p),
         store=store.snapshots,
     )

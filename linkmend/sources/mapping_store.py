@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linkmend.schemas import URL_MAPPING
-from linkmend.sources.storage import Versioned, publish_table
+from linkmend.sources.storage import Versioned, publish_table, write_partitioned
 
 MAPPING_DDL = "id string, url string, startdate string, enddate string"
 PARTITIONS = ("startdate", "enddate")
@@ -49,7 +50,7 @@ class MappingStore:
 
     def publish(self, mapping: DataFrame) -> DataFrame:
         path = self.snapshots.new_path()
-        mapping.select("id", "url", "startdate", "enddate").write.partitionBy(*PARTITIONS).parquet(path)
+        write_partitioned(mapping.select(*URL_MAPPING.fieldNames()), path, PARTITIONS)
         self.snapshots.commit(path)
         return publish_table(self.spark, self.name, path, MAPPING_DDL, PARTITIONS)
 
@@ -74,7 +75,7 @@ def publish_text_table(spark: SparkSession, name: str, path: str, mapping: DataF
     """
     options = {"quote": '"', "escape": '"', "header": "false", "nullValue": "\\N",
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    mapping.select("id", "url", "startdate", "enddate").write.partitionBy(*PARTITIONS).options(**options).csv(path)
+    write_partitioned(mapping.select(*URL_MAPPING.fieldNames()), path, PARTITIONS, file_format="csv", **options)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({MAPPING_DDL}) USING csv "
         f"OPTIONS (quote '\"', escape '\"', header 'false', multiLine 'true', nullValue '\\\\N', "
@@ -84,3 +85,39 @@ def publish_text_table(spark: SparkSession, name: str, path: str, mapping: DataF
     spark.catalog.recoverPartitions(name)
     spark.catalog.refreshTable(name)
     return spark.table(name)
+
+
+def replace_rows(spark: SparkSession, name: str, rows: DataFrame, path: str) -> None:
+    """Replace all rows of the catalog table ``name``, whatever its format, by ``rows`` stored at ``path``.
+
+    The new rows are complete before the table changes. A plain table is then pointed to them. A partitioned
+    one, whose catalog entry lists its partitions, gives its name to the new table and stays as
+    ``<name>__before_<version>``. Columns are matched by name, and those that ``rows`` lacks become NULL. A table that
+    doesn't exist is created. ``rows`` may come from the table itself.
+    """
+    version = path.rsplit("-", 1)[-1]
+    fresh = f"{name}__{version}"
+    if not spark.catalog.tableExists(name):
+        write_partitioned(rows, path, PARTITIONS)
+        spark.sql(f"CREATE TABLE {name} ({rows._jdf.schema().toDDL()}) USING parquet PARTITIONED BY ({', '.join(PARTITIONS)}) LOCATION '{path}'")
+        spark.catalog.recoverPartitions(name)
+        return
+    columns = spark.catalog.listColumns(name)
+    partitions = [c.name for c in columns if c.isPartition]
+    spark.sql(f"CREATE TABLE {fresh} LIKE {name} LOCATION '{path}'")
+    known = {c.lower() for c in rows.columns}
+    ordered = rows.select(*(
+        (F.col(f"`{c.name}`") if c.name.lower() in known else F.lit(None)).cast(c.dataType).alias(c.name) for c in columns))
+    (ordered.hint("rebalance", *partitions) if partitions else ordered).write.insertInto(fresh)
+    if partitions:
+        before = f"{name}__before_{version}"
+        spark.sql(f"ALTER TABLE {name} RENAME TO {before}")
+        try:
+            spark.sql(f"ALTER TABLE {fresh} RENAME TO {name}")
+        except Exception:
+            spark.sql(f"ALTER TABLE {before} RENAME TO {name}")
+            raise
+    else:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.sql(f"DROP TABLE {fresh}")  # only the entry made above; its files now belong to the table
+    spark.catalog.refreshTable(name)

@@ -120,15 +120,15 @@ class FileStore:
 
 
 class Workspace:
-    """Folders of one job over one data folder, under the session's shared storage root."""
+    """Folders of one job over one source of tables, under the session's shared storage root."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
     @classmethod
-    def for_job(cls, spark: SparkSession, job: str, data_dir: str) -> Workspace:
-        digest = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
+    def for_job(cls, spark: SparkSession, job: str, source: object) -> Workspace:
+        digest = hashlib.sha1(str(source).encode()).hexdigest()[:12]
         return cls(spark, f"{storage_root(spark)}/linkmend/{job}/{digest}")
 
     def path(self, *parts: str) -> str:
@@ -187,6 +187,16 @@ def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def write_partitioned(df: DataFrame, path: str, columns: tuple[str, ...], mode: str = "errorifexists",
+                      file_format: str = "parquet", **options: str) -> None:
+    """Write ``df`` into one folder for each value of ``columns``, in files that follow the size of the data.
+
+    Rows of one value meet before the write, so a value has one file rather than one for each task. A
+    value with more data than Spark's advisory partition size is split over several tasks and files.
+    """
+    df.hint("rebalance", *columns).write.mode(mode).format(file_format).options(**options).partitionBy(*columns).save(path)
+
+
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
