@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +30,13 @@ SEPARATOR = 0
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def load_tokenizer(json_text: str):
-    """A fast encoder for a byte-level BPE vocabulary in the ``tokenizers`` JSON format."""
+def load_tokenizer(json_text: str) -> Callable[[str], list[int]]:
+    """A fast function that gives a text's ids, for a byte-level BPE vocabulary in the ``tokenizers`` JSON format.
+
+    The fast encoder gives up on very long runs of white space; ``tokenizers`` itself encodes such texts.
+    """
     import tiktoken
+    from tokenizers import Tokenizer
 
     spec = json.loads(json_text)
     printable = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or 174 <= b <= 255]
@@ -40,7 +44,15 @@ def load_tokenizer(json_text: str):
     byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(hidden)}
     special = {t["content"]: t["id"] for t in spec.get("added_tokens", ())}
     ranks = {bytes(byte_of[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
+    fast = tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
+
+    def encode(text: str) -> list[int]:
+        try:
+            return fast.encode(text, allowed_special="all", disallowed_special=())
+        except ValueError:
+            return Tokenizer.from_str(json_text).encode(text, add_special_tokens=False).ids
+
+    return encode
 
 
 class _Plan:
@@ -134,13 +146,13 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, keep_id
         vocabulary = f.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = load_tokenizer(vocabulary)
+        encode = load_tokenizer(vocabulary)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
                 own, piece, start, length, crc, ids = [], [], [], [], [], []
                 for row, text in enumerate(part.column("text")):
-                    found = encoder.encode(text.as_py() or "", allowed_special="all", disallowed_special=())
+                    found = encode(text.as_py() or "")
                     found = np.array([*found, SEPARATOR], "<u4")
                     first = len(found) % capacity or capacity
                     cuts = [0, *range(first, len(found) + 1, capacity)]
