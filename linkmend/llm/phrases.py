@@ -188,6 +188,6 @@ def collocations(docs: DataFrame, longest: int = 3, support: int = 10, covered_p
         scored.join(longer, ["lang", "phrase"], "left")
         .where(F.col("longer").isNull() | (100 * F.col("longer") < covered_percent * F.col("a")))
         .select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
-        .withColumn("rank", F.row_number().over(place).cast("long")).where(F.col("rank") <= most)
-        .join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+        .withColumn("rank", F.row_number().over(place)).where(F.col("rank") <= most)
+        .join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
     )
