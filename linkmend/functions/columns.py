@@ -25,6 +25,11 @@ def product_key(domain: str | Column = "domain", productid: str | Column = "prod
     return F.concat(col(domain), F.lit("_"), col(productid))
 
 
+def shop_of(key: str | Column = "id") -> Column:
+    """The shop in a product key: the text before its last ``_``, NULL without one."""
+    return F.when(F.contains(col(key), F.lit("_")), F.regexp_replace(col(key), "_[^_]*$", ""))
+
+
 def last_segment(c: str | Column, sep: str = "/") -> Column:
     """Text after the last ``sep``; the whole text when ``sep`` is absent, empty after a trailing one."""
     return F.substring_index(col(c), sep, -1)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkmend.functions.columns import last_segment, locale_rank, sorted_join, window_end, window_start
+from linkmend.functions.columns import last_segment, locale_rank, shop_of, sorted_join, window_end, window_start
 from linkmend.operators.joins import checked_broadcast, cut_lineage
 
 MAPPING_COLUMNS = ["id", "url", "startdate", "enddate"]
@@ -150,13 +150,12 @@ def audit_links(mapping: DataFrame, links: DataFrame, outcomes: DataFrame) -> Da
 
     A link is delisted only if all of the shop's sitemaps were read and list some links.
     """
-    shop = F.when(F.contains("id", F.lit("_")), F.regexp_replace("id", "_[^_]*$", ""))
     listed = links.select("domain", "url").distinct().withColumn("_listed", F.lit(True))
     read_in_full = outcomes.groupBy("domain").agg(F.bool_and(F.col("outcome") == "ok").alias("_ok")).where("_ok")
     complete = read_in_full.join(listed.select("domain"), "domain", "left_semi").select("domain", F.lit(True).alias("_complete"))
     state = F.when(F.col("_listed"), F.lit("listed")).when(F.col("_complete"), F.lit("delisted")).otherwise(F.lit("unknown"))
     return (
-        mapping.where(F.col("url").isNotNull()).select(*MAPPING_COLUMNS, shop.alias("domain"))
+        mapping.where(F.col("url").isNotNull()).select(*MAPPING_COLUMNS, shop_of("id").alias("domain"))
         .join(listed, ["domain", "url"], "left")
         .join(complete, "domain", "left")
         .select(*MAPPING_COLUMNS, "domain", state.alias("state"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,15 +23,22 @@ def refresh_and_publish(
 ) -> DataFrame:
     """Merge new links ``(id, url)`` with the previous mapping and publish the result as a new snapshot.
 
-    A missing previous mapping counts as empty. The snapshot goes to a new folder of the store, and the
-    table is repointed only once it is complete, so readers never see a partial snapshot. A finished run
-    started again returns its own snapshot and leaves the table at the newest one.
+    A missing previous mapping counts as empty.
     """
     previous = previous if previous is not None else store.previous_or(None)
+    return publish_snapshot(steps, store, lambda: merge_links(new_links, previous, as_of))
+
 
+def publish_snapshot(steps: RunSteps, store: MappingStore, build: Callable[[], DataFrame]) -> DataFrame:
+    """Publish the mapping that ``build`` returns as a new snapshot and read it back.
+
+    The snapshot goes to a new folder of the store, and the table is repointed only once it is complete, so
+    readers never see a partial snapshot. A finished run started again returns its own snapshot and leaves
+    the table at the newest one.
+    """
     steps.step(
         "mapping_snapshot",
-        lambda: merge_links(new_links, previous, as_of),
+        build,
         writer=lambda df, path: write_partitioned(df.select(*URL_MAPPING.fieldNames()), path, PARTITIONS),
         reader=lambda s, p: s.read.parquet(p),
         store=store.snapshots,

@@ -104,6 +104,20 @@ def portions(rows: Iterable[tuple], most_rows: int = PORTION_ROWS, most_text: in
         yield part
 
 
+def probe_links(links: DataFrame, fetcher: Fetcher | None = None, per_task: int = 4, tasks: int = TASKS) -> DataFrame:
+    """``(url, status)`` for each distinct full ``url`` of ``links (domain, url)``; NULL if nothing answered."""
+    fetch = fetcher or url_fetcher(with_body=False)
+
+    def run(batches):
+        rows = ((url,) for pdf in batches for url in pdf["request_url"])
+        for part in portions((url, answer[0]) for (url,), answer in answered(rows, fetch, per_task)):
+            url, status = zip(*part)
+            yield pd.DataFrame({"url": url, "status": pd.array(status, dtype="Int32")})
+
+    distinct = one_per_url(links.where("url is not null").select("domain", F.col("url").alias("request_url")))
+    return distinct.repartition(tasks, "domain").mapInPandas(run, "url string, status int")
+
+
 def one_per_url(wanted: DataFrame) -> DataFrame:
     """``(domain, request_url)`` with each URL once, under the smallest shop that wants it."""
     return wanted.groupBy("request_url").agg(F.min("domain").alias("domain")).select("domain", "request_url")

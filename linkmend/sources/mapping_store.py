@@ -87,6 +87,17 @@ def publish_text_table(spark: SparkSession, name: str, path: str, mapping: DataF
     return spark.table(name)
 
 
+def read_plain_text_mapping(spark: SparkSession, path: str) -> DataFrame:
+    """A mapping kept as unquoted ``id,url`` lines in ``startdate=.../enddate=...`` folders.
+
+    The id ends at the first comma, and everything behind it is the URL. ``\\N`` stands for NULL.
+    """
+    lines = spark.read.schema("value string, startdate string, enddate string").option("lineSep", "\n").text(path)
+    mapping_id = F.substring_index("value", ",", 1)
+    url = F.substring("value", F.length(mapping_id) + 2, F.length("value"))
+    return lines.select(mapping_id.alias("id"), F.nullif(url, F.lit("\\N")).alias("url"), "startdate", "enddate")
+
+
 def replace_rows(spark: SparkSession, name: str, rows: DataFrame, path: str) -> None:
     """Replace all rows of the catalog table ``name``, whatever its format, by ``rows`` stored at ``path``.
 
