@@ -31,7 +31,9 @@ from linkmend.operators.joins import cut_lineage
 BREAKS = np.isin(np.arange(256), np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8))
 _FOLD = np.where(BREAKS, 32, LOWER).astype(np.uint8)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-WORDS_PER_SHARD = 2_000_000
+WORDS_PER_SHARD = 1_500_000
+# Phrases handed to Spark at once.
+ROWS_PER_BATCH = 1 << 16
 UNKNOWN = "und"
 
 
@@ -99,7 +101,9 @@ def _mined(docs: DataFrame, length: int, known: BitFilter, support: int) -> Data
             *_, (_, _, codes) = _phrases(shard, length, known)
             codes, n = np.unique(codes, return_counts=True)
             codes, n = codes[n >= support], n[n >= support]
-            yield pa.record_batch([pa.array(codes.view(np.int64)), pa.array(n)], names=["code", "n"])
+            for at in range(0, len(codes), ROWS_PER_BATCH):
+                part = slice(at, at + ROWS_PER_BATCH)
+                yield pa.record_batch([pa.array(codes[part].view(np.int64)), pa.array(n[part])], names=["code", "n"])
             yield pa.record_batch([pa.array([None], pa.int64()), pa.array([1])], names=["code", "n"])
 
     return docs.mapInArrow(run, "code long, n long")
@@ -127,11 +131,11 @@ def _counted(docs: DataFrame, longest: int, known: BitFilter) -> DataFrame:
                 found = known.known(codes)
                 _, first, n = np.unique(codes[found], return_index=True, return_counts=True)
                 at = at[found][first]
-                text = _texts(shard, at)
-                for k in range(1, length):
-                    text = pc.binary_join_element_wise(text, _texts(shard, at + k), pa.scalar(" ", pa.large_string()))
-                yield pa.record_batch([langs.take(pa.array(shard.langs[at])), text.cast(pa.string()),
-                                       pa.array(np.full(len(at), length, np.int32)), pa.array(n)], names=columns)
+                for k in range(0, len(at), ROWS_PER_BATCH):
+                    part, count = at[k:k + ROWS_PER_BATCH], n[k:k + ROWS_PER_BATCH]
+                    text = pc.binary_join_element_wise(*(_texts(shard, part + i) for i in range(length)), pa.scalar(" ", pa.large_string()))
+                    yield pa.record_batch([langs.take(pa.array(shard.langs[part])), text.cast(pa.string()),
+                                           pa.array(np.full(len(part), length, np.int32)), pa.array(count)], names=columns)
 
     return docs.mapInArrow(run, "lang string, phrase string, words int, n long")
 
