@@ -31,7 +31,7 @@ from linkmend.operators.joins import cut_lineage
 BREAKS = np.isin(np.arange(256), np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8))
 _FOLD = np.where(BREAKS, 32, LOWER).astype(np.uint8)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-WORDS_PER_SHARD = 1_500_000
+WORDS_PER_SHARD = 750_000
 # Phrases handed to Spark at once.
 ROWS_PER_BATCH = 1 << 16
 UNKNOWN = "und"
@@ -98,7 +98,9 @@ def _mined(docs: DataFrame, length: int, known: BitFilter, support: int) -> Data
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _shards(batches, []):
-            *_, (_, _, codes) = _phrases(shard, length, known)
+            codes = shard.codes[:0]
+            for _, _, codes in _phrases(shard, length, known):  # only the longest are counted
+                pass
             codes, n = np.unique(codes, return_counts=True)
             codes, n = codes[n >= support], n[n >= support]
             for at in range(0, len(codes), ROWS_PER_BATCH):
