@@ -32,6 +32,7 @@ from linkmend.operators.joins import cut_lineage
 
 SEED = 42
 VALUES_PER_TASK = 50_000
+SHINGLES_AT_ONCE = 1 << 16
 
 
 def _joined_words(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -44,30 +45,32 @@ def _joined_words(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     gaps = words.starts[inner] - 1
     data[gaps] = 32
     keep[gaps] = True
-    moved = np.concatenate([[0], np.cumsum(keep)])
-    return data[keep], moved[words.starts], moved[words.ends], words.rows
+    sizes = words.ends - words.starts
+    starts = np.cumsum(sizes + inner) - sizes
+    return data[keep], starts, starts + sizes, words.rows
 
 
 def fingerprints_of(chunk: Chunk, shingle: int) -> np.ndarray:
-    """The 64-bit fingerprint of each text: bit set if it is in over half of the shingles' hashes."""
+    """The 64-bit fingerprint of each text: bit set if it is in over half of the shingles' hashes.
+
+    Shingles are hashed in portions, so a very long text needs little more memory than its words.
+    """
     data, starts, ends, rows = _joined_words(chunk)
-    out, view, digest = np.zeros(chunk.rows, np.uint64), memoryview(data.tobytes()), xxhash.xxh64_intdigest
+    view, digest = memoryview(data), xxhash.xxh64_intdigest
     n = np.diff(rows)
     count = np.where(n > 0, np.maximum(n - shingle + 1, 1), 0)
-    of = np.repeat(np.arange(chunk.rows), count)
-    place = np.arange(len(of)) - np.repeat(np.cumsum(count) - count, count)
-    first = rows[:-1][of] + place
-    last = np.minimum(first + shingle, rows[1:][of]) - 1
-    hashes = np.fromiter(
-        (digest(view[a:b], SEED) for a, b in zip(starts[first].tolist(), ends[last].tolist())), np.uint64, len(of))
-    some = np.flatnonzero(count)
-    if len(some):
+    bounds = np.concatenate([[0], np.cumsum(count)])
+    ones = np.zeros((chunk.rows, 64), np.int32)
+    for at in range(0, bounds[-1], SHINGLES_AT_ONCE):
+        number = np.arange(at, min(at + SHINGLES_AT_ONCE, bounds[-1]))
+        row = np.searchsorted(bounds, number, "right") - 1
+        first = rows[row] + number - bounds[row]
+        last = np.minimum(first + shingle, rows[row + 1]) - 1
+        hashes = np.fromiter((digest(view[a:b], SEED) for a, b in zip(starts[first].tolist(), ends[last].tolist())), np.uint64, len(row))
         bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-        bounds = (np.cumsum(count) - count)[some]
-        ones = np.add.reduceat(bits, bounds, axis=0, dtype=np.int32)
-        major = 2 * ones > count[some][:, None]
-        out[some] = np.packbits(major, axis=1, bitorder="little").view(np.uint64).ravel()
-    return out
+        heads = np.flatnonzero(np.diff(row, prepend=-1))
+        ones[row[heads]] += np.add.reduceat(bits, heads, axis=0, dtype=np.int32)
+    return np.packbits(2 * ones > count[:, None], axis=1, bitorder="little").view(np.uint64).ravel()
 
 
 def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:

@@ -100,9 +100,27 @@ def find_words(data: np.ndarray, bounds: np.ndarray) -> Words:
     return Words(starts, np.flatnonzero(closes) + 1, np.searchsorted(starts, bounds))
 
 
-def word_hashes(data: np.ndarray, words: Words) -> np.ndarray:
-    """A 64-bit hash of each word's bytes."""
-    return Spans(BYTE_CODES[data]).hashes(words.starts, words.ends)
+def word_hashes(data: np.ndarray, words: Words, block: int = CHUNK_BYTES) -> np.ndarray:
+    """A 64-bit hash of each word's bytes, equal to that of ``Spans`` over the bytes' codes.
+
+    The bytes are summed in blocks of which only the sums at word ends are kept, so a very long text needs
+    memory for its words, not for several numbers a byte. A word may cross any number of blocks.
+    """
+    power, inverse = _powers(_BASE, min(block, len(data)) + 1), _powers(_INVERSE, min(block, len(data)) + 1)
+    before, after, shift = (np.zeros(len(words.starts), np.uint64) for _ in range(3))
+    total, scale, unscale = np.uint64(0), np.ones(1, np.uint64), np.ones(1, np.uint64)
+    for at in range(0, len(data), block):
+        codes = BYTE_CODES[data[at:at + block]]
+        sums = np.zeros(len(codes) + 1, np.uint64)
+        np.cumsum(codes * power[:len(codes)], out=sums[1:])
+        sums = sums * scale + total
+        first = slice(*np.searchsorted(words.starts, [at, at + len(codes)]))
+        last = slice(*np.searchsorted(words.ends, [at + 1, at + len(codes) + 1]))
+        before[first] = sums[words.starts[first] - at]
+        shift[first] = inverse[words.starts[first] - at] * unscale
+        after[last] = sums[words.ends[last] - at]
+        total, scale, unscale = sums[-1], scale * power[len(codes)], unscale * inverse[len(codes)]
+    return mix((after - before) * shift)
 
 
 def per_row_sums(values: np.ndarray, rows: np.ndarray) -> np.ndarray:
