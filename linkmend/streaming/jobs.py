@@ -22,7 +22,7 @@ from linkmend.streaming.catalog import catalog_stream, dedup_stream, handle_coun
 from linkmend.streaming.crawl_counts import DAY_COUNTS, OPEN_COUNTS, daily_count_stream, newly_closed
 from linkmend.streaming.keyed_table import KeyedTable
 from linkmend.streaming.sources import folder_stream, table_stream
-from linkmend.streaming.upserts import ANSWERS, MAPPING_ROWS, MappingMerger, VoteMerger
+from linkmend.streaming.upserts import ANSWERS, NEW_LINKS, MappingMerger, VoteMerger
 
 HANDLE_COUNTS = "id string, domain string, producthandle string, n_rows long"
 
@@ -131,12 +131,11 @@ def stream_mapping_upsert(spark: SparkSession, data_dir: str, run_id: str | None
     """Mapping merged by id as each flagged shop's candidate links arrive."""
     r = StreamRun(spark, data_dir, "stream_mapping_upsert", run_id)
     d = r.job.discovery()
-    merger = MappingMerger(d.catalog, KeyedTable(spark, r.path("mapping"), ["id"], MAPPING_ROWS), RUN_DATE)
-    merger.start(r.job.inputs.mapping)
+    merger = MappingMerger(d.catalog, KeyedTable(spark, r.path("new_links"), ["id"], NEW_LINKS), RUN_DATE)
     source = r.job.steps.location("candidates_csv")
     options = {"header": "true", "escape": '"', "nullValue": "\\N", "multiLine": "true"}
     if max_files_per_trigger:
         options["maxFilesPerTrigger"] = str(max_files_per_trigger)
     links = folder_stream(spark, source, CANDIDATES, fmt="csv", **options)
     r.run(links.writeStream.foreachBatch(merger.merge), "links")
-    return merger.table.current().select("id", "url", "startdate", "enddate")
+    return merger.mapping(r.job.inputs.mapping)

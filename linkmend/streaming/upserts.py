@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
 
 from linkmend.operators.health import domain_vote, judge, probe_answers
-from linkmend.operators.matching import best_link, handle_match, stamp_window
+from linkmend.operators.joins import cut_lineage
+from linkmend.operators.matching import best_candidates, best_link, handle_match, merge_links, stamp_window
 from linkmend.streaming.keyed_table import KeyedTable
-from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
 
 # Probe answers per stored URL, as merged so far.
 ANSWERS = StructType(
@@ -20,10 +21,8 @@ ANSWERS = StructType(
         StructField("has_http", BooleanType(), True),
     ]
 )
-# Mapping rows with where they came from: the previous mapping or this run's matches.
-MAPPING_ROWS = StructType(
-    [StructField(c, StringType(), True) for c in ("id", "url", "startdate", "enddate", "origin")]
-)
+# The best new link of each id so far.
+NEW_LINKS = StructType([StructField("id", StringType(), True), StructField("url", StringType(), True)])
 
 
 class VoteMerger:
@@ -64,24 +63,21 @@ class VoteMerger:
 class MappingMerger:
     """Merges each batch of candidate links into the mapping by id.
 
-    New matches replace every previous row of their id; across batches the new matches of one id
-    are compared by the best-link order, so the final table equals one refresh over all links.
+    The stream's matches are kept in a table of their own, one best link for each id, so a batch reads
+    what earlier batches matched and never the mapping. A new match replaces every previous row of its id,
+    which ``mapping`` does when it is read: the result equals one refresh over all links.
     """
 
-    def __init__(self, catalog: DataFrame, table: KeyedTable, as_of: str):
+    def __init__(self, catalog: DataFrame, links: KeyedTable, as_of: str):
         self.catalog = catalog
-        self.table = table
+        self.links = links
         self.as_of = as_of
 
-    def start(self, previous: DataFrame) -> None:
-        """Epoch 0: the best previous row of each id."""
-        if not self.table.has_commits():
-            self.table.write(best_link(previous).withColumn("origin", F.lit("previous")), 0)
-
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        epoch = batch_id + 1
-        fresh = stamp_window(handle_match(self.catalog, batch), self.as_of)
-        earlier_new = self.table.current(before=epoch, only_keys=fresh).where(F.col("origin") == "new")
-        rows = best_link(fresh.unionByName(earlier_new.drop("origin")))
-        self.table.write(rows.withColumn("origin", F.lit("new")), epoch)
+        fresh = cut_lineage(handle_match(self.catalog, best_candidates(batch)))
+        known = self.links.current(before=batch_id, only_keys=fresh)
+        self.links.write(best_link(stamp_window(fresh.unionByName(known), self.as_of)), batch_id)
 
+    def mapping(self, previous: DataFrame) -> DataFrame:
+        """The best row of each id after the batches merged so far, with ``previous`` as the mapping before them."""
+        return merge_links(self.links.current(), previous, self.as_of)

@@ -1,13 +1,12 @@
 """CSV exchange files, published snapshots, run steps that survive a stop."""
 
-import pytest
-
 from linkmend.plans import jobs
 from linkmend.sources.tables import Inputs
 from linkmend.schemas import URL_MAPPING
 from linkmend.sources.exchange import append_matches, read_candidates, read_matches, write_candidates
 from linkmend.sources.mapping_store import MappingStore
-from linkmend.sources.storage import Workspace, storage_root
+from linkmend.sources.storage import RunSteps, Workspace, storage_root
+from tests.compare import TABLES, normalized
 
 
 def test_candidates_csv_round_trip(spark):
@@ -41,26 +40,40 @@ def test_snapshot_replaces_the_table_as_a_whole(spark):
     assert dict(spark.table("test_mapping").dtypes)["startdate"] == "string"
 
 
-def test_resumed_run_reuses_finished_steps(spark, sf_dir):
+def test_run_stopped_after_every_step_publishes_the_same_mapping(spark, sf_dir, monkeypatch):
     class Stop(Exception):
         pass
 
-    run_id = f"test-resume-{id(spark)}"
-    job = jobs.Job(spark, sf_dir, "test_resume", run_id)
+    finished, start = [], RunSteps.__init__
+
+    def stop_after_each(self, *args):
+        start(self, *args)
 
-    def stop_after_roots(step):
-        if step == "sitemap_roots":
+        def stop(step):
+            finished.append(step)
             raise Stop()
 
-    job.steps.hooks.append(stop_after_roots)
-    with pytest.raises(Stop):
-        job.discovery()
-    resumed = jobs.Job(spark, sf_dir, "test_resume", run_id)
-    verdicts_before = resumed.steps.location("probe_verdicts")
-    d = resumed.discovery()
-    assert resumed.steps.location("probe_verdicts") == verdicts_before
-    fresh = jobs.Job(spark, sf_dir, "test_resume_fresh").discovery()
-    assert sorted(map(tuple, d.candidates.collect()), key=str) == sorted(map(tuple, fresh.candidates.collect()), key=str)
+        self.hooks.append(stop)
+
+    expected = jobs.link_repair_run(spark, sf_dir, job_name="never_stopped")
+    monkeypatch.setattr(RunSteps, "__init__", stop_after_each)
+    for _ in range(20):
+        try:
+            got = jobs.link_repair_run(spark, sf_dir, run_id=f"test-{id(finished)}", job_name="often_stopped")
+            break
+        except Stop:
+            pass
+    assert len(finished) == len(set(finished))  # no finished step ran again
+    assert {"catalog", "probe_verdicts", "sitemap_roots", "sitemap_children", "mapping_snapshot"} <= set(finished)
+    assert normalized(got.collect()) == normalized(expected.select(*got.columns).collect())
+
+
+def test_an_empty_sample_publishes_nothing(spark, sf_dir, tmp_path):
+    for name in TABLES:
+        table = spark.read.parquet(f"{sf_dir}/{name}.parquet")
+        (table.limit(0) if name == "shop_products" else table).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert jobs.link_repair_run(spark, str(tmp_path)).count() == 0
+    assert jobs.Job(spark, str(tmp_path), "link_repair_run").mapping_store().read_current() is None
 
 
 def test_link_repair_run_publishes_one_row_per_id(spark, sf_dir):

@@ -14,7 +14,7 @@ from linkmend.plans import jobs
 from linkmend.sources.tables import Inputs
 from linkmend.streaming import jobs as stream_jobs
 from linkmend.streaming.keyed_table import KeyedTable
-from linkmend.streaming.upserts import MAPPING_ROWS, MappingMerger
+from linkmend.streaming.upserts import NEW_LINKS, MappingMerger
 from tests.compare import normalized
 
 
@@ -66,12 +66,11 @@ def test_vote_stream_over_several_files_equals_batch(spark, split_dir):
 def test_mapping_merged_in_several_batches_equals_one_refresh(spark, split_dir):
     job = jobs.Job(spark, split_dir, "merged_in_batches")
     found = job.discovery()
-    merger = MappingMerger(found.catalog, KeyedTable(spark, job.steps.root + "/merged", ["id"], MAPPING_ROWS), jobs.RUN_DATE)
-    merger.start(job.inputs.mapping)
+    merger = MappingMerger(found.catalog, KeyedTable(spark, job.steps.root + "/merged", ["id"], NEW_LINKS), jobs.RUN_DATE)
     for batch in (0, 1, 2, 2):  # the last one is replayed
         merger.merge(found.candidates.where(F.pmod(F.xxhash64("url"), F.lit(3)) == batch), batch)
     expected = job.refreshed(found)
-    assert rows(merger.table.current().select(*expected.columns)) == rows(expected)
+    assert rows(merger.mapping(job.inputs.mapping).select(*expected.columns)) == rows(expected)
 
 
 def test_daily_counts_never_exceed_the_batch_counts(spark, split_dir):
