@@ -1,14 +1,17 @@
 """Find content that already stands in a document with a smaller id, over any number of documents.
 
-Content is given as lists of 64-bit codes for each document. Codes are dealt into tasks by value, and every
-task reads its documents by rising id. So the first document with a code is the smallest, and a task
-needs to remember each distinct code once, however many documents share it. Codes that several documents
-of one piece of input share are settled there, and only the first of them is looked up among all others.
+Content is given as lists of 64-bit codes for each document. Codes are dealt into shares by value, and every
+share is read by rising document id. So the first document with a code is the smallest, and a task
+needs to remember each distinct code of one share once, however many documents have it. Codes that several
+documents of one piece of input share are settled there, and only the first of them is looked up among all others.
+The number of shares follows the corpus, the number of tasks only up to a limit: then a task works through several
+shares, one after the other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +21,11 @@ from pyspark.sql import functions as F
 
 from linkmend.llm.textcode import mix
 
-CODES_PER_TASK = 4_000_000
+CODES_PER_SHARE = 4_000_000
 CODES_PER_BLOCK = 2_000_000
-# Small corpora are spread over this many tasks as well.
-LEAST_TASKS = 32
+# Small corpora are spread over this many shares as well.
+LEAST_SHARES = 32
+MOST_TASKS = 20_000
 _LEAST_ID = -(2**63)
 
 
@@ -35,10 +39,10 @@ def without_ids(result: DataFrame) -> DataFrame:
     return result.withColumn("doc_id", F.nullif(F.col("doc_id"), F.lit(_LEAST_ID)))
 
 
-def tasks_for(docs: DataFrame, bytes_per_code: float) -> int:
-    """How many tasks share the codes of all texts, if there is one for so many bytes of text."""
+def shares_for(docs: DataFrame, bytes_per_code: float) -> int:
+    """Into how many shares the codes of all texts are dealt, if there is one for so many bytes of text."""
     size = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
-    return max(LEAST_TASKS, int(size / bytes_per_code / CODES_PER_TASK))
+    return max(LEAST_SHARES, int(size / bytes_per_code / CODES_PER_SHARE))
 
 
 def code_lists(rows: np.ndarray, deal: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[pa.Array]]:
@@ -63,16 +67,16 @@ def in_smaller(codes: np.ndarray, owners: np.ndarray) -> np.ndarray:
     return found
 
 
-def lookups(ids: pa.Array, rows: np.ndarray, deal: np.ndarray, tasks: int, **columns: np.ndarray) -> pa.RecordBatch:
-    """``(doc_id, deal, known, *columns)``: a chunk's codes by document and by the task that ``deal`` gives them.
+def lookups(ids: pa.Array, rows: np.ndarray, deal: np.ndarray, shares: int, **columns: np.ndarray) -> pa.RecordBatch:
+    """``(doc_id, deal, known, *columns)``: a chunk's codes by document and by the share that ``deal`` gives them.
 
     The last column holds the codes to look up. Those that a smaller id of the same chunk has are
-    ``known`` and dealt by document, so a passage of very many documents doesn't gather in one task.
+    ``known`` and dealt by document, so a passage of very many documents doesn't gather in one share.
     """
     owners = np.asarray(ids)[rows]
     known = in_smaller(list(columns.values())[-1], owners)
-    task = np.where(known, mix(owners.view(np.uint64)), deal) % np.uint64(tasks)
-    rows, group, lists = code_lists(rows, task.astype(np.int64) * 2 + known, *columns.values())
+    share = np.where(known, mix(owners.view(np.uint64)), deal) % np.uint64(shares)
+    rows, group, lists = code_lists(rows, share.astype(np.int64) * 2 + known, *columns.values())
     return pa.record_batch([ids.take(pa.array(rows)), pa.array((group // 2).astype(np.int32)), pa.array(group % 2 == 1), *lists],
                            names=["doc_id", "deal", "known", *columns])
 
@@ -103,9 +107,26 @@ def ordered_blocks(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[p
         yield pa.concat_batches(held)
 
 
-def dealt(coded: DataFrame, tasks: int) -> DataFrame:
-    """Rows with a column ``deal`` sent to the task of that number, there by rising ``doc_id``."""
-    return coded.repartitionById(tasks, F.col("deal")).sortWithinPartitions("doc_id")
+def _cut_at_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        deal = np.asarray(batch.column("deal"))
+        bounds = [0, *(np.flatnonzero(deal[1:] != deal[:-1]) + 1), len(deal)]
+        for a, b in zip(bounds, bounds[1:]):
+            if b > a:
+                yield batch.slice(a, b - a)
+
+
+def by_share(
+    coded: DataFrame, shares: int, settle: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str,
+) -> DataFrame:
+    """Apply ``settle`` to the rows of each share (column ``deal``) by itself, in the order of ``doc_id``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, share in groupby(_cut_at_shares(batches), lambda batch: batch.column("deal")[0].as_py()):
+            yield from settle(share)
+
+    tasks = coded.repartitionById(min(shares, MOST_TASKS), F.col("deal"))
+    return tasks.sortWithinPartitions("deal", "doc_id").mapInArrow(run, schema)
 
 
 def _seen_before(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,12 +153,12 @@ def _seen_before(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(ids[rows]), lists], names=["doc_id", "codes"])
 
 
-def seen_before(coded: DataFrame, tasks: int) -> DataFrame:
+def seen_before(coded: DataFrame, shares: int) -> DataFrame:
     """``(doc_id, codes)``: each document's codes that also occur in a document with a smaller id.
 
     ``coded`` has the rows of ``lookups``. A document can have several rows, before and after.
     """
-    return dealt(coded, tasks).select("doc_id", "known", "codes").mapInArrow(_seen_before, "doc_id long, codes array<long>")
+    return by_share(coded, shares, _seen_before, "doc_id long, codes array<long>")
 
 
 def covered(n: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

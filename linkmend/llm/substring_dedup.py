@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from linkmend.llm.repeats import by_document, covered, flat, lookups, seen_before, tasks_for, with_ids, without_ids
+from linkmend.llm.repeats import by_document, covered, flat, lookups, seen_before, shares_for, with_ids, without_ids
 from linkmend.llm.textcode import Chunk, Spans, find_words, text_chunks, word_hashes
 
 
@@ -31,13 +31,13 @@ def _windows(chunk: Chunk, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return Spans(word_hashes(chunk.data, words)).hashes(first, first + size), first, row[first], words
 
 
-def _emit(size: int, tasks: int):
+def _emit(size: int, shares: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in text_chunks(batch.column("text")):
                 codes, _, row, _ = _windows(chunk, size)
                 ids = batch.column("doc_id").slice(chunk.first, chunk.rows)
-                yield lookups(ids, row, codes >> np.uint64(32), tasks, codes=codes)
+                yield lookups(ids, row, codes >> np.uint64(32), shares, codes=codes)
 
     return run
 
@@ -72,8 +72,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     ``kept_text`` has the remaining words with one space between them.
     """
     docs = with_ids(docs)
-    tasks = tasks_for(docs, 6)
-    coded = docs.mapInArrow(_emit(window, tasks), "doc_id long, deal int, known boolean, codes array<long>")
-    joined = by_document(docs, seen_before(coded, tasks), ["codes"])
+    shares = shares_for(docs, 6)
+    coded = docs.mapInArrow(_emit(window, shares), "doc_id long, deal int, known boolean, codes array<long>")
+    joined = by_document(docs, seen_before(coded, shares), ["codes"])
     return without_ids(joined.mapInArrow(
         _remove(window), "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string"))

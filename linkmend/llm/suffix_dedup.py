@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkmend.llm.repeats import (
-    by_document, code_lists, covered, dealt, flat, lookups, ordered_blocks, seen_before, split_known, tasks_for,
+    by_document, by_share, code_lists, covered, flat, lookups, ordered_blocks, seen_before, shares_for, split_known,
     with_ids, without_ids,
 )
 from linkmend.llm.textcode import BYTE_CODES, Chunk, Spans, text_chunks
@@ -76,7 +76,7 @@ def samples(chunk: Chunk, window: int, short: int) -> Samples:
     return Samples(least[head], spans.hashes(first, last + window), row[head], first, last, spans)
 
 
-def _emit_names(window: int, short: int, tasks: int):
+def _emit_names(window: int, short: int, shares: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in text_chunks(batch.column("text")):
@@ -84,7 +84,7 @@ def _emit_names(window: int, short: int, tasks: int):
                 # Half a hash is enough to group samples: samples that share it by chance are only looked into.
                 group = s.short.astype(np.uint32)
                 ids = batch.column("doc_id").slice(chunk.first, chunk.rows)
-                yield lookups(ids, s.row, s.short >> np.uint64(32), tasks, short=group, name=s.name)
+                yield lookups(ids, s.row, s.short >> np.uint64(32), shares, short=group, name=s.name)
 
     return run
 
@@ -139,7 +139,7 @@ def _open_windows(s: Samples, chosen: np.ndarray, window: int) -> tuple[np.ndarr
     return s.spans.hashes(start, start + window), start, np.repeat(s.row[chosen], n)
 
 
-def _emit_windows(window: int, short: int, tasks: int):
+def _emit_windows(window: int, short: int, shares: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in text_chunks(batch.column("text")):
@@ -147,7 +147,7 @@ def _emit_windows(window: int, short: int, tasks: int):
                 chosen = _own(s.name, s.row, batch.column("open").slice(chunk.first, chunk.rows))
                 codes, _, row = _open_windows(s, chosen, window)
                 ids = batch.column("doc_id").slice(chunk.first, chunk.rows)
-                yield lookups(ids, row, codes >> np.uint64(32), tasks, codes=codes)
+                yield lookups(ids, row, codes >> np.uint64(32), shares, codes=codes)
 
     return run
 
@@ -184,15 +184,14 @@ def remove_repeated_strings(docs: DataFrame, window: int = 50, short: int = 20)
     ``kept`` holds the remaining bytes, which need not be valid UTF-8.
     """
     docs = with_ids(docs)
-    tasks = tasks_for(docs, (window - short + 2) / 2)
-    names = docs.mapInArrow(_emit_names(window, short, tasks), "doc_id long, deal int, known boolean, short array<int>, name array<long>")
-    settled = cut_lineage(dealt(names, tasks).select("doc_id", "known", "short", "name").mapInArrow(
-        _settle, "doc_id long, settled array<long>, open array<long>"))
+    shares = shares_for(docs, (window - short + 2) / 2)
+    names = docs.mapInArrow(_emit_names(window, short, shares), "doc_id long, deal int, known boolean, short array<int>, name array<long>")
+    settled = cut_lineage(by_share(names, shares, _settle, "doc_id long, settled array<long>, open array<long>"))
     marked = by_document(docs, settled, ["settled", "open"])
     coded = marked.where(F.size("open") > 0).select("doc_id", "text", "open").mapInArrow(
-        _emit_windows(window, short, tasks), "doc_id long, deal int, known boolean, codes array<long>")
+        _emit_windows(window, short, shares), "doc_id long, deal int, known boolean, codes array<long>")
     found = settled.withColumn("codes", F.array().cast("array<long>")).unionByName(
-        seen_before(coded, tasks), allowMissingColumns=True)
+        seen_before(coded, shares), allowMissingColumns=True)
     return without_ids(by_document(docs, found, ["settled", "open", "codes"]).mapInArrow(
         _remove(window, short),
         "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"))
