@@ -3,15 +3,17 @@
 The patterns find e-mail and IP addresses, payment cards and phone numbers in their full forms. People
 also write numbers and addresses in shorter forms that no pattern accepts alone. So every text becomes a
 small graph: its nodes are the matches and all other mentions that look alike (runs of digits, words
-around an ``@``). Each mention is tied to the words beside it, and mentions with equal content are linked
-however far apart they stand. Belief propagation then gives linked mentions consistent labels.
+around an ``@``). Each mention is tied to the words beside it, neighbours in a list ("A, B or C") are tied to each
+other, and mentions with equal content are linked however far apart they stand. Loopy belief propagation then
+gives tied mentions consistent labels.
 
 A mention linked to a match takes its kind from the match. Any other can only be a phone number or an
-e-mail address, and only if the words beside it say so: some words are known from the start, and others
-are learned from what stands beside the matches and beside the other mentions. All counts are of texts
+e-mail address, and only if its neighbours or the words beside it say so: some words are known from the start, and
+others are learned from what stands beside the matches and beside the other mentions. All counts are of texts
 and only their rates matter, so more data of the same sort changes no label.
 
-Matches of the patterns always stay. A null text counts as empty. Offsets are code points, ends exclusive.
+Matches of the patterns always stay. A null text counts as empty. Repeated rows are judged alike, each on its own.
+Offsets are code points, ends exclusive.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -28,6 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkmend.llm.textcode import per_row_sums, text_chunks, texts
+from linkmend.operators.joins import cut_lineage
 
 KINDS = ("email", "ip", "card", "phone")
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -38,6 +42,9 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NUMBER = re.compile(r"[0-9](?:[ ().-]{0,2}[0-9]){6,}")
 _AROUND_AT = re.compile(r"[^\s@]{1,64}@[^\s@]{0,255}")
 _NO_DIGIT = re.compile(r"[^0-9]+")
+_DIGITS = re.compile(r"[0-9]+")
+# What may stand between neighbours in a list: a sign, a short word, or both.
+_LIST_GAP = re.compile(r"[\s)>]*[,;/|&]?\s*(?:([^\W\d_]{1,3})\s)?[\s(<+]*")
 _WORD = re.compile(r"[^\W\d_]+")
 _DATE = re.compile(r"(19|20)\d\d[-. ]+\d\d?[-. ]+\d\d?|\d\d?[-. ]+\d\d?[-. ]+(19|20)\d\d|(19|20)\d\d[- ]+(19|20)\d\d")
 # Words that tell a kind from the start, and words that tell of other numbers.
@@ -48,8 +55,11 @@ _CUES = {
 }
 _OTHER = """order invoice id isbn issn ref reference ticket serial version article token code bestellung rechnung
     commande facture pedido factura"""
+_KNOWN = frozenset(" ".join([*_CUES.values(), _OTHER]).split())
 # Log-odds of a kind for a mention without any telling word, and the most that a word adds or takes.
 _ALONE, _MOST = -2.0, 3.0
+# Digits of a number: the shortest phone number without its area, and the longest card number.
+_FEWEST_DIGITS, _MOST_DIGITS = 7, 19
 _TELLING = np.isin(np.arange(256), np.frombuffer(b"@0123456789", np.uint8))
 
 
@@ -95,11 +105,42 @@ def base_spans(text: str) -> list[Span]:
     return found
 
 
+def _split(sizes: list[int]) -> int:
+    """How many groups of digits make one number in a run of groups with these sizes; 0 if it is no number.
+
+    Equal sequences of groups are numbers of their own. Short groups of one size make the longest number they can.
+    """
+    n = len(sizes)
+    units = [k for k in range(1, min(n, _MOST_DIGITS) + 1)
+             if n % k == 0 and _FEWEST_DIGITS <= sum(sizes[:k]) <= _MOST_DIGITS and sizes == sizes[:k] * (n // k)]
+    longest = len(set(sizes)) == 1 and sizes[0] < _FEWEST_DIGITS
+    return (max if longest else min)(units, default=0)
+
+
+def numbers(text: str) -> Iterator[tuple[int, int]]:
+    """The spans of all numbers that could be personal data; numbers side by side are told apart.
+
+    A group of seven or more digits ends its number if another number can follow.
+    """
+    for m in _NUMBER.finditer(text):
+        groups = [g.span() for g in _DIGITS.finditer(text, *m.span())]
+        sizes = [b - a for a, b in groups]
+        rest, first = sum(sizes), 0
+        for i, size in enumerate(sizes):
+            rest -= size
+            if i + 1 == len(sizes) or size >= _FEWEST_DIGITS <= rest:
+                unit = _split(sizes[first:i + 1])
+                for k in range(first, i + 1, unit) if unit else ():
+                    yield groups[k][0], groups[k + unit - 1][1]
+                first = i + 1
+
+
 class Mentions(NamedTuple):
     """Nodes of a text's graph: spans, label of the pattern matches (-1: none), the kind that an unlinked
-    mention could be (-1: none), the words beside it from the nearest on, its group, and links.
+    mention could be (-1: none), the words beside it from the nearest on, its group, links, and neighbours.
 
     Mentions with the same content are a group, and all are linked to one of them: a match if there is one.
+    Neighbours are mentions of one form that follow each other in a list.
     """
 
     spans: list[tuple[int, int]]
@@ -108,6 +149,7 @@ class Mentions(NamedTuple):
     beside: list[list[str]]
     groups: list[list[int]]
     links: np.ndarray
+    neighbours: np.ndarray
 
 
 def _could_be(text: str, start: int, end: int) -> int:
@@ -127,29 +169,51 @@ def _beside(text: str, start: int, end: int) -> list[str]:
     return before + _WORD.findall(text[end:end + 30].lower())[:1]
 
 
+def _content(mention: str) -> str:
+    """What equal mentions share: an address without its host, all digits of a card, the last nine of a phone number."""
+    local, at, _ = mention.lower().partition("@")
+    if at:
+        return "@" + local.strip("<>()[]\"',;:")
+    digits = _NO_DIGIT.sub("", local)
+    return mention if mention.count(".") == 3 else digits if len(digits) > 15 else digits[-9:]
+
+
+def _alike(a: str, b: str) -> bool:
+    """Whether two mentions have one form: both addresses, or numbers that end in groups of one size."""
+    if "@" in a or "@" in b:
+        return "@" in a and "@" in b
+    return len(_NO_DIGIT.split(a)[-1]) == len(_NO_DIGIT.split(b)[-1])
+
+
 def mentions(text: str, base: list[Span]) -> Mentions:
-    """The pattern matches of a text and the other mentions like them, linked by equal content."""
+    """The pattern matches of a text and the other mentions like them, with their links and neighbours."""
     nodes = {(s.start, s.end): KINDS.index(s.kind) for s in base}
     taken = sorted(nodes)
     starts = np.array([a for a, _ in taken])
     reach = np.maximum.accumulate([b for _, b in taken]) if taken else np.zeros(0, int)
-    for pattern in (_NUMBER, _AROUND_AT):
-        for m in pattern.finditer(text):
-            k = int(np.searchsorted(starts, m.end())) - 1
-            if k < 0 or reach[k] <= m.start():
-                nodes.setdefault(m.span(), -1)
+    for a, b in chain(numbers(text), (m.span() for m in _AROUND_AT.finditer(text))):
+        k = int(np.searchsorted(starts, b)) - 1
+        if k < 0 or reach[k] <= a:
+            nodes.setdefault((a, b), -1)
     spans = sorted(nodes)
     same = defaultdict(list)
     for i, (a, b) in enumerate(spans):
-        local, at, _ = text[a:b].lower().partition("@")
-        same["@" + local.strip("<>()[]\"',;:") if at else _NO_DIGIT.sub("", local)[-9:]].append(i)
+        same[_content(text[a:b])].append(i)
     links = []
     for group in same.values():
         centre = next((i for i in group if nodes[spans[i]] >= 0), group[0])
         links += [(centre, i) for i in group if i != centre]
-    return Mentions(spans, np.array([nodes[s] for s in spans], int),
-                    [_could_be(text, a, b) if nodes[a, b] < 0 else -1 for a, b in spans],
-                    [_beside(text, a, b) for a, b in spans], list(same.values()), np.array(links, int).reshape(-1, 2))
+    labels = np.array([nodes[s] for s in spans], int)
+    could_be = [_could_be(text, a, b) if nodes[a, b] < 0 else -1 for a, b in spans]
+    neighbours = []
+    for i, ((a, b), (c, d)) in enumerate(zip(spans, spans[1:])):
+        kind = max(labels[i], could_be[i])
+        if kind >= 0 and kind == max(labels[i + 1], could_be[i + 1]) and b <= c <= b + 12:
+            gap = _LIST_GAP.fullmatch(text, b, c)
+            if gap and (gap[1] or "").lower() not in _KNOWN and _alike(text[a:b], text[c:d]):
+                neighbours.append((i, i + 1))
+    return Mentions(spans, labels, could_be, [_beside(text, a, b) for a, b in spans], list(same.values()),
+                    np.array(links, int).reshape(-1, 2), np.array(neighbours, int).reshape(-1, 2))
 
 
 class Weights(NamedTuple):
@@ -195,14 +259,20 @@ def _text_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                "yes": pa.array(yes, pa.bool_()), "n": pa.array(list(counts.values()), pa.int64())})
 
 
-def learn(docs: DataFrame, most_words: int = 10_000) -> Weights:
-    """Count the weights on all texts; only the ``most_words`` most frequent words reach the Spark driver."""
+def learn(docs: DataFrame, rarest: int = 50_000) -> Weights:
+    """Count the weights on all texts.
+
+    A word counts if at least one in ``rarest`` of all words beside mentions is this one. So at most ``rarest`` words
+    reach the Spark driver, and which ones depends on their share, not on the size of the corpus.
+    """
     counts = texts(docs).where("text is not null").select("text").mapInArrow(
         _text_counts, "word string, kind int, yes boolean, n long")
-    rows = counts.groupBy("word", "kind").agg(
+    counted = cut_lineage(counts.groupBy("word", "kind").agg(
         F.sum(F.when(F.col("yes"), F.col("n")).otherwise(0)).alias("yes"),
-        F.sum(F.when(F.col("yes"), 0).otherwise(F.col("n"))).alias("no"),
-    ).orderBy(F.col("word") != "", F.desc(F.col("yes") + F.col("no")), "word", "kind").limit(most_words).collect()
+        F.sum(F.when(F.col("yes"), 0).otherwise(F.col("n"))).alias("no")))
+    either = F.col("yes") + F.col("no")
+    total = counted.where("word <> ''").agg(F.sum(either)).first()[0] or 0
+    rows = counted.where((F.col("word") == "") | (either * rarest >= total)).collect()
     totals = {r["kind"]: (r["yes"], r["no"]) for r in rows if not r["word"]}
     words = {}
     for r in rows:
@@ -218,13 +288,31 @@ def learn(docs: DataFrame, most_words: int = 10_000) -> Weights:
     return Weights(words | _known_words(), link)
 
 
+def _tied(n: int, edges: np.ndarray) -> np.ndarray:
+    """How many mentions each one is tied to, directly or through others, itself included."""
+    top = np.arange(n)
+    while len(edges):
+        low = np.minimum(top[edges[:, 0]], top[edges[:, 1]])
+        new = top.copy()
+        for side in (0, 1):
+            np.minimum.at(new, edges[:, side], low)
+            np.minimum.at(new, top[edges[:, side]], low)
+        new = new[new]
+        if (new == top).all():
+            break
+        top = new
+    return np.bincount(top, minlength=n)[top]
+
+
 def propagate(found: Mentions, weights: Weights, rounds: int = 20) -> np.ndarray:
     """Each mention's most likely label after belief propagation; -1 means no personal data.
 
-    Pattern matches are observed and keep their label. The sum-product messages of all links are
-    updated together, and damped so that they settle.
+    Pattern matches are observed and keep their label. Mentions tied together need the evidence that one alone would.
+    The sum-product messages of all ties are updated together, and damped so that they settle.
     """
     n, states = len(found.spans), len(KINDS) + 1
+    edges = np.concatenate([found.links, found.neighbours])
+    alone = _ALONE / _tied(n, edges)
     own = np.full((n, states), -50.0)
     for group in found.groups:
         kinds = {int(k) for k in found.labels[group] if k >= 0}
@@ -236,18 +324,20 @@ def propagate(found: Mentions, weights: Weights, rounds: int = 20) -> np.ndarray
             if kinds:
                 own[i, list(kinds)] = _ALONE
             elif (kind := found.could_be[i]) >= 0:
-                own[i, kind] = _ALONE / len(group) + _told(found.beside[i], kind, weights.words)
+                own[i, kind] = alone[i] + _told(found.beside[i], kind, weights.words)
     belief = own.copy()
-    if len(found.links):
-        source, target = np.concatenate([found.links, found.links[:, ::-1]]).T
-        back = np.roll(np.arange(len(source)), len(found.links))
-        agree = np.exp(np.where(np.eye(states, dtype=bool), weights.link, 0.0))
+    if len(edges):
+        source, target = np.concatenate([edges, edges[:, ::-1]]).T
+        back = np.roll(np.arange(len(source)), len(edges))
+        # Equal labels at both ends count more, by the weight of the tie.
+        more = np.expm1(np.tile(np.repeat([weights.link, _MOST], [len(found.links), len(found.neighbours)]), 2))[:, None]
         messages = np.zeros((len(source), states))
         for _ in range(rounds):
             total = own.copy()
             np.add.at(total, target, messages)
             sent = total[source] - messages[back]
-            new = np.log(np.exp(sent - sent.max(axis=1, keepdims=True)) @ agree)
+            odds = np.exp(sent - sent.max(axis=1, keepdims=True))
+            new = np.log(odds.sum(axis=1, keepdims=True) + more * odds)
             messages = 0.5 * messages + 0.5 * (new - new.max(axis=1, keepdims=True))
         np.add.at(belief, target, messages)
     best = belief.argmax(axis=1)
