@@ -23,13 +23,18 @@ from pyspark.sql import functions as F
 from linkmend.llm.textcode import LOWER, Chunk, mix, per_row_sums, text_chunks, texts
 
 UNKNOWN = "und"
+# More than people write in.
+MOST_LANGUAGES = 1000
 _ASCII_LETTER = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
 _FOLD = np.where(_ASCII_LETTER | (np.arange(256) >= 128), LOWER, 32).astype(np.uint8)
 
 
 @dataclass(frozen=True)
 class NgramFilter:
-    """``slots[j]`` has bit i set if an n-gram of ``languages[i]`` falls on slot j."""
+    """Bit i of row ``slots[j]`` is set if an n-gram of ``languages[i]`` falls on slot j.
+
+    A row is one word of 8 to 64 bits, or several words of 64 bits if there are more languages.
+    """
 
     languages: tuple[str, ...]
     slots: np.ndarray
@@ -38,6 +43,12 @@ class NgramFilter:
     default: int
 
 
+def _bit(masks: np.ndarray, i: int) -> np.ndarray:
+    """Bit i of every row of masks."""
+    word, place = divmod(i, 8 * masks.itemsize)
+    return masks[:, word] >> masks.dtype.type(place) & masks.dtype.type(1)
+
+
 def _grams(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
     """Codes of all 4-byte n-grams of a chunk's folded texts, and the rows' bounds in them."""
     folded = _FOLD[chunk.data]
@@ -84,14 +95,15 @@ def learn(labelled: DataFrame, texts_per_language: int = 4000, grams_per_languag
     Each language learns from about ``texts_per_language`` texts, chosen by a hash of ``doc_id``, and
     keeps its ``grams_per_language`` most frequent n-grams. An n-gram counts for a language only if it is
     at least ``least_rate`` times as frequent there as in the language that uses it most. What reaches the Spark driver is bounded
-    by these parameters and by the number of languages, which may be at most 64.
+    by these parameters and by the number of languages. More than ``MOST_LANGUAGES`` are an error: the column then
+    holds something else. Repeated rows count as often as they occur.
     """
     known = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
-    totals = {r["lang"]: r["count"] for r in known.groupBy("lang").count().limit(65).collect()}
+    totals = {r["lang"]: r["count"] for r in known.groupBy("lang").count().limit(MOST_LANGUAGES + 1).collect()}
     if not totals:
-        return NgramFilter((), np.zeros(1 << log2_slots, np.uint8), probes, np.zeros(0), 0)
-    if len(totals) > 64:
-        raise ValueError("more than 64 languages")
+        return NgramFilter((), np.zeros((1 << log2_slots, 1), np.uint8), probes, np.zeros(0), 0)
+    if len(totals) > MOST_LANGUAGES:
+        raise ValueError(f"more than {MOST_LANGUAGES} languages")
     languages = tuple(sorted(totals))
     share = F.create_map(*(F.lit(x) for lang in languages for x in (lang, min(1.0, texts_per_language / totals[lang]))))
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
@@ -109,14 +121,14 @@ def learn(labelled: DataFrame, texts_per_language: int = 4000, grams_per_languag
         .select("lang", "gram")
         .toPandas()
     )
-    width = next(w for w in (8, 16, 32, 64) if len(languages) <= w)
-    slots = np.zeros(1 << log2_slots, f"uint{width}")
+    width = next((w for w in (8, 16, 32) if len(languages) <= w), 64)
+    slots = np.zeros((1 << log2_slots, -(-len(languages) // width)), f"uint{width}")
     chance = np.zeros(len(languages))
     for i, lang in enumerate(languages):
         codes = best.loc[best["lang"] == lang, "gram"].to_numpy(np.uint32)
         for at in _slots(codes, len(slots), probes):
-            slots[at] |= slots.dtype.type(1 << i)
-        chance[i] = np.mean(slots >> slots.dtype.type(i) & slots.dtype.type(1)) ** probes
+            slots[at, i // width] |= slots.dtype.type(1 << i % width)
+        chance[i] = np.mean(_bit(slots, i)) ** probes
     return NgramFilter(languages, slots, probes, chance, max(range(len(languages)), key=lambda i: totals[languages[i]]))
 
 
@@ -129,7 +141,7 @@ def _predict_chunk(model: NgramFilter, chunk: Chunk) -> tuple[np.ndarray, np.nda
     n = np.maximum(np.diff(rows), 1)
     evidence = np.zeros((len(model.languages), chunk.rows))
     for i, chance in enumerate(model.chance):
-        known = per_row_sums(masks >> masks.dtype.type(i) & masks.dtype.type(1), rows)
+        known = per_row_sums(_bit(masks, i), rows)
         evidence[i] = np.maximum(0, (known / n - chance) / (1 - chance))
     total = evidence.sum(axis=0)
     best = np.where(total > 0, evidence.argmax(axis=0), model.default)
