@@ -1,5 +1,6 @@
 """Live fetch stages with an injected fetcher; no network is used."""
 
+import ssl
 import uuid
 
 from linkmend.functions.columns import is_broken
@@ -27,6 +28,15 @@ def test_probe_live_retries_over_http_only_after_a_failure(spark):
     assert got == {"ok": (200, None, False), "moved": (404, 200, False), "dead": (None, None, True)}
 
 
+def test_requests_share_the_trusted_certificates(monkeypatch):
+    loaded, load = [], ssl.create_default_context
+    monkeypatch.setattr(ssl, "create_default_context", lambda *args, **kwargs: loaded.append(1) or load(*args, **kwargs))
+    http._opener.cache_clear()
+    # Hosts under .invalid never exist, so every request fails.
+    answers = [http.url_fetcher()(f"{scheme}://shop{i}.invalid/") for i in range(5) for scheme in ("https", "http")]
+    assert len(loaded) == 1 and all(a[:2] == (None, None) and a[2] for a in answers)
+
+
 def test_fetch_documents_keeps_status_body_and_error(spark):
     urls = spark.createDataFrame([("s", "https://s/sitemap.xml"), ("t", "https://t/other.xml")], "domain string, request_url string")
     got = {r.domain: (r.status, r.body is not None, r.error) for r in http.fetch_documents(urls, fake_fetcher).collect()}
