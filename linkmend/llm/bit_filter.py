@@ -23,6 +23,12 @@ class BitFilter:
             bits = np.frombuffer(bytes(part["bits"]), np.uint8)
             self._bytes[(part["bucket"] - 1) * len(bits):][:len(bits)] |= bits
 
+    def __or__(self, other: BitFilter) -> BitFilter:
+        """The codes of both filters, which have the same size."""
+        both = BitFilter(8 * len(self._bytes))
+        both._bytes = self._bytes | other._bytes
+        return both
+
     def known(self, codes: np.ndarray) -> np.ndarray:
         bit = codes & self._mask
         return self._bytes[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 > 0

@@ -345,6 +345,21 @@ def test_items_that_share_an_opening_are_told_apart(spark):
     assert sorted(found) == sorted((n + i, i) for n in (1000, 2000, 3000) for i, _ in items)
 
 
+def test_items_are_found_by_a_shared_opening_when_changes_hit_all_their_own_seeds(spark):
+    rng = np.random.default_rng(14)
+    opening = sentence(rng, 30)
+    items = [(i, f"{opening} {sentence(rng, 10)}") for i in range(40)]
+    texts = [(100 + i, f"{opening} {sentence(rng, 10)}") for i in range(40)]
+    for i, text in items:
+        words = text.split()
+        for place in (30, 31, 32, 33, 35, 36, 37, 38):
+            words[place] = "changed"
+        texts.append((i, " ".join(words)))
+    frame = spark.createDataFrame(texts, "doc_id long, text string")
+    found = decontamination.find_items(frame, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["n_same"]) for r in found) == [(i, i, 32) for i, _ in items]
+
+
 def test_items_under_eight_words_are_found_whole(spark):
     items = [(n, " ".join(f"w{n}{k}" for k in range(n))) for n in range(8)] + [(9, "w10 x")]
     texts = [(n, f"a {text.upper()}, b") for n, text in items] + [(20, "w40 w41 x w42 w43 w10"), (21, "w70 w71 w72 w73 w74 w75 w77")]
