@@ -46,8 +46,9 @@ def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     model = language_id.learn(docs)
     if not model.languages:
         return docs
-    least = LEAST_KNOWN * language_id.usual_share(docs, model)
-    found = language_id.predict(_keyed(docs), model)
+    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"), F.col("lang").isNotNull().alias("labelled"))
+    found = cut_lineage(language_id.predict(docs.select(key.alias("doc_id"), "text"), model))
+    least = LEAST_KNOWN * language_id.usual_share(found.where("doc_id.labelled"))
     return _picked(docs, found.where((F.col("lang_pred") == language_id.UNKNOWN) | (F.col("known") < least)), "left_anti")
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkmend.llm.textcode import LOWER, Chunk, mix, per_row_sums, text_chunks, texts
+from linkmend.operators.joins import cut_lineage
 
 UNKNOWN = "und"
 # More than people write in.
@@ -88,27 +89,24 @@ def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"lang": pa.array([lang] * len(gram)), "gram": gram.astype(np.int64), "n": n})
 
 
-def learn(labelled: DataFrame, texts_per_language: int = 4000, grams_per_language: int = 20_000,
-          least_rate: float = 0.25, log2_slots: int = 20, probes: int = 2) -> NgramFilter:
-    """Fit the filter on rows ``(doc_id, text, lang)``; rows with a null text or language are ignored.
+def learn(labelled: DataFrame, grams_per_language: int = 20_000, least_rate: float = 0.25, log2_slots: int = 20,
+          probes: int = 2) -> NgramFilter:
+    """Fit the filter on rows ``(text, lang)``; rows with a null text or language are ignored.
 
-    Each language learns from about ``texts_per_language`` texts, chosen by a hash of ``doc_id``, and
-    keeps its ``grams_per_language`` most frequent n-grams. An n-gram counts for a language only if it is
-    at least ``least_rate`` times as frequent there as in the language that uses it most. What reaches the Spark driver is bounded
-    by these parameters and by the number of languages. More than ``MOST_LANGUAGES`` are an error: the column then
+    Each language learns from all its texts and keeps its ``grams_per_language`` most frequent n-grams. An n-gram
+    counts for a language only if it is at least ``least_rate`` times as frequent there as in the language that uses it
+    most. What reaches the Spark driver is bounded by these parameters and by the number of languages. More than ``MOST_LANGUAGES`` are an error: the column then
     holds something else. Repeated rows count as often as they occur.
     """
-    known = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
+    known = labelled.select("text", "lang").where("text is not null and lang is not null")
     totals = {r["lang"]: r["count"] for r in known.groupBy("lang").count().limit(MOST_LANGUAGES + 1).collect()}
     if not totals:
         return NgramFilter((), np.zeros((1 << log2_slots, 1), np.uint8), probes, np.zeros(0), 0)
     if len(totals) > MOST_LANGUAGES:
         raise ValueError(f"more than {MOST_LANGUAGES} languages")
     languages = tuple(sorted(totals))
-    share = F.create_map(*(F.lit(x) for lang in languages for x in (lang, min(1.0, texts_per_language / totals[lang]))))
-    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
-    counts = chosen.select("text", "lang").mapInArrow(_gram_counts, "lang string, gram long, n long")
-    summed = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    counts = known.mapInArrow(_gram_counts, "lang string, gram long, n long")
+    summed = cut_lineage(counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     sizes = {r["lang"]: r["n"] for r in summed.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
     size = F.create_map(*(F.lit(x) for lang in languages for x in (lang, sizes.get(lang, 1))))
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
@@ -176,10 +174,6 @@ def predict(docs: DataFrame, model: NgramFilter) -> DataFrame:
     return texts(docs).mapInArrow(run, f"doc_id {key}, lang_pred string, score double, known double")
 
 
-def usual_share(labelled: DataFrame, model: NgramFilter, sample_texts: int = 20_000) -> float:
-    """The median of ``known`` over about ``sample_texts`` labelled texts, chosen by a hash of their content."""
-    rows = labelled.where("text is not null and lang is not null")
-    share = min(1.0, sample_texts / max(1, rows.count()))
-    chosen = rows.where(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1_000_000)) < share * 1_000_000)
-    found = predict(chosen, model).where(F.col("lang_pred") != UNKNOWN)
-    return found.agg(F.percentile_approx("known", 0.5)).first()[0] or 0.0
+def usual_share(predicted: DataFrame) -> float:
+    """The median of ``known`` over all predicted texts that have a letter."""
+    return predicted.where(F.col("lang_pred") != UNKNOWN).agg(F.percentile_approx("known", 0.5)).first()[0] or 0.0

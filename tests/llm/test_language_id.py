@@ -58,3 +58,11 @@ def test_predictions_equal_those_of_plain_sets(spark, languages):
             # The filter may take a few unknown n-grams for known ones.
             assert abs(got[i]["known"] - best) < 0.03 and shares[got[i]["lang_pred"]] > best - 0.03
             assert i >= len(rows) or got[i]["lang_pred"] == rows[i][1]
+
+
+def test_a_language_learns_from_all_its_texts(spark):
+    letters = "abcdefghijklmnop"
+    texts = ["".join(letters[i >> shift & 15] for shift in (12, 8, 4, 0)) for i in range(6000)]
+    docs = spark.createDataFrame([(i, text, "aa") for i, text in enumerate(texts)], "doc_id long, text string, lang string")
+    found = language_id.predict(docs, language_id.learn(docs))
+    assert found.where("known > 0.999").count() == len(texts) and language_id.usual_share(found) > 0.999
