@@ -1,5 +1,7 @@
 """Matching, staging, best link, insert-only merge and the fuzzy first match."""
 
+from pyspark.sql import functions as F
+
 from linkmend.functions.columns import locale_rank, product_key
 from linkmend.operators import catalog as cat
 from linkmend.operators import matching
@@ -138,3 +140,12 @@ def test_first_links_for_tokens_matches_brute_force(spark):
         if hits:
             expected[(d, t)] = hits[0]
     assert got == expected
+
+
+def test_chosen_grams_of_a_piece_stand_in_the_text_and_are_few(spark):
+    text = "shop.example/products/brisk-mustard-jacket-33"
+    pieces = [text[a:b] for a in range(len(text)) for b in range(a, len(text) + 1)]
+    rows = spark.createDataFrame([(p,) for p in pieces], "text string").select("text", matching.chosen_grams(F.col("text"), 3, 4).alias("grams"))
+    got = {r.text: set(r.grams) for r in rows.collect()}
+    assert all(grams <= got[text] and bool(grams) == (len(piece) >= 6) for piece, grams in got.items())
+    assert len(got[text]) <= 0.6 * (len(text) - 2)
