@@ -9,7 +9,7 @@ from linkmend.operators import catalog as cat
 from linkmend.operators import matching, repair, sitemap
 from linkmend.operators.health import working_urls
 from linkmend.operators.joins import cut_lineage
-from linkmend.plans.jobs import RUN_DATE, Job, fuzzy_first_match
+from linkmend.plans.jobs import RUN_DATE, Job
 from linkmend.plans.refresh import publish_snapshot, refresh_and_publish
 from linkmend.schemas import URL_MAPPING
 from linkmend.sources import http
@@ -44,8 +44,11 @@ def unrepaired_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def fuzzy_match_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per shop, how often the substring match finds one of the links that a product's handle names exactly."""
     job = Job(spark, data_dir, "fuzzy_match_precision")
-    candidates = job.steps.step("candidates", lambda: sitemap.link_candidates(_whole_crawl(job).links()))
-    return repair.match_precision(fuzzy_first_match(spark, data_dir), job.catalog(), candidates)
+    catalog = job.catalog()
+    links = cut_lineage(sitemap.read_crawl(cat.distinct_domains(catalog), job.inputs.docs).links())
+    candidates = job.steps.step("candidates", lambda: sitemap.link_candidates(links))
+    matches = matching.fuzzy_first_match(matching.fuzzy_inputs(catalog, job.inputs.products), links)
+    return repair.match_precision(matches, catalog, candidates)
 
 
 def similar_handle_links(spark: SparkSession, data_dir: str) -> DataFrame:
