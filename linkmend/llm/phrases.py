@@ -32,6 +32,8 @@ BREAKS = np.isin(np.arange(256), np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8))
 _FOLD = np.where(BREAKS, 32, LOWER).astype(np.uint8)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 WORDS_PER_SHARD = 750_000
+# Shards report phrases by so many low bytes of their codes, in ranges that each serve so many bytes of text.
+CODE_BYTES, TEXT_PER_RANGE = 5, 1 << 24
 # Phrases handed to Spark at once.
 ROWS_PER_BATCH = 1 << 16
 UNKNOWN = "und"
@@ -93,22 +95,54 @@ def _phrases(shard: Shard, longest: int, known: BitFilter) -> Iterator[tuple[int
         yield length, at, codes[at]
 
 
-def _mined(docs: DataFrame, length: int, known: BitFilter, support: int) -> DataFrame:
-    """``(code, n)`` of each shard's phrases of ``length`` words with ``support``; one null code for each shard."""
+def _packed(codes: np.ndarray) -> bytes:
+    """Ascending codes as the gaps between them, all lowest bytes first: the highest are nearly all zero and compress well."""
+    return np.diff(codes, prepend=np.uint64(0)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :CODE_BYTES].T.tobytes()
+
+
+def _unpacked(gaps: bytes) -> np.ndarray:
+    found = np.frombuffer(gaps, np.uint8).reshape(CODE_BYTES, -1)
+    wide = np.zeros((found.shape[1], 8), np.uint8)
+    wide[:, :CODE_BYTES] = found.T
+    return np.cumsum(wide.view("<u8")[:, 0], dtype=np.uint64)
+
+
+def _mined(docs: DataFrame, length: int, known: BitFilter, support: int, local: int, ranges: int) -> DataFrame:
+    """``(code, shards)``: the low bytes of the codes of all phrases of ``length`` words that can have ``support``.
+
+    Each shard reports the phrases that it holds ``local`` times, as one packed list for each of ``ranges`` equal ranges
+    of codes, so a range gets one list from every shard. Phrases whose low bytes agree count as one here, which can only
+    let some rare ones through.
+    """
+    bounds = np.array([(i << 8 * CODE_BYTES) // ranges for i in range(ranges + 1)], np.uint64)
+    low = np.uint64((1 << 8 * CODE_BYTES) - 1)
+    kind = np.min_scalar_type(support)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _shards(batches, []):
             codes = shard.codes[:0]
             for _, _, codes in _phrases(shard, length, known):  # only the longest are counted
                 pass
-            codes, n = np.unique(codes, return_counts=True)
-            codes, n = codes[n >= support], n[n >= support]
-            for at in range(0, len(codes), ROWS_PER_BATCH):
-                part = slice(at, at + ROWS_PER_BATCH)
-                yield pa.record_batch([pa.array(codes[part].view(np.int64)), pa.array(n[part])], names=["code", "n"])
-            yield pa.record_batch([pa.array([None], pa.int64()), pa.array([1])], names=["code", "n"])
-
-    return docs.mapInArrow(run, "code long, n long")
+            codes, n = np.unique(codes & low, return_counts=True)
+            codes, n = codes[n >= local], np.minimum(n[n >= local], support).astype(kind)
+            at = np.searchsorted(codes, bounds)
+            parts = [slice(*ends) for ends in zip(at[:-1], at[1:])]
+            yield pa.record_batch([pa.array(np.arange(ranges)), pa.array([_packed(codes[part]) for part in parts], pa.binary()),
+                                   pa.array([n[part].tobytes() for part in parts], pa.binary())], names=["range", "codes", "n"])
+
+    def frequent(lists: pa.Table) -> pa.Table:
+        codes = np.concatenate([_unpacked(x.as_py()) for x in lists["codes"]])
+        n = np.concatenate([np.frombuffer(x.as_py(), kind) for x in lists["n"]])
+        order = np.argsort(codes)
+        codes, n = codes[order], n[order]
+        first = np.flatnonzero(np.diff(codes, prepend=~codes[:1]))
+        reports = np.diff(first, append=len(codes))
+        total = np.add.reduceat(n, first, dtype=np.int64) if len(first) else reports
+        # A shard that doesn't report a phrase can still hold it, short of the local support.
+        codes = codes[first][total + (len(lists) - reports) * (local - 1) >= support]
+        return pa.table({"code": codes.astype(np.int64), "shards": np.full(len(codes), len(lists))})
+
+    return docs.mapInArrow(run, "range long, codes binary, n binary").groupBy("range").applyInArrow(frequent, "code long, shards long")
 
 
 def _texts(shard: Shard, words: np.ndarray) -> pa.Array:
@@ -145,16 +179,13 @@ def _counted(docs: DataFrame, longest: int, known: BitFilter) -> DataFrame:
 def count_phrases(docs: DataFrame, longest: int, support: int) -> tuple[DataFrame, DataFrame]:
     """Exact counts ``(lang, phrase, words, n)`` of all phrases with ``support``, and ``(lang, n)`` of all words."""
     texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text")
-    known, shards, local = BitFilter(), 1, 1
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    known, local = BitFilter(), 1
     for length in range(1, longest + 1):
-        reported = cut_lineage(
-            _mined(texts, length, known, local).groupBy("code").agg(F.sum("n").alias("n"), F.count("*").alias("reports"))
-            # A shard that doesn't report a phrase can still hold it, short of the local support.
-            .where(F.col("code").isNull() | (F.col("n") + (shards - F.col("reports")) * (local - 1) >= support)))
-        known.add(reported.where("code is not null"), "code")
+        found = cut_lineage(_mined(texts, length, known, support, local, 1 + size // TEXT_PER_RANGE))
+        known.add(found, "code")
         if length == 1:
-            shards = (reported.where("code is null").agg(F.sum("n")).first()[0]) or 1
-            local = -(-support // shards)
+            local = -(-support // (found.agg(F.max("shards")).first()[0] or 1))
     counts = cut_lineage(_counted(texts, longest, known).groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
                          .where((F.col("n") >= support) | F.col("phrase").isNull()))
     return counts.where("phrase is not null"), counts.where("phrase is null and n > 0").select("lang", "n")

@@ -1,6 +1,7 @@
 """Phrases against counts made phrase by phrase, on made-up texts with odd rows, for few and many shards."""
 
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -54,5 +55,20 @@ def test_phrases_equal_plain_counts(spark, texts, monkeypatch, shard, most):
     assert sorted(tuple(r) for r in phrases.collocations(docs, most=most).collect()) == expected
 
 
+def test_phrases_reported_in_many_ranges_equal_plain_counts(spark, texts, monkeypatch):
+    monkeypatch.setattr(phrases, "WORDS_PER_SHARD", 3_000)
+    monkeypatch.setattr(phrases, "TEXT_PER_RANGE", 2_000)
+    docs = spark.createDataFrame([(i, t, lang, "x", 1, 2) for i, (t, lang) in enumerate(texts)], SCHEMA).repartition(3)
+    assert sorted(tuple(r) for r in phrases.collocations(docs).collect()) == plain_phrases(texts, 10, 2000)
+
+
+def test_a_shard_reports_a_phrase_in_few_bytes():
+    codes = np.unique(np.random.default_rng(3).integers(0, 1 << 8 * phrases.CODE_BYTES, 400_000, np.uint64))
+    packed = phrases._packed(codes)
+    assert np.array_equal(phrases._unpacked(packed), codes)
+    assert len(zlib.compress(packed, 1)) < 4 * len(codes)
+    assert len(phrases._unpacked(phrases._packed(codes[:0]))) == 0
+
+
 def test_no_texts_have_no_phrases(spark):
     assert phrases.collocations(spark.createDataFrame([], SCHEMA)).count() == 0
