@@ -18,18 +18,23 @@ rows are written as often as they occur. Other columns are not read. An empty ta
 
 from __future__ import annotations
 
+import functools
+import string
 import struct
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from itertools import islice
 from typing import NamedTuple
 from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linkmend.llm.textcode import CHUNK_BYTES, text_chunks
 from linkmend.operators.joins import cut_lineage
 
 HEAD = np.dtype([("part", "<u4"), ("before", "<u8"), ("documents", "<u4"), ("ids", "<u8"), ("bits", "u1")])
@@ -40,11 +45,10 @@ BLOCKS_PER_FILE = 16
 STEP = 1 << 16
 # Words whose ids are remembered, and their greatest length.
 MOST_WORDS, LONGEST_WORD = 500_000, 60
-# Marks that end a word without changing how its letters are split.
-MARKS = ".,;:!?"
 # How byte-level vocabularies write bytes that are no printable characters: with the characters from 256 on.
 BYTE_NAMES = {b: 256 + i for i, b in enumerate(b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or 174 <= b))}
-SAMPLE = " The quick\n\nBROWN fox,  jumps; ÜBER... it's lazy\tdog?! "
+# Shows whether words have the same ids everywhere and whether marks behind them stand alone.
+SAMPLE = " The quick\n\nBROWN fox,  jumps; ÜBER... it's lazy\tdog?! " + " ".join("fox" + mark for mark in string.punctuation)
 
 
 def pack_ids(ids: np.ndarray, bits: int) -> bytes:
@@ -109,41 +113,75 @@ class _Words(dict):
     def __init__(self, tokenizer):
         super().__init__()
         self.tokenizer = tokenizer
+        self.merges = type(tokenizer)(tokenizer.model)
 
     def whole(self, text: str) -> bytes:
         return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def __missing__(self, word: str) -> bytes:
-        core = word.rstrip(MARKS)
-        letters = core.lower()
-        if letters.isalpha() and "Σ" not in core and is_normalized("NFC", core):
-            # Only letters: the merges of the vocabulary apply as they are, and marks behind them stand alone.
-            # A capital sigma is left out since Python's lower case of it depends on its place.
-            ids = _packed([t.id for t in self.tokenizer.model.tokenize(_byte_names(letters))])
-            if core != word:
-                ids += self[word[len(core):]]
-        else:
-            ids = self.whole(word)
-        if len(word) <= LONGEST_WORD and len(self) < MOST_WORDS:
-            self[word] = ids
+        ids = self[word] = self.whole(word)
         return ids
 
-    def by_words(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+    def _add_letters(self, words: list[str]) -> None:
+        """Words of small letters only: the merges of the vocabulary apply as they are, to all words in one call."""
+        found = self.merges.encode(list(map(_byte_names, words)), is_pretokenized=True, add_special_tokens=False)
+        ids = _packed(found.ids)
+        ends = np.cumsum(np.bincount(np.array(found.word_ids, np.int64), minlength=len(words)) * 4).tolist()
+        self.update(zip(words, map(ids.__getitem__, map(slice, [0, *ends], ends))))
+
+    def look_up(self, words: list[str]) -> list[bytes]:
+        """The ids of each word. Case is dropped, and marks behind letters stand alone, so both parts are remembered."""
+        before, ids, new = len(self), list(map(self.get, words)), []
+        for i, word in enumerate(words):
+            if ids[i] is None:
+                core = word.rstrip(string.punctuation)
+                letters = core.lower()
+                # A capital sigma is left out since Python's lower case of it depends on its place.
+                if not letters.isalpha() or "Σ" in core or not is_normalized("NFC", core):
+                    ids[i] = self[word]
+                elif known := self.get(letters):
+                    ids[i] = known + self[word[len(core):]]
+                else:
+                    new.append((i, letters, word[len(core):]))
+        if new:
+            # Words with the same beginning share merges, which are then still at hand.
+            self._add_letters(sorted({letters for _, letters, _ in new}))
+        for i, letters, marks in new:
+            ids[i] = self[letters] + self[marks]
+        for word in list(islice(reversed(self), len(self) - before)):
+            if len(self) > MOST_WORDS or len(word) > LONGEST_WORD:
+                del self[word]
+        return ids
+
+    def by_words(self, texts: pa.Array) -> Iterator[memoryview]:
+        for chunk in text_chunks(texts, CHUNK_BYTES):
+            rows = texts.slice(chunk.first, chunk.rows).fill_null("")
+            words = pc.split_pattern(pc.replace_substring(rows, "\n", " "), " ")
+            each = words.flatten().dictionary_encode()
+            known = self.look_up(each.dictionary.to_numpy(zero_copy_only=False).tolist())
+            _, ends, data = pa.array(known, pa.large_binary()).take(each.indices).buffers()
+            ends = np.frombuffer(ends, np.int64)[words.offsets.to_numpy()].tolist()
+            yield from map(memoryview(data or b"").__getitem__, map(slice, ends, ends[1:]))
+
+    def by_texts(self, texts: pa.Array) -> Iterator[bytes]:
+        return (self.whole(text.as_py() or "") for text in texts)
 
 
-def load_encoder(json_text: str) -> tuple[Callable[[str], bytes], int]:
-    """A function that gives a text's ids as little-endian 32-bit integers, and the bits an id needs.
+@functools.lru_cache(maxsize=1)
+def load_encoder(json_text: str) -> tuple[Callable[[pa.Array], Iterator[bytes | memoryview]], int]:
+    """A function that gives the ids of each text as little-endian 32-bit integers, and the bits an id needs.
 
     A vocabulary that drops white space and case gives every word the same ids wherever it stands, which a
-    sample text shows. Then each word is encoded once; otherwise every text is encoded as a whole.
+    sample text shows. Then each word is encoded once; otherwise every text is encoded as a whole. A worker keeps
+    the vocabulary and the words for its next tasks.
     """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(json_text)
     words = _Words(tokenizer)
     bits = max(1, (tokenizer.get_vocab_size() - 1).bit_length())
-    return words.by_words if words.by_words(SAMPLE) == words.whole(SAMPLE) else words.whole, bits
+    sample = pa.array([SAMPLE])
+    return words.by_words if b"".join(words.by_words(sample)) == words.whole(SAMPLE) else words.by_texts, bits
 
 
 def _block(part: int, before: int, bits: int, entries: list[tuple], ids: list[bytes]) -> tuple[pa.RecordBatch, int]:
@@ -168,9 +206,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         end = np.array([end_id], "<u4").tobytes()
         part, before, held, entries, ids = TaskContext.get().partitionId(), 0, 0, [], []
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
-                doc_id = doc_id.as_py()
-                ids += [encode(text.as_py() or ""), end]
+            for doc_id, found in zip(batch.column("doc_id").to_pylist(), encode(batch.column("text"))):
+                ids += [found, end]
                 n = len(ids[-2]) // 4 + 1
                 entries.append((doc_id or 0, doc_id is not None, n))
                 held += n

@@ -4,6 +4,7 @@ import json
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -63,6 +64,39 @@ def test_files_hold_the_ids_of_whole_texts(spark, texts, tmp_path, monkeypatch,
     assert sum(f.stat().st_size for f in files) < len(stream) * (vocabulary_size.bit_length() / 8) + 60 * len(rows) + 60 * len(stream) / 500
 
 
+def _vocabulary(name):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:
+        return f.read()
+
+
+def test_known_words_skip_the_vocabulary_in_any_case_and_before_any_marks(monkeypatch):
+    vocabulary = _vocabulary(VOCABULARIES[0])
+    encode, _ = token_files.load_encoder(vocabulary)
+    list(encode(pa.array(["brown foxes jump *** ?!"])))
+    # The next task of a worker loads nothing again, and its known words need no tokenizer.
+    again, _ = token_files.load_encoder(vocabulary)
+    text = "Foxes*** JUMP\nbrown?! foxes"
+    expected = Tokenizer.from_str(vocabulary).encode(text, add_special_tokens=False).ids
+    monkeypatch.setattr(again.__self__, "tokenizer", None)
+    monkeypatch.setattr(again.__self__, "merges", None)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in again(pa.array([text]))] == [expected]
+
+
+@pytest.mark.parametrize("vocabulary", VOCABULARIES)
+def test_few_remembered_words_and_small_chunks_change_no_ids(texts, monkeypatch, vocabulary):
+    monkeypatch.setattr(token_files, "CHUNK_BYTES", 300)
+    monkeypatch.setattr(token_files, "MOST_WORDS", 5)
+    monkeypatch.setattr(token_files, "LONGEST_WORD", 4)
+    token_files.load_encoder.cache_clear()
+    encode, _ = token_files.load_encoder(_vocabulary(vocabulary))
+    tokenizer = Tokenizer.from_str(_vocabulary(vocabulary))
+    for rows in (pa.array(texts), pa.array(texts).slice(2), pa.array(texts, pa.large_string()).slice(1, 20)):
+        found = [np.frombuffer(ids, "<u4").tolist() for ids in encode(rows)]
+        assert found == [tokenizer.encode(t or "", add_special_tokens=False).ids for t in rows.to_pylist()]
+    assert len(encode.__self__) <= 5 and all(len(word) <= 4 for word in encode.__self__)
+    token_files.load_encoder.cache_clear()
+
+
 def test_an_empty_table_gives_empty_files(spark, tmp_path):
     docs = spark.createDataFrame([], "doc_id long, text string")
     path = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARIES[0])
